@@ -12,6 +12,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _EDGE_WS = r"(?U)^\s+|\s+$"
 _INNER_WS = r"(?U)\s+"
@@ -55,7 +56,7 @@ def code_points(c: Column | str) -> Column:
     return F.char_length(_col(c))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
