@@ -217,8 +217,8 @@ def merge_changes_into_zone(spark: SparkSession, zone: str, changes: DataFrame,
     new_rows = new_rows.select(*[f.name for f in schema.fields]).checkpoint(eager=True)
     touched_values = [r.stars for r in touched.collect()]
     present = {r.stars for r in new_rows.select("stars").distinct().collect()}
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    new_rows.write.format(fmt).partitionBy("stars").mode("overwrite").save(zone)
+    (new_rows.write.format(fmt).partitionBy("stars").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").save(zone))
     for value in touched_values:
         if value not in present:
             folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
