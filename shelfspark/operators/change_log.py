@@ -177,6 +177,26 @@ def out_of_order_changes(changes: DataFrame, bucket_minutes: int = 10) -> DataFr
         "overtaken")
 
 
+def hot_books(changes: DataFrame, share: float = 0.01, max_tracked: int = 100_000) -> DataFrame:
+    """Books holding at least ``share`` of all change rows (copies counted),
+    with estimated row counts, from one pass and no shuffle of ids.
+
+    ``approx_top_k`` keeps a mergeable frequent-items sketch per partition
+    and merges them; with ``max_tracked`` counters its count error is at
+    most about 3.5 / max_tracked of all rows. Asking for the top 2 / share
+    items is enough to hold every book at or above the share, and the
+    threshold is lowered by the error bound so none of them is missed,
+    while books under half the share stay out.
+    """
+    n = changes.count()
+    k = max(1, int(2 / share) + 1)
+    error = 3.5 / max_tracked * n
+    top = changes.agg(F.expr(f"approx_top_k(id, {k}, {int(max_tracked)})").alias("t"))
+    items = top.select(F.explode("t").alias("e")).select(
+        F.col("e.item").cast("long").alias("id"), F.col("e.count").cast("long").alias("rows"))
+    return items.where(F.col("rows") >= F.lit(share * n - error))
+
+
 DEDUP_CHANGE_LOG_SQL = """
 SELECT seq, any_value(op) AS op, any_value(id) AS id, any_value(name) AS name,
        any_value(category) AS category, any_value(stars) AS stars, any_value(price) AS price,

@@ -59,33 +59,90 @@ def word_sets(books: DataFrame) -> DataFrame:
 def near_duplicate_pairs(books: DataFrame, threshold: float = 0.8) -> DataFrame:
     """All pairs of ids (id_a < id_b) whose title word sets have Jaccard
     similarity at least ``threshold``, with the exact similarity."""
-    sets = word_sets(books).withColumn("n", F.size("words"))
-    exploded = sets.select("id", "n", F.explode("words").alias("word"))
+    sets = word_sets(books).select(F.col("id").alias("node"), "words")
+    pairs = similar_set_pairs(sets, threshold)
+    return pairs.select(F.col("node_a").alias("id_a"), F.col("node_b").alias("id_b"), "similarity")
+
+
+def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
+    """(node_a, node_b, similarity) for node_a < node_b whose word sets
+    reach ``threshold`` Jaccard similarity, by prefix filtering."""
+    sets = sets.withColumn("n", F.size("words"))
+    exploded = sets.select("node", "n", F.explode("words").alias("word"))
     freq = exploded.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     ranked = exploded.join(freq, on="word", how="inner")
     # Global word order: rarest first, ties by the word itself.
-    order = Window.partitionBy("id").orderBy("df", "word")
+    order = Window.partitionBy("node").orderBy("df", "word")
     prefix_len = F.col("n") - F.ceil(F.col("n") * F.lit(float(threshold))) + 1
     prefixes = (ranked.withColumn("pos", F.row_number().over(order))
                 .where(F.col("pos") <= prefix_len)
-                .select("id", "word", "n"))
+                .select("node", "word", "n"))
     a = prefixes.alias("a")
     b = prefixes.alias("b")
     t = F.lit(float(threshold))
     # Length filter: Jaccard >= t needs t * |B| <= |A| <= |B| / t.
-    candidates = (a.join(b, on=[F.col("a.word") == F.col("b.word"), F.col("a.id") < F.col("b.id"),
+    candidates = (a.join(b, on=[F.col("a.word") == F.col("b.word"), F.col("a.node") < F.col("b.node"),
                                 F.col("a.n") >= t * F.col("b.n") - F.lit(1e-9),
                                 F.col("b.n") >= t * F.col("a.n") - F.lit(1e-9)])
-                  .select(F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b"))
+                  .select(F.col("a.node").alias("node_a"), F.col("b.node").alias("node_b"))
                   .distinct())
-    sa = sets.select(F.col("id").alias("id_a"), F.col("words").alias("wa"))
-    sb = sets.select(F.col("id").alias("id_b"), F.col("words").alias("wb"))
-    scored = candidates.join(sa, "id_a").join(sb, "id_b")
-    inter = F.size(F.array_intersect("wa", "wb"))
-    union = F.size(F.array_union("wa", "wb"))
-    sim = inter / union
-    return (scored.select("id_a", "id_b", sim.alias("similarity"))
-            .where(F.col("similarity") >= F.lit(float(threshold)) - F.lit(1e-12)))
+    sa = sets.select(F.col("node").alias("node_a"), F.col("words").alias("wa"))
+    sb = sets.select(F.col("node").alias("node_b"), F.col("words").alias("wb"))
+    scored = candidates.join(sa, "node_a").join(sb, "node_b")
+    sim = F.size(F.array_intersect("wa", "wb")) / F.size(F.array_union("wa", "wb"))
+    return (scored.select("node_a", "node_b", sim.alias("similarity"))
+            .where(F.col("similarity") >= F.lit(float(threshold))))
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """(node, component) for every node on an edge; the component is the
+    smallest node of its connected part.
+
+    Each round hooks every node to the smallest label among itself and its
+    neighbours, then shortcuts each label to its own label's label, which
+    halves the remaining distances. Rounds are checkpointed to keep plans
+    short; the loop ends when no label changes.
+    """
+    from shelfspark.session import checkpoint_dir
+    checkpoint_dir(edges.sparkSession)
+    both = edges.select(F.col("node_a").alias("src"), F.col("node_b").alias("dst")).unionByName(
+        edges.select(F.col("node_b").alias("src"), F.col("node_a").alias("dst"))).checkpoint()
+    labels = (both.groupBy("src").agg(F.min("dst").alias("m"))
+              .select(F.col("src").alias("node"), F.least("src", "m").alias("label"))).checkpoint()
+    for _ in range(max_rounds):
+        hooked = (both.join(labels, both.dst == labels.node).groupBy("src")
+                  .agg(F.min("label").alias("m"))
+                  .join(labels, F.col("src") == labels.node)
+                  .select("node", F.least("m", "label").alias("label")))
+        parent = hooked.select(F.col("node").alias("p"), F.col("label").alias("pl"))
+        short = (hooked.join(parent, F.col("label") == F.col("p"), "left")
+                 .select("node", F.least("label", F.coalesce("pl", "label")).alias("label"))).checkpoint()
+        changed = short.join(labels.withColumnRenamed("label", "old"), "node") \
+            .where(F.col("label") != F.col("old")).limit(1).count()
+        labels = short
+        if changed == 0:
+            break
+    return labels.select("node", F.col("label").alias("component"))
+
+
+def title_clusters(books: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Books whose titles are transitively near-duplicates, as clusters.
+
+    Books with the same title key are one node, so a title held by many
+    books never expands into all their pairs; the similarity graph and its
+    components are built over the distinct keys, then mapped back to ids.
+    """
+    keyed = with_title_key(books).where(F.col("title_key").isNotNull()).select("id", "title_key")
+    keys = keyed.select(F.col("title_key").alias("node")).distinct() \
+        .withColumn("words", F.array_distinct(F.split("node", " ")))
+    edges = similar_set_pairs(keys, threshold).select("node_a", "node_b")
+    comps = connected_components(edges)
+    with_comp = keyed.join(comps, keyed.title_key == comps.node, "left") \
+        .select("id", F.coalesce("component", "title_key").alias("component"))
+    sized = with_comp.groupBy("component").agg(F.min("id").alias("cluster_id"),
+                                               F.count(F.lit(1)).alias("size"))
+    clustered = with_comp.join(sized.where(F.col("size") >= 2), "component")
+    return clustered.select("id", "cluster_id", "size")
 
 
 # DuckDB's spelling of the Unicode White_Space set, for the title key.

@@ -66,3 +66,32 @@ def stratified_sample_by_stars(spark: SparkSession, root: str, fraction: float =
 
 def book_field_profile(spark: SparkSession, root: str) -> DataFrame:
     return book_stats.book_field_profile(book_snapshot(spark, root))
+
+
+def category_from_title(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Predicted categories for the hold-out and for books whose category is
+    missing or invalid. The hold-out accuracy is logged, and with ``output``
+    the books table is written there with those categories filled in;
+    labelled rows keep their category."""
+    import logging
+
+    from pyspark.sql import functions as F
+
+    from shelfspark.operators import category_model
+
+    books = book_snapshot(spark, root)
+    predictions, accuracy = category_model.fill_categories(spark, books)
+    logging.getLogger("shelfspark").info("category_from_title hold-out accuracy %.4f", accuracy)
+    if output is not None:
+        fill = predictions.select("id", F.col("predicted_category").alias("_p"))
+        filled = (books.join(fill, "id", "left")
+                  .withColumn("category", F.when(category_model.labelled_mask(), F.col("category"))
+                              .otherwise(F.coalesce("_p", "category")))
+                  .drop("_p"))
+        filled.write.mode("overwrite").parquet(output)
+    return predictions
+
+
+def recommend_books(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    from shelfspark.operators import recommend
+    return recommend.similar_books(book_snapshot(spark, root), k)

@@ -50,3 +50,7 @@ def most_changed_books(spark: SparkSession, root: str, k: int = 20) -> DataFrame
 
 def out_of_order_changes(spark: SparkSession, root: str) -> DataFrame:
     return change_log.out_of_order_changes(book_changes(spark, root))
+
+
+def approx_hot_books(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
+    return change_log.hot_books(book_changes(spark, root), share)

@@ -73,3 +73,7 @@ def approx_distinct_titles(spark: SparkSession, root: str) -> DataFrame:
 
 def near_duplicate_titles(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
     return titles.near_duplicate_pairs(book_snapshot(spark, root), threshold)
+
+
+def title_duplicate_clusters(spark: SparkSession, root: str, threshold: float = 0.8) -> DataFrame:
+    return titles.title_clusters(book_snapshot(spark, root), threshold)
