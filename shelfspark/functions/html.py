@@ -59,13 +59,15 @@ def decode_entities(text: Column) -> Column:
     """Decode HTML character references exactly once.
 
     Named references other than ``&amp;`` go first, then numeric ones, and
-    ``&amp;`` last, so ``&amp;lt;`` becomes ``&lt;`` and stays so."""
+    ``&amp;`` last, so ``&amp;lt;`` becomes ``&lt;`` and stays so. Text
+    without '&' (most values) skips the passes."""
     out = text
     for name, char in NAMED_ENTITIES.items():
         out = F.regexp_replace(out, f"&{name};", char.replace("\\", "\\\\").replace("$", "\\$"))
     out = _decode_numeric(out)
     out = F.regexp_replace(out, "&amp;", "&")
-    return F.regexp_replace(out, _AMP_MARK, "&")
+    out = F.regexp_replace(out, _AMP_MARK, "&")
+    return F.when(text.contains("&"), out).otherwise(text)
 
 
 def _decode_numeric(text: Column) -> Column:
@@ -92,7 +94,8 @@ def _decode_numeric(text: Column) -> Column:
 
 def element_text(fragment: Column) -> Column:
     """Text of an HTML fragment: tags removed, entities decoded."""
-    return decode_entities(F.regexp_replace(fragment, _TAG, ""))
+    text = F.when(fragment.contains("<"), F.regexp_replace(fragment, _TAG, "")).otherwise(fragment)
+    return decode_entities(text)
 
 
 def _first_element(html: Column, open_tag_regex: str, end_regex: str) -> Column:
