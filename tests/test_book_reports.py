@@ -72,7 +72,10 @@ def test_stratified_sample_bounds_and_repeatable(spark, root):
     assert a.select("id").distinct().count() == a.count()
 
 
-def test_approx_quantiles_within_rank_error(spark, root):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
+def test_approx_quantiles_within_rank_error(spark, scale):
+    import os
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     q = br.approx_price_quantiles(spark, root).collect()
     prices = {}
     books = spark.read.parquet(f"{root}/book_snapshot.parquet").where(F.col("price").isNotNull())
@@ -85,7 +88,7 @@ def test_approx_quantiles_within_rank_error(spark, root):
         exact = math.ceil(r.level * n)
         ranks = [i + 1 for i, v in enumerate(vals) if v == r.price]
         assert ranks, r
-        assert min(abs(x - exact) for x in ranks) <= max(0.01 * n, 1), (r, n)
+        assert min(abs(x - exact) for x in ranks) <= 0.01 * n, (r, n)
 
 
 def test_field_profile_counts(spark, odd_root):
