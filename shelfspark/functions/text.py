@@ -7,13 +7,19 @@ as Spark's ``trim`` does.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The Python code of this module runs inside tasks; ship it by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _EDGE_WS = r"(?U)^\s+|\s+$"
 _INNER_WS = r"(?U)\s+"
 # A plain decimal number: optional sign, digits, optional '.' and digits.

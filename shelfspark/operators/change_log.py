@@ -143,21 +143,26 @@ def most_changed_books(changes: DataFrame, k: int = 20) -> DataFrame:
                       "last_committed_at")
 
 
-def out_of_order_changes(changes: DataFrame, bucket_minutes: int = 10) -> DataFrame:
+def out_of_order_changes(changes: DataFrame, per_bucket: int = 512) -> DataFrame:
     """Changes that arrived after some later change (higher seq) had arrived,
     with the number of such overtaking changes.
 
     A change c' overtakes c only if it was committed after c and arrived
-    before c, so it was committed within [committed(c), arrived(c)). Each
-    change is matched against the commit-time buckets covering that span
-    (an equi-join on bucket), so on-time changes meet only their own
-    neighbourhood and no all-pairs comparison is made.
+    before c, so it was committed within [committed(c), arrived(c)). Changes
+    are bucketed by commit time, with the bucket width chosen so a bucket
+    holds about ``per_bucket`` changes on average; each change is matched
+    (an equi-join on bucket) against the buckets covering its own span. An
+    on-time change meets about two buckets; a late one meets the changes
+    committed while it was in flight.
     """
-    per_seq = dedup_changes(changes).select("seq", "id", "op", "committed_at", "arrived_at")
-    width = bucket_minutes * 60
+    per_seq = dedup_changes(changes).select("seq", "id", "op", "committed_at", "arrived_at").persist()
+    n, lo, hi = per_seq.agg(F.count(F.lit(1)), F.min(F.unix_micros("committed_at")),
+                            F.max(F.unix_micros("committed_at"))).first()
+    span = max((hi or 0) - (lo or 0), 1)
+    width = max(1_000_000, span * per_bucket // max(n, 1))
 
     def bucket(c):
-        return F.floor(F.unix_seconds(c) / F.lit(width)).cast("long")
+        return F.floor(F.unix_micros(c) / F.lit(width)).cast("long")
 
     probes = per_seq.select(
         "seq", "arrived_at",

@@ -16,13 +16,19 @@ Empty lines are skipped.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The Python code of this module runs inside tasks; ship it by value so
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("written_at", T.TimestampType()),
