@@ -138,3 +138,59 @@ LEFT JOIN (SELECT url, 'name' AS k, name AS v FROM scraped_books
            UNION ALL SELECT url, 'price', price FROM scraped_books) s ON s.k = c.column_name
 GROUP BY c.column_name
 """.replace("{t}", _trim_sql("s.v"))
+
+_REASONS_SQL = """
+list_sort(list_filter([
+  CASE WHEN name IS NULL OR {t_name} = '' THEN 'name_missing' END,
+  CASE WHEN category IS NULL OR {t_category} = '' THEN 'category_missing' END,
+  {price_rules},
+  CASE WHEN length(name) > 250 THEN 'name_too_long' END,
+  CASE WHEN length(category) > 20 THEN 'category_too_long' END,
+  CASE WHEN length(stars) > 5 THEN 'stars_too_long' END,
+  CASE WHEN length(availability) > 10 THEN 'availability_too_long' END{extra}], lambda x: x IS NOT NULL))
+"""
+
+_TEXT_PRICE_RULES = """CASE WHEN price IS NULL OR {t_price} = '' THEN 'price_missing' END,
+  CASE WHEN price IS NOT NULL AND {t_price} <> ''
+        AND NOT regexp_matches({t_price}, '^[+-]?[0-9]+([.][0-9]+)?$') THEN 'price_invalid' END"""
+
+
+def _reasons_sql(price_rules: str, extra: str = "") -> str:
+    return (_REASONS_SQL.replace("{price_rules}", price_rules).replace("{extra}", extra)
+            .replace("{t_name}", _trim_sql("name")).replace("{t_category}", _trim_sql("category"))
+            .replace("{t_price}", _trim_sql("price")))
+
+
+SCRAPED_RECORDS_SPLIT_SQL = """
+SELECT url, run_id, scraped_at, name, len(r) = 0 AS accepted, r AS reasons
+FROM (SELECT *, """ + _reasons_sql(_TEXT_PRICE_RULES) + """ AS r FROM scraped_books)
+"""
+
+REJECTION_SUMMARY_SQL = """
+WITH s AS (SELECT run_id, """ + _reasons_sql(_TEXT_PRICE_RULES) + """ AS r FROM scraped_books),
+t AS (SELECT run_id, count(*) AS total FROM s GROUP BY run_id),
+e AS (SELECT run_id, unnest(r) AS reason FROM s)
+SELECT e.run_id, reason, count(*) AS rejected, count(*) / any_value(t.total) AS share
+FROM e JOIN t USING (run_id) GROUP BY e.run_id, reason
+"""
+
+SNAPSHOT_RULE_VIOLATIONS_SQL = """
+SELECT id, r AS reasons FROM (
+  SELECT id, """ + _reasons_sql("CASE WHEN price IS NULL THEN 'price_missing' END",
+                                ", CASE WHEN stars IS NULL OR stars NOT IN ('One', 'Two', 'Three', 'Four', 'Five')"
+                                " THEN 'stars_unknown' END") + """ AS r
+  FROM book_snapshot)
+WHERE len(r) > 0
+"""
+
+SCRAPED_PRICE_CHANGES_SQL = """
+WITH l AS (
+  SELECT url, run_id, """ + _trim_sql("arg_max(price, (scraped_at, price))") + """ AS price,
+         max(scraped_at) AS m
+  FROM scraped_books GROUP BY url, run_id),
+p AS (SELECT url, run_id, price, lag(run_id) OVER w AS previous_run_id,
+             lag(price) OVER w AS previous_price
+      FROM l WINDOW w AS (PARTITION BY url ORDER BY run_id))
+SELECT url, previous_run_id, run_id, previous_price, price
+FROM p WHERE previous_run_id IS NOT NULL AND price IS DISTINCT FROM previous_price
+"""

@@ -76,31 +76,11 @@ def test_main_block_skips_comment_decoys_and_aside(spark):
     assert (r.name, r.category, r.stars, r.price, r.availability) == ("It's 100%", "Poetry", "Three", "9.50", None)
 
 
-FETCH_STATUS_DAILY_SQL = """
-SELECT CAST(fetched_at AS DATE) AS day,
-       CASE WHEN regexp_matches(url, '/page-[0-9]+[.]html$') THEN 'listing'
-            WHEN regexp_matches(url, '/index[.]html$') THEN 'detail' ELSE 'other' END AS kind,
-       status, count(*) AS fetches, count(DISTINCT url) AS distinct_urls,
-       count(*) FILTER (WHERE html IS NULL OR html = '') AS empty_bodies
-FROM catalogue_pages GROUP BY 1, 2, 3
-"""
-
-LATEST_PAGE_FETCH_SQL = """
-WITH r AS (
-  SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, status DESC,
-                               coalesce(length(html), -1) DESC, html DESC NULLS LAST) AS rn,
-         count(*) OVER (PARTITION BY url) AS fetches,
-         max(fetched_at) FILTER (WHERE status = 200 AND html <> '') OVER (PARTITION BY url) AS last_ok_at
-  FROM catalogue_pages)
-SELECT url, fetched_at, status, html, fetches, last_ok_at FROM r WHERE rn = 1
-"""
-
-
 @pytest.mark.parametrize("scale", SCALES)
 def test_fetch_reports_match_duckdb(spark, scale):
     root = _root(scale)
-    assert_same_rows(pj.fetch_status_daily(spark, root), root, FETCH_STATUS_DAILY_SQL)
-    assert_same_rows(pj.latest_page_fetch(spark, root), root, LATEST_PAGE_FETCH_SQL)
+    assert_same_rows(pj.fetch_status_daily(spark, root), root, P.FETCH_STATUS_DAILY_SQL)
+    assert_same_rows(pj.latest_page_fetch(spark, root), root, P.LATEST_PAGE_FETCH_SQL)
 
 
 @pytest.mark.parametrize("scale", SCALES)
