@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import html as H
 from shelfspark.functions.text import parse_plain_decimal
+from shelfspark.operators.layout import spread
 from shelfspark.operators.sequence import neighbour_values
 
 LISTING_URL = r"/page-([0-9]+)\.html$"
@@ -91,8 +92,8 @@ def extract_fields(pages: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 def book_fields(pages: DataFrame) -> DataFrame:
     """Fields of every usable detail-page fetch."""
-    detail = pages.where(usable(pages) & is_detail(F.col("url")))
-    return extract_fields(detail.select("url", "fetched_at", "html"), ["url", "fetched_at"])
+    detail = pages.where(usable(pages) & is_detail(F.col("url"))).select("url", "fetched_at", "html")
+    return extract_fields(spread(detail, "url", "fetched_at"), ["url", "fetched_at"])
 
 
 def link_page_lookup(pages: DataFrame) -> DataFrame:

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfspark.operators.layout import spread
+
 # The Python code of this module runs inside tasks; ship it by value so
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -131,14 +133,16 @@ def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
                 out["header"].append(header)
                 out["fields"].append(fields)
                 out["error"].append(error)
-        yield pd.DataFrame(out)
+        if out["path"]:
+            yield pd.DataFrame(out)
 
 
 def csv_records(files: DataFrame) -> DataFrame:
     """(path, written_at, record_no, header, fields, error) for every data
     record of every file, numbered from 1; the header travels with its
     file's records, so no join is needed to name the fields."""
-    return files.select("path", "written_at", "content").mapInPandas(_tokenize_batches, RECORD_SCHEMA)
+    files = spread(files.select("path", "written_at", "content"), "path")
+    return files.mapInPandas(_tokenize_batches, RECORD_SCHEMA)
 
 
 def typed_csv_rows(files: DataFrame, schema: T.StructType) -> DataFrame:

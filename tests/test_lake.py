@@ -167,3 +167,12 @@ def test_change_capture_turns_raw_copy_into_snapshot(spark, scale):
         else:
             cols = [c for c, a, b in zip(lj.VALUE_COLUMNS, old[i], new[i]) if a != b]
             assert recon[i] == ("different", cols)
+
+
+def test_header_only_and_empty_files_give_no_rows(spark):
+    # Made-up raw-zone objects: one holds only the header, one is empty.
+    files = spark.createDataFrame(
+        [("raw/public/books/LOAD1.csv", dt.datetime(2026, 1, 1), "id,name,category,stars,price,availability\n"),
+         ("raw/public/books/LOAD2.csv", dt.datetime(2026, 1, 2), "")],
+        "path string, written_at timestamp, content string")
+    assert lj.raw_copy_rows(files.repartition(4)).count() == 0
