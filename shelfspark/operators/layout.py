@@ -28,3 +28,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
         return df
     cols = [F.col(k) for k in keys] if keys else [F.xxhash64(*[F.col(c) for c in df.columns])]
     return df.repartition(want, *cols)
+
+
+def repartition_for_cpu(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash repartition to the session's parallelism before CPU-heavy work
+    on the output of a shuffle. Adaptive execution coalesces small shuffle
+    outputs into few partitions by byte size, which suits cheap rows but
+    leaves regex work on a few cores; a repartition to an explicit number
+    is kept as asked."""
+    return df.repartition(target_partitions(df), *[F.col(k) for k in keys])

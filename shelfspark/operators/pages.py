@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import html as H
 from shelfspark.functions.text import parse_plain_decimal
-from shelfspark.operators.layout import spread
+from shelfspark.operators.layout import repartition_for_cpu, spread
 from shelfspark.operators.sequence import neighbour_values
 
 LISTING_URL = r"/page-([0-9]+)\.html$"
@@ -65,7 +65,7 @@ def listing_pages(pages: DataFrame) -> DataFrame:
 def listing_links(pages: DataFrame) -> DataFrame:
     """(page_no, pos, url, listing_fetched_at): product links in page and
     document order; a URL listed twice gives two rows."""
-    lp = listing_pages(pages)
+    lp = repartition_for_cpu(listing_pages(pages), "url")
     hrefs = H.container_hrefs(H.strip_markup(F.col("html")))
     exploded = lp.select("page_no", base_url(F.col("url")).alias("base"),
                          F.col("fetched_at").alias("listing_fetched_at"),
@@ -196,7 +196,7 @@ def listing_crawl_chains(pages: DataFrame) -> DataFrame:
     from shelfspark.session import checkpoint_dir
     spark = pages.sparkSession
     checkpoint_dir(spark)
-    lp = listing_pages(pages)
+    lp = repartition_for_cpu(listing_pages(pages), "url")
     nxt = H.next_href(H.strip_markup(F.col("html")))
     with_next = lp.select("page_no", "url",
                           F.when(nxt.isNotNull(), F.concat(base_url(F.col("url")), nxt)).alias("next_url"))

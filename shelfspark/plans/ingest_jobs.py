@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import parse_plain_decimal
 from shelfspark.operators import change_log, ids, pages as P, quality
-from shelfspark.session import scratch_path
+from shelfspark.operators.layout import repartition_for_cpu
+from shelfspark.session import checkpoint_dir, scratch_path
 from shelfspark.sources import jdbc, lake
 from shelfspark.sources.tables import book_changes, book_snapshot, catalogue_pages, scraped_books
 
@@ -59,9 +60,10 @@ def _check_not_empty(df: DataFrame, what: str) -> None:
 def load_books(spark: SparkSession, books: DataFrame, database: Database | None) -> DataFrame:
     """Drop and recreate the books table, load ``books`` and read it back.
     Titles are sent as bound values, so quotes and percent signs arrive
-    unchanged."""
+    unchanged. Without a database the keyed table is materialised in the
+    checkpoint folder and returned."""
     if database is None:
-        return books
+        return books.checkpoint(eager=True)
     jdbc.recreate_table(spark, books, database.url, database.table, database.options,
                         BOOKS_COLUMN_TYPES)
     jdbc.write_table(books, database.url, database.table, "append", database.options)
@@ -70,22 +72,28 @@ def load_books(spark: SparkSession, books: DataFrame, database: Database | None)
 
 
 def validate_and_key(records: DataFrame, order_cols: list[str],
-                     quarantine: str | None = None) -> LoadResult:
+                     quarantine: str | None = None, bucket_col: str | None = None) -> LoadResult:
     """Judge records, quarantine the rejected ones and number the accepted
-    ones 1..n in ``order_cols`` order."""
+    ones 1..n in ``order_cols`` order. With ``bucket_col`` (the first order
+    column, holding small groups) ids are numbered per bucket."""
     required = quality.required_value_counts(records)
     judged = quality.split_records(records)
     rejected = judged.where(~F.col("accepted"))
     if quarantine is not None:
         lake.write_table(rejected, quarantine)
     accepted = judged.where(F.col("accepted")).withColumn("price", parse_plain_decimal("price"))
-    keyed = ids.assign_dense_ids(accepted, order_cols)
+    if bucket_col is not None:
+        keyed = ids.assign_dense_ids_by_bucket(accepted, bucket_col,
+                                               [c for c in order_cols if c != bucket_col])
+    else:
+        keyed = ids.assign_dense_ids(accepted, order_cols)
     return LoadResult(keyed.select(*BOOK_COLUMNS), rejected, required)
 
 
 def ingest_records(spark: SparkSession, records: DataFrame, database: Database | None = None,
                    quarantine: str | None = None) -> DataFrame:
     """Validate, type and key scraped records, then load them."""
+    checkpoint_dir(spark)
     _check_not_empty(records, "records")
     result = validate_and_key(records, ["scraped_at", "url", "run_id"], quarantine)
     return load_books(spark, result.books, database)
@@ -105,17 +113,18 @@ def page_records(pages: DataFrame) -> DataFrame:
               .agg(F.max(F.struct("fetched_at", F.coalesce(F.length("html"), F.lit(-1)).alias("n"),
                                   "html")).alias("b"))
               .select("url", F.col("b.html").alias("html")))
-    paired = links.join(latest, on="url", how="left")
+    paired = repartition_for_cpu(links.join(latest, on="url", how="left"), "url")
     return P.extract_fields(paired, ["page_no", "pos", "url"])
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, database: Database | None = None,
                  quarantine: str | None = None) -> DataFrame:
     """Stored shop pages to the validated, typed, keyed books table."""
+    checkpoint_dir(spark)
     records = page_records(pages).persist()
     try:
         _check_not_empty(records, "listing links")
-        result = validate_and_key(records, ["page_no", "pos"], quarantine)
+        result = validate_and_key(records, ["page_no", "pos"], quarantine, bucket_col="page_no")
         return load_books(spark, result.books, database)
     finally:
         records.unpersist()
