@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfspark.operators import ids
 from shelfspark.plans import ingest_jobs as ij
 from shelfspark.plans import record_checks as rc
-from tests import html_reference as ref
+from tests import html_tree as ref
 
 SCALES = ["sf0.01", "odd"]
 DECIMAL = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shelfspark.functions import html as H
 from shelfspark.operators import pages as P
 from shelfspark.plans import page_jobs as pj
-from tests import html_reference as ref
+from tests import html_tree as ref
 from tests.oracle import assert_same_rows
 
 SCALES = ["sf0.01", "odd"]
