@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.operators.joins import join_on
 from shelfspark.operators.sequence import neighbour_values
 
 VALUE_COLUMNS = ["name", "category", "stars", "price", "availability"]
@@ -182,6 +183,35 @@ def out_of_order_changes(changes: DataFrame, per_bucket: int = 512) -> DataFrame
         "overtaken")
 
 
+def category_price_index(versions: DataFrame) -> DataFrame:
+    """Per category and UTC day, the books valid at the end of the day and
+    their mean price, from version history rows.
+
+    A version adds its price on the day it opens and removes it on the day
+    it closes, so the daily totals are running sums of small per-day
+    deltas; versions are never expanded over the days they cover. Days run
+    from each category's first to last event, carrying the totals over
+    quiet days.
+    """
+    priced = versions.where(F.col("price").isNotNull())
+    opened = priced.select("category", F.to_date("valid_from").alias("day"),
+                           F.lit(1).alias("dn"), F.col("price").alias("dp"))
+    closed = priced.where(F.col("valid_to").isNotNull()).select(
+        "category", F.to_date("valid_to").alias("day"), F.lit(-1).alias("dn"), (-F.col("price")).alias("dp"))
+    deltas = (opened.unionByName(closed).groupBy("category", "day")
+              .agg(F.sum("dn").alias("dn"), F.sum("dp").alias("dp")))
+    spans = deltas.groupBy("category").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    days = spans.select("category", F.explode(F.sequence("lo", "hi")).alias("day"))
+    filled = join_on(days, deltas, ["category", "day"], how="left").select(
+        "category", "day", F.coalesce("dn", F.lit(0)).alias("dn"),
+        F.coalesce("dp", F.lit(0.0)).alias("dp"))
+    w = Window.partitionBy("category").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = filled.select("category", "day", F.sum("dn").over(w).alias("books"),
+                           F.sum("dp").over(w).alias("total"))
+    return totals.select("category", "day", F.col("books").cast("long").alias("books"),
+                         F.when(F.col("books") > 0, F.col("total") / F.col("books")).alias("avg_price"))
+
+
 def hot_books(changes: DataFrame, share: float = 0.01, max_tracked: int = 100_000) -> DataFrame:
     """Books holding at least ``share`` of all change rows (copies counted),
     with estimated row counts, from one pass and no shuffle of ids.

@@ -54,3 +54,10 @@ def out_of_order_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_hot_books(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     return change_log.hot_books(book_changes(spark, root), share)
+
+
+def category_price_index_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily number of priced books and their mean price per category, as
+    the snapshot and the change log say the catalogue stood each day."""
+    versions = change_log.history_versions(book_snapshot(spark, root), book_changes(spark, root))
+    return change_log.category_price_index(versions)

@@ -89,3 +89,34 @@ def test_neighbour_values_match_plain_window_on_a_hot_key(spark):
         assert r.prev_v == prev_nn[(r.k, r.o)]
     for r in nxt:
         assert (r.next_v, r.next_exists) == following[(r.k, r.o)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_category_price_index_matches_day_by_day_count(spark, scale):
+    import datetime as dt
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    versions = cj.book_history_versions(spark, root).where(F.col("price").isNotNull()).collect()
+    got = {(r.category, r.day): r for r in cj.category_price_index_daily(spark, root).collect()}
+    spans = {}
+    for v in versions:
+        days = [v.valid_from.date()] + ([v.valid_to.date()] if v.valid_to else [])
+        lo, hi = spans.get(v.category, (min(days), max(days)))
+        spans[v.category] = (min(lo, *days), max(hi, *days))
+    assert {k[0] for k in got} == set(spans)
+    live = {}
+    for v in versions:
+        day = v.valid_from.date()
+        end = v.valid_to.date() if v.valid_to else spans[v.category][1] + dt.timedelta(days=1)
+        while day < end:
+            n, total = live.get((v.category, day), (0, 0.0))
+            live[(v.category, day)] = (n + 1, total + v.price)
+            day += dt.timedelta(days=1)
+    for cat, (lo, hi) in spans.items():
+        day = lo
+        while day <= hi:
+            n, total = live.get((cat, day), (0, 0.0))
+            r = got[(cat, day)]
+            assert r.books == n
+            if n:
+                assert abs(r.avg_price - total / n) < 1e-6
+            day += dt.timedelta(days=1)
