@@ -42,6 +42,11 @@ def page_kind(url: Column) -> Column:
     return F.when(is_listing(url), "listing").when(is_detail(url), "detail").otherwise("other")
 
 
+def listing_url(base: Column, page_no: Column) -> Column:
+    """The URL of listing page ``page_no`` under the folder ``base``."""
+    return F.format_string("%spage-%d.html", base, page_no)
+
+
 def base_url(url: Column) -> Column:
     """The URL up to and including its last '/'."""
     return F.regexp_extract(url, r"^(.*/)", 1)
@@ -184,6 +189,30 @@ def listing_page_coverage(pages: DataFrame) -> DataFrame:
                     "listing_fetched_at"))
 
 
+def missing_listing_pages(pages: DataFrame) -> DataFrame:
+    """Listing pages the shop has but the store holds no usable copy of.
+
+    Each stored listing page states the total ('Page 3 of 50'); the highest
+    total per site folder gives the expected pages 1..N, generated as URLs
+    and matched against the usable listing fetches. One row per missing
+    page with its fetch attempts and the status of the latest one."""
+    lp = repartition_for_cpu(listing_pages(pages), "url")
+    totals = (lp.select(base_url(F.col("url")).alias("base"),
+                        F.regexp_extract(H.strip_markup(F.col("html")), r"Page\s+[0-9]+\s+of\s+([0-9]+)", 1)
+                        .try_cast("long").alias("n"))
+              .groupBy("base").agg(F.max("n").alias("n"))
+              .where(F.col("n").isNotNull()))
+    expected = (totals.select("base", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("page_no"))
+                .select("page_no", listing_url(F.col("base"), F.col("page_no")).alias("url")))
+    stored = lp.select("url")
+    missing = expected.join(stored, on="url", how="left_anti")
+    attempts = (pages.groupBy("url").agg(F.count(F.lit(1)).alias("attempts"),
+                                         F.max(F.struct("fetched_at", "status")).alias("last")))
+    return (missing.join(attempts, on="url", how="left")
+            .select("page_no", "url", F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+                    F.col("last.status").alias("last_status")))
+
+
 def listing_crawl_chains(pages: DataFrame) -> DataFrame:
     """Chains of listing pages joined by their 'next' links.
 

@@ -83,6 +83,28 @@ def required_value_counts(records: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*rows)))
 
 
+class MissingRequiredValues(ValueError):
+    """Raised by ``check_required`` when input is empty or a required
+    column holds NULL or empty values."""
+
+
+def check_required(records: DataFrame) -> DataFrame:
+    """The required-value report, raising when the input is empty or any
+    required column has a NULL or empty value. One aggregate pass."""
+    report = required_value_counts(records)
+    bad = [r for r in report.collect() if not r.valid]
+    if bad:
+        detail = ", ".join(f"{r.column_name}: {r.nulls} NULL, {r.empties} empty of {r.rows}" for r in bad)
+        raise MissingRequiredValues(f"required values missing ({detail})")
+    return report
+
+
+def records_to_columns(df: DataFrame, column: str, names: list[str]) -> DataFrame:
+    """Name the positions of an array column holding one record per row."""
+    return df.select(*[c for c in df.columns if c != column],
+                     *[F.get(F.col(column), i).alias(n) for i, n in enumerate(names)])
+
+
 def rejection_summary(split: DataFrame) -> DataFrame:
     """Rejected rows per run and reason, with their share of the run."""
     per_run = split.groupBy("run_id").agg(F.count(F.lit(1)).alias("_total"))

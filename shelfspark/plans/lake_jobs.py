@@ -144,6 +144,8 @@ def refresh_zones(spark: SparkSession, files: DataFrame, lake_root: str,
     finally:
         rows.unpersist()
     back = lake.read_table(spark, processed, fmt, BOOK_CSV_SCHEMA)
+    # Analysts can query the processed books by name for the session.
+    back.createOrReplaceTempView("books")
     tables = top_tables(back)
     statuses = publish_tables(tables, lake_root, warehouse, fmt)
     liked = ranked(tables["top10_liked_books"], "top10_liked_books", liked_order())

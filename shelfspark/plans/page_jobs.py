@@ -50,3 +50,7 @@ def listing_page_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def listing_crawl_chains(spark: SparkSession, root: str) -> DataFrame:
     return P.listing_crawl_chains(catalogue_pages(spark, root))
+
+
+def missing_listing_pages(spark: SparkSession, root: str) -> DataFrame:
+    return P.missing_listing_pages(catalogue_pages(spark, root))

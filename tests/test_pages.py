@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 from collections import Counter
 
@@ -100,3 +101,27 @@ def test_link_reports_are_consistent(spark, scale):
     for r in links.collect():
         counts[r.url] = counts.get(r.url, 0) + 1
     assert {r.url: r.occurrences for r in dups} == {u: n for u, n in counts.items() if n > 1}
+
+
+def test_missing_listing_pages_and_generated_urls(spark):
+    from shelfspark.sources.pages import listing_urls
+    # Made-up listing pages of a shop with four pages; page 3 was never
+    # stored and page 4 only failed.
+    base = "https://shop.test/catalogue/"
+    page = '<ul class="pager"><li class="current">Page {n} of 4</li></ul>'
+    rows = [(f"{base}page-{n}.html", dt.datetime(2026, 1, n), 200, page.format(n=n)) for n in (1, 2)]
+    rows.append((f"{base}page-4.html", dt.datetime(2026, 1, 4), 503, None))
+    pages = spark.createDataFrame(rows, "url string, fetched_at timestamp, status int, html string")
+    got = sorted((r.page_no, r.url, r.attempts, r.last_status) for r in P.missing_listing_pages(pages).collect())
+    assert got == [(3, f"{base}page-3.html", 0, None), (4, f"{base}page-4.html", 1, 503)]
+    urls = [r.url for r in listing_urls(spark, base + "page-%d.html", 1, 3).collect()]
+    assert urls == [f"{base}page-{n}.html" for n in (1, 2, 3)]
+
+
+def test_html_files_are_read_whole(spark, tmp_path):
+    from shelfspark.sources.pages import scan_html_files
+    # Made-up pages written to a folder for the test.
+    (tmp_path / "a.html").write_text("<html>\n<h1>A</h1>\n</html>")
+    (tmp_path / "b.html").write_text("<p>B</p>")
+    got = {os.path.basename(r.path): r.html for r in scan_html_files(spark, str(tmp_path)).collect()}
+    assert got == {"a.html": "<html>\n<h1>A</h1>\n</html>", "b.html": "<p>B</p>"}

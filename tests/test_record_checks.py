@@ -40,3 +40,17 @@ def test_reasons_cover_every_rule(spark):
     assert got == [["name_missing"], ["category_missing"], ["price_missing"], ["price_invalid"],
                    ["name_too_long", "price_invalid"],
                    ["availability_too_long", "category_too_long", "stars_too_long"], []]
+
+
+def test_check_required_raises_and_records_get_names(spark):
+    from shelfspark.operators.quality import MissingRequiredValues, check_required, records_to_columns
+    # Made-up scraper records as positional lists.
+    df = spark.createDataFrame([(["A", "Poetry", "One", "1.00", "In stock"],),
+                                (["B", None, "Two", "2.00", "In stock"],)], "r array<string>")
+    named = records_to_columns(df, "r", ["name", "category", "stars", "price", "availability"])
+    assert named.columns == ["name", "category", "stars", "price", "availability"]
+    with pytest.raises(MissingRequiredValues):
+        check_required(named)
+    assert len(check_required(named.where("category IS NOT NULL")).collect()) == 3
+    with pytest.raises(MissingRequiredValues):
+        check_required(named.limit(0))
