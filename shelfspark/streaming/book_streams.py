@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.operators import change_log, quality, rankings
 from shelfspark.operators.change_log import SNAPSHOT_SEQ, VALUE_COLUMNS
-from shelfspark.streaming.tables import (read_for_keys, read_target, replace_buckets, run_available,
+from shelfspark.operators.sequence import neighbour_values
+from shelfspark.streaming.tables import (BUCKET, bucket_of, read_for_keys, read_target, run_available,
                                          stream_table, table_ready, upsert_latest)
 
 BOOK_COLUMNS = ["id", *VALUE_COLUMNS, "updated_at"]
@@ -119,63 +120,124 @@ def stream_change_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------- price alerts
 
-KNOWN_COLUMNS = ["id", "seq", "op", "price", "committed_at"]
+KNOWN_COLUMNS = ["id", "seq", "price", "committed_at"]
+ALERT_COLUMNS = ["seq", "id", "committed_at", "old_price", "new_price", "pct"]
 
 
-def alert_batch(spark: SparkSession, batch: DataFrame, known: str, alerts: str,
+def alert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str,
                 threshold: float, buckets: int) -> None:
-    """Add a micro-batch's prices to the known prices and recompute the moves
-    of the books it touches. A late change can alter the move of the change
-    after it, so the touched books' alerts are replaced as a whole."""
+    """Raise the alerts of one micro-batch of changes.
+
+    ``<base>/last`` keeps each book's latest known price and
+    ``<base>/known`` every known price (one folder per micro-batch, so a
+    replay replaces its own folder). For each book of the batch, the moves
+    from its earliest new change on are recomputed: the price just before
+    that change comes from ``last`` when the new changes all follow it (the
+    usual, in-order case), and from ``known`` only for books with a late or
+    redelivered change. The alerts of those moves replace the book's alerts
+    from the same change on, so a late change that alters the move of the
+    change after it corrects that alert too.
+    """
     events = (batch.where(F.col("op").isin("I", "U") & F.col("price").isNotNull())
+              .groupBy("seq").agg(*[F.any_value(c).alias(c) for c in ["id", "price", "committed_at"]])
               .select(*KNOWN_COLUMNS))
-    keyed = events.withColumn("_k", F.concat(F.lit("c"), F.col("seq").cast("string")))
-    upsert_latest(spark, known, keyed, "_k", ["seq"], buckets, bucket_key="id")
-    touched = events.select("id").distinct()
-    if touched.isEmpty():
+    events = events.withColumn(BUCKET, bucket_of("id", buckets)).checkpoint(eager=True)
+    if events.isEmpty():
         return
-    history = read_for_keys(spark, known, touched, "id", buckets).drop("_k")
-    snapshot_rows = history.where(F.col("op") == "S")
-    log_rows = history.where(F.col("op") != "S")
-    snap = snapshot_rows.select("id", *[F.lit(None).cast("string").alias(c) for c in
-                                        ["name", "category", "stars", "availability"]],
-                                "price", F.col("committed_at").alias("updated_at"))
-    log = log_rows.select("seq", "op", "id", *[F.lit(None).cast("string").alias(c) for c in
-                                               ["name", "category", "stars"]],
-                          "price", F.lit(None).cast("string").alias("availability"), "committed_at",
-                          F.col("committed_at").alias("arrived_at"))
-    moves = change_log.price_moves(snap, log)
-    big = moves.where(F.abs(F.col("pct")) >= F.lit(float(threshold)))
-    replace_buckets(spark, alerts, big, "id", touched, buckets)
+    events.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{base}/known/batch={batch_id}")
+    events = events.drop(BUCKET)
+    cut = events.groupBy("id").agg(F.min("seq").alias("cut"))
+    last = read_for_keys(spark, f"{base}/last", cut, "id", buckets).select(
+        "id", F.col("seq").alias("last_seq"), F.col("price").alias("last_price"),
+        F.col("committed_at").alias("last_at"))
+    plan = cut.join(last, "id", "left").checkpoint(eager=True)
+    in_order = plan.where(F.col("last_seq").isNull() | (F.col("last_seq") < F.col("cut")))
+    late = plan.where(F.col("last_seq") >= F.col("cut")).select("id", "cut")
+    # Books whose new changes all follow their latest known price.
+    pred_in_order = in_order.where(F.col("last_seq").isNotNull()).select(
+        "id", F.col("last_seq").alias("seq"), F.col("last_price").alias("price"),
+        F.col("last_at").alias("committed_at"))
+    tail_in_order = events.join(in_order.select("id"), "id", "left_semi")
+    rows = pred_in_order.unionByName(tail_in_order)
+    if not late.isEmpty():
+        known = read_for_keys(spark, f"{base}/known", late, "id", buckets)
+        # Snapshot prices share one sentinel seq, so copies are matched on
+        # (id, seq).
+        known = (known.groupBy("id", "seq").agg(*[F.any_value(c).alias(c) for c in
+                                                  ["price", "committed_at"]])
+                 .select(*KNOWN_COLUMNS).join(late, "id"))
+        before = (known.where(F.col("seq") < F.col("cut")).groupBy("id")
+                  .agg(F.max_by(F.struct(*KNOWN_COLUMNS), "seq").alias("p"))
+                  .select(*[F.col(f"p.{c}").alias(c) for c in KNOWN_COLUMNS]))
+        tail = known.where(F.col("seq") >= F.col("cut")).select(*KNOWN_COLUMNS)
+        rows = rows.unionByName(before).unionByName(tail)
+    with_prev = neighbour_values(rows.select(*KNOWN_COLUMNS), "id", "seq", ["price"],
+                                 floor=SNAPSHOT_SEQ + 1)
+    moves = (with_prev.join(cut, "id").where(
+        (F.col("seq") >= F.col("cut")) & F.col("prev_exists") & (F.col("prev_price") != F.col("price")))
+        .select("seq", "id", "committed_at", F.col("prev_price").alias("old_price"),
+                F.col("price").alias("new_price"),
+                F.when(F.col("prev_price") != 0,
+                       (F.col("price") - F.col("prev_price")) / F.col("prev_price") * 100).alias("pct")))
+    alerts = moves.where(F.abs(F.col("pct")) >= F.lit(float(threshold)))
+    replace_from(spark, f"{base}/alerts", alerts.select(*ALERT_COLUMNS), cut, buckets)
+    upsert_latest(spark, f"{base}/last", events, "id", ["seq"], buckets)
+
+
+def replace_from(spark: SparkSession, target: str, rows: DataFrame, cut: DataFrame,
+                 buckets: int) -> None:
+    """Replace each book's alerts with seq at or after its cut by ``rows``."""
+    rows = rows.withColumn(BUCKET, bucket_of("id", buckets))
+    if not table_ready(spark, target):
+        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
+        return
+    keyed = cut.withColumn(BUCKET, bucket_of("id", buckets)).checkpoint(eager=True)
+    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+    current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
+    kept = (current.join(keyed.drop(BUCKET), "id", "left")
+            .where(F.col("cut").isNull() | (F.col("seq") < F.col("cut"))).drop("cut"))
+    merged = kept.unionByName(rows.select(*current.columns)).checkpoint(eager=True)
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BUCKET).parquet(target))
+    emptied = set(touched) - {r[0] for r in merged.select(BUCKET).distinct().collect()}
+    for b in emptied:
+        spark.createDataFrame([], merged.drop(BUCKET).schema).write.mode("overwrite") \
+            .parquet(f"{target.rstrip('/')}/{BUCKET}={b}")
 
 
 def raise_price_alerts(spark: SparkSession, snapshot: DataFrame, changes_stream: DataFrame,
-                       known: str, alerts: str, checkpoint: str, threshold: float = 20.0,
+                       base: str, checkpoint: str, threshold: float = 20.0,
                        buckets: int = 64) -> None:
-    if not table_ready(spark, known):
+    """Keep ``<base>/alerts`` equal to the large price moves of the change
+    log consumed so far, whatever the arrival order and redelivery."""
+    if not table_ready(spark, f"{base}/last"):
         rows = (snapshot.where(F.col("price").isNotNull())
-                .select("id", F.lit(SNAPSHOT_SEQ).cast("long").alias("seq"), F.lit("S").alias("op"),
-                        "price", F.col("updated_at").alias("committed_at")))
-        upsert_latest(spark, known, rows.withColumn("_k", F.concat(F.lit("s"), F.col("id").cast("string"))),
-                      "_k", ["seq"], buckets, bucket_key="id")
+                .select("id", F.lit(SNAPSHOT_SEQ).cast("long").alias("seq"), "price",
+                        F.col("updated_at").alias("committed_at")))
+        rows.withColumn(BUCKET, bucket_of("id", buckets)).write.mode("overwrite") \
+            .partitionBy(BUCKET).parquet(f"{base}/known/batch=-1")
+        upsert_latest(spark, f"{base}/last", rows, "id", ["seq"], buckets)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        alert_batch(spark, batch, known, alerts, threshold, buckets)
+        alert_batch(spark, batch, batch_id, base, threshold, buckets)
 
     run_available(changes_stream.writeStream.foreachBatch(on_batch), checkpoint)
 
 
+def read_alerts(spark: SparkSession, base: str) -> DataFrame:
+    if not table_ready(spark, f"{base}/alerts"):
+        return spark.createDataFrame([], "seq BIGINT, id BIGINT, committed_at TIMESTAMP, "
+                                         "old_price DOUBLE, new_price DOUBLE, pct DOUBLE")
+    return read_target(spark, f"{base}/alerts").select(*ALERT_COLUMNS)
+
+
 def stream_price_alerts(spark: SparkSession, root: str, threshold: float = 20.0) -> DataFrame:
     from shelfspark.session import scratch_path
     base = scratch_path(spark, "price-alerts")
     snapshot = spark.read.parquet(f"{root.rstrip('/')}/book_snapshot.parquet")
     raise_price_alerts(spark, snapshot, stream_table(spark, root, "book_changes"),
-                       f"{base}/known", f"{base}/alerts", f"{base}/_checkpoint", threshold)
-    if not table_ready(spark, f"{base}/alerts"):
-        return spark.createDataFrame([], "seq BIGINT, id BIGINT, committed_at TIMESTAMP, old_price DOUBLE, "
-                                         "new_price DOUBLE, pct DOUBLE")
-    return read_target(spark, f"{base}/alerts").select("seq", "id", "committed_at", "old_price",
-                                                       "new_price", "pct")
+                       base, f"{base}/_checkpoint", threshold)
+    return read_alerts(spark, base)
 
 
 # ------------------------------------------------------ scraped quarantine

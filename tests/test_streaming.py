@@ -83,11 +83,11 @@ def test_stream_price_alerts_match_batch(spark, scale):
 
     def run():
         stream = stream_table(spark, landing.dir, "book_changes", max_files_per_trigger=1)
-        bs.raise_price_alerts(spark, snap, stream, f"{work}/known", f"{work}/alerts", f"{work}/ckpt")
+        bs.raise_price_alerts(spark, snap, stream, work, f"{work}/_ckpt")
     _drive(landing, run)
     changes = spark.read.parquet(f"{root}/book_changes.parquet")
     expected = change_log.price_moves(snap, changes).where(F.abs("pct") >= 20)
-    got = read_target(spark, f"{work}/alerts").select(*expected.columns)
+    got = bs.read_alerts(spark, work).select(*expected.columns)
     assert _rows(got) == _rows(expected)
 
 
