@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators import change_log, quality, rankings
+from shelfspark.operators import quality, rankings
 from shelfspark.operators.change_log import SNAPSHOT_SEQ, VALUE_COLUMNS
 from shelfspark.operators.sequence import neighbour_values
 from shelfspark.streaming.tables import (BUCKET, bucket_of, read_for_keys, read_target, run_available,

@@ -6,12 +6,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.operators import category_model
+from shelfspark.operators import category_model, titles
 from shelfspark.plans import book_reports as br
 from shelfspark.plans import change_jobs as cj
 from shelfspark.plans import record_checks as rc
 from tests.oracle import assert_same_rows
-from shelfspark.operators import titles
 
 SCALES = ["sf0.01", "odd"]
 
