@@ -78,3 +78,8 @@ def title_key(c: Column | str) -> Column:
     collapsed to one space. NULL when the key would be empty."""
     key = F.regexp_replace(trim_ws(F.lower(nfc(c))), _INNER_WS, " ")
     return F.when(key != "", key)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfspark.functions.text import utc_date
 from shelfspark.operators.joins import join_on
 from shelfspark.operators.sequence import neighbour_values
 
@@ -120,7 +121,7 @@ def change_volume_daily(changes: DataFrame) -> DataFrame:
     late arrivals (first arrival over an hour after commit) and books."""
     per_seq = dedup_changes(changes)
     late = F.col("arrived_at") > F.col("committed_at") + F.expr("INTERVAL 1 HOUR")
-    return (per_seq.groupBy(F.to_date("committed_at").alias("day"), "op")
+    return (per_seq.groupBy(utc_date("committed_at").alias("day"), "op")
             .agg(F.count(F.lit(1)).alias("changes"),
                  F.sum(F.col("copies") - 1).alias("redelivered"),
                  F.count_if(late).alias("late"),
@@ -194,10 +195,10 @@ def category_price_index(versions: DataFrame) -> DataFrame:
     quiet days.
     """
     priced = versions.where(F.col("price").isNotNull())
-    opened = priced.select("category", F.to_date("valid_from").alias("day"),
+    opened = priced.select("category", utc_date("valid_from").alias("day"),
                            F.lit(1).alias("dn"), F.col("price").alias("dp"))
     closed = priced.where(F.col("valid_to").isNotNull()).select(
-        "category", F.to_date("valid_to").alias("day"), F.lit(-1).alias("dn"), (-F.col("price")).alias("dp"))
+        "category", utc_date("valid_to").alias("day"), F.lit(-1).alias("dn"), (-F.col("price")).alias("dp"))
     deltas = (opened.unionByName(closed).groupBy("category", "day")
               .agg(F.sum("dn").alias("dn"), F.sum("dp").alias("dp")))
     spans = deltas.groupBy("category").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.functions import html as H
-from shelfspark.functions.text import parse_plain_decimal
+from shelfspark.functions.text import parse_plain_decimal, utc_date
 from shelfspark.operators.layout import repartition_for_cpu, spread
 from shelfspark.operators.sequence import neighbour_values
 
@@ -150,7 +150,7 @@ def latest_page_fetch(pages: DataFrame) -> DataFrame:
 def fetch_status_daily(pages: DataFrame) -> DataFrame:
     """Fetches per UTC day, page kind and status."""
     empty = F.col("html").isNull() | (F.col("html") == "")
-    return (pages.groupBy(F.to_date("fetched_at").alias("day"),
+    return (pages.groupBy(utc_date("fetched_at").alias("day"),
                           page_kind(F.col("url")).alias("kind"), "status")
             .agg(F.count(F.lit(1)).alias("fetches"),
                  F.count_distinct("url").alias("distinct_urls"),

@@ -120,3 +120,14 @@ def test_category_price_index_matches_day_by_day_count(spark, scale):
             if n:
                 assert abs(r.avg_price - total / n) < 1e-6
             day += dt.timedelta(days=1)
+
+
+def test_daily_reports_use_utc_days_in_any_session_zone(spark, root):
+    before = sorted(cj.change_volume_daily(spark, root).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        after = sorted(cj.change_volume_daily(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
