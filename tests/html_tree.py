@@ -127,3 +127,12 @@ def listing_hrefs(html: str) -> list[str]:
 def page_no(url: str):
     m = re.search(r"/page-([0-9]+)\.html$", url)
     return int(m.group(1)) if m else None
+
+
+def next_href(html: str):
+    root = parse(html)
+    li = _first(n for n in root.iter() if n.tag == "li" and "next" in n.classes())
+    if li is None:
+        return None
+    a = _first(x for x in li.iter() if x.tag == "a")
+    return a.attrs.get("href") if a is not None else None

@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+import re
 from collections import Counter
 
 import pytest
@@ -125,3 +126,110 @@ def test_html_files_are_read_whole(spark, tmp_path):
     (tmp_path / "b.html").write_text("<p>B</p>")
     got = {os.path.basename(r.path): r.html for r in scan_html_files(spark, str(tmp_path)).collect()}
     assert got == {"a.html": "<html>\n<h1>A</h1>\n</html>", "b.html": "<p>B</p>"}
+
+
+def _latest_usable(rows, keep):
+    best = {}
+    for r in rows:
+        if r.status != 200 or not r.html or not keep(r.url):
+            continue
+        key = (r.fetched_at, len(r.html), r.html)
+        if r.url not in best or key > best[r.url][0]:
+            best[r.url] = (key, r)
+    return {u: v[1] for u, v in best.items()}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_crawl_chains_match_brute_force(spark, scale):
+    root = _root(scale)
+    rows = spark.read.parquet(f"{root}/catalogue_pages.parquet").collect()
+    listing = _latest_usable(rows, lambda u: ref.page_no(u) is not None)
+    page_of = {u: ref.page_no(u) for u in listing}
+    nxt, broken = {}, {}
+    for u, r in listing.items():
+        h = ref.next_href(r.html)
+        target = u[: u.rfind("/") + 1] + h if h is not None else None
+        broken[page_of[u]] = target is not None and target not in listing
+        if target in listing:
+            nxt[page_of[u]] = page_of[target]
+    heads = set(page_of.values()) - set(nxt.values())
+    want = set()
+    for h in heads:
+        seen, p, d = set(), h, 0
+        while p is not None and p not in seen:
+            seen.add(p)
+            want.add((h, p, d, broken[p]))
+            p, d = nxt.get(p), d + 1
+    got = {tuple(r) for r in pj.listing_crawl_chains(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_price_history_and_orphans_match_brute_force(spark, scale):
+    root = _root(scale)
+    rows = spark.read.parquet(f"{root}/catalogue_pages.parquet").collect()
+    detail = [r for r in rows if r.status == 200 and r.html and r.url.endswith("/index.html")]
+    per_url = {}
+    for r in detail:
+        text = ref.book_fields(r.html)["price"]
+        t = text.strip() if text is not None else None
+        price = float(t) if t is not None and re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", t) else None
+        per_url.setdefault(r.url, []).append((r.fetched_at, price))
+    want = Counter()
+    for url, fetches in per_url.items():
+        fetches.sort(key=lambda x: x[0])
+        prev = None
+        for i, (t, p) in enumerate(fetches):
+            prev = fetches[i - 1][1] if i else None
+            want[(url, t, p, prev, p is not None and prev is not None and p != prev)] += 1
+    got = Counter(tuple(r) for r in pj.page_price_history(spark, root).collect())
+    if got != want:
+        # Fetches of one URL at the same time may pair in either order.
+        same_time = {(u, t) for u, f in per_url.items() for t, n in Counter(x[0] for x in f).items() if n > 1}
+        assert {k for k in got if (k[0], k[1]) not in same_time} == \
+            {k for k in want if (k[0], k[1]) not in same_time}
+    listing = _latest_usable(rows, lambda u: ref.page_no(u) is not None)
+    linked = {u[: u.rfind("/") + 1] + h for u, r in listing.items() for h in ref.listing_hrefs(r.html)}
+    orphans = {}
+    for r in detail:
+        if r.url not in linked:
+            n, last = orphans.get(r.url, (0, None))
+            orphans[r.url] = (n + 1, max(last, r.fetched_at) if last else r.fetched_at)
+    got_o = {r.url: (r.fetches, r.last_fetched_at) for r in pj.orphan_detail_pages(spark, root).collect()}
+    assert got_o == orphans
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_link_lookup_missing_and_coverage_match_brute_force(spark, scale):
+    root = _root(scale)
+    rows = spark.read.parquet(f"{root}/catalogue_pages.parquet").collect()
+    listing = _latest_usable(rows, lambda u: ref.page_no(u) is not None)
+    usable = _latest_usable(rows, lambda u: True)
+    links = []
+    for u, r in listing.items():
+        for i, h in enumerate(ref.listing_hrefs(r.html), start=1):
+            links.append((ref.page_no(u), i, u[: u.rfind("/") + 1] + h, r.fetched_at))
+    want = {(p, i): (url, usable[url].fetched_at if url in usable else None,
+                     usable[url].html if url in usable else None) for p, i, url, _ in links}
+    got = {(r.page_no, r.pos): (r.url, r.fetched_at, r.html) for r in pj.link_page_lookup(spark, root).collect()}
+    assert got == want
+    by_url = {}
+    for r in rows:
+        by_url.setdefault(r.url, []).append(r)
+    missing = {}
+    for _, _, url, _ in links:
+        if url in usable:
+            continue
+        n, attempts, last = missing.get(url, (0, 0, None))
+        fetches = by_url.get(url, [])
+        latest = max(fetches, key=lambda f: (f.fetched_at, f.status)) if fetches else None
+        missing[url] = (n + 1, len(fetches), latest.status if latest else None)
+    got_m = {r.url: (r.links, r.attempts, r.last_status) for r in pj.missing_detail_pages(spark, root).collect()}
+    assert got_m == missing
+    cov = {}
+    for p, i, url, fetched in links:
+        n, ok, t = cov.get(p, (0, 0, fetched))
+        cov[p] = (n + 1, ok + (url in usable), fetched)
+    got_c = {r.page_no: (r.links, r.fetched_links, r.listing_fetched_at)
+             for r in pj.listing_page_coverage(spark, root).collect()}
+    assert got_c == cov
