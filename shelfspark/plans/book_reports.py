@@ -68,7 +68,14 @@ def book_field_profile(spark: SparkSession, root: str) -> DataFrame:
     return book_stats.book_field_profile(book_snapshot(spark, root))
 
 
-def category_from_title(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+def category_from_title(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted categories; the filled books table is written to a fresh
+    folder."""
+    from shelfspark.session import scratch_path
+    return fill_book_categories(spark, root, scratch_path(spark, "books-filled"))
+
+
+def fill_book_categories(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Predicted categories for the hold-out and for books whose category is
     missing or invalid. The hold-out accuracy is logged, and with ``output``
     the books table is written there with those categories filled in;

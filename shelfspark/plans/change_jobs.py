@@ -14,8 +14,28 @@ def dedup_change_log(spark: SparkSession, root: str) -> DataFrame:
     return change_log.dedup_changes(book_changes(spark, root))
 
 
+def merge_into_snapshot(spark: SparkSession, snapshot_path: str, changes: DataFrame) -> DataFrame:
+    """Merge a change log into the books snapshot stored at ``snapshot_path``
+    and replace it with the result, then return the table read back.
+
+    The merged rows are checkpointed first, because the snapshot they are
+    computed from is the folder being overwritten; applying the same log
+    again leaves the same table."""
+    from shelfspark.session import checkpoint_dir
+    checkpoint_dir(spark)
+    merged = change_log.apply_changes(spark.read.parquet(snapshot_path), changes).checkpoint(eager=True)
+    merged.write.mode("overwrite").parquet(snapshot_path)
+    return spark.read.parquet(snapshot_path)
+
+
 def apply_book_changes(spark: SparkSession, root: str) -> DataFrame:
-    return change_log.apply_changes(book_snapshot(spark, root), book_changes(spark, root))
+    """The current books table: the change log merged into the snapshot,
+    written as the new snapshot in a fresh folder and read back."""
+    from shelfspark.session import scratch_path
+    target = scratch_path(spark, "books-snapshot")
+    change_log.apply_changes(book_snapshot(spark, root), book_changes(spark, root)) \
+        .write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def books_as_of(spark: SparkSession, root: str, t: dt.datetime | None = None) -> DataFrame:

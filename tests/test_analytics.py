@@ -163,3 +163,16 @@ def test_recommendations_are_per_book_and_in_category(spark, root):
     sizes = Counter(b.category for b in books.values() if b.category is not None)
     for i, n in per.items():
         assert n == min(5, sizes[books[i].category] - 1)
+
+
+def test_filled_categories_keep_labelled_rows(spark, root, tmp_path):
+    out = str(tmp_path / "filled")
+    preds = {r.id: r.predicted_category for r in br.fill_book_categories(spark, root, out).collect()}
+    books = {r.id: r for r in spark.read.parquet(f"{root}/book_snapshot.parquet").collect()}
+    labelled = {r.id for r in spark.read.parquet(f"{root}/book_snapshot.parquet")
+                .where(category_model.labelled_mask()).collect()}
+    for r in spark.read.parquet(out).collect():
+        if r.id in labelled:
+            assert r.category == books[r.id].category
+        elif r.id in preds:
+            assert r.category == preds[r.id]

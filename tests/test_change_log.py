@@ -131,3 +131,14 @@ def test_daily_reports_use_utc_days_in_any_session_zone(spark, root):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_merge_into_snapshot_replaces_it_and_is_idempotent(spark, root):
+    import tempfile
+    path = tempfile.mkdtemp(prefix="shelfspark-snap-") + "/books"
+    spark.read.parquet(f"{root}/book_snapshot.parquet").write.parquet(path)
+    changes = spark.read.parquet(f"{root}/book_changes.parquet")
+    once = sorted(cj.merge_into_snapshot(spark, path, changes).collect())
+    expected = sorted(cj.apply_book_changes(spark, root).collect())
+    assert once == expected
+    assert sorted(cj.merge_into_snapshot(spark, path, changes).collect()) == once
