@@ -176,3 +176,15 @@ def test_header_only_and_empty_files_give_no_rows(spark):
          ("raw/public/books/LOAD2.csv", dt.datetime(2026, 1, 2), "")],
         "path string, written_at timestamp, content string")
     assert lj.raw_copy_rows(files.repartition(4)).count() == 0
+
+
+def test_processed_zone_overwrite_replaces_every_partition(spark):
+    # Made-up books: the second write has no 'One' books at all.
+    first = spark.createDataFrame([(1, "a", "c", "One", 1.0, "In stock", None),
+                                   (2, "b", "c", "Two", 2.0, "In stock", None)], BOOKS_DDL)
+    second = spark.createDataFrame([(3, "c", "c", "Two", 3.0, "In stock", None)], BOOKS_DDL)
+    path = os.path.join(_tmp(), "books")
+    lj.write_processed_zone_to(spark, first, path)
+    back = lj.write_processed_zone_to(spark, second, path)
+    assert [r.id for r in back.collect()] == [3]
+    assert sorted(p for p in os.listdir(path) if not p.startswith((".", "_"))) == ["stars=Two"]
