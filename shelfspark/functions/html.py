@@ -63,10 +63,10 @@ def decode_entities(text: Column) -> Column:
     without '&' (most values) skips the passes."""
     out = text
     for name, char in NAMED_ENTITIES.items():
-        out = F.regexp_replace(out, f"&{name};", char.replace("\\", "\\\\").replace("$", "\\$"))
+        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
     out = _decode_numeric(out)
-    out = F.regexp_replace(out, "&amp;", "&")
-    out = F.regexp_replace(out, _AMP_MARK, "&")
+    out = F.replace(out, F.lit("&amp;"), F.lit("&"))
+    out = F.replace(out, F.lit(_AMP_MARK), F.lit("&"))
     return F.when(text.contains("&"), out).otherwise(text)
 
 
