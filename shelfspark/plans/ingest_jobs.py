@@ -7,8 +7,10 @@ checks -> quarantine (rejected, with reasons) and accepted -> dense ids
 
 The required-value report and the empty-input check run before anything
 is written: empty input fails and leaves the database table as it was.
-All checks are one projection; ids come from ``assign_dense_ids``, which
-never funnels rows through one task. The database is reached over Spark's
+All checks are one projection. Ids never funnel rows through one task:
+page records are numbered within their listing page plus offsets from the
+small table of page sizes; scraped records, which have no such bucket, are
+range-partitioned on their load order and offset per partition. The database is reached over Spark's
 JDBC source with the connection given by the caller; without one the
 pipeline returns the table exactly as it would load it.
 """
