@@ -45,11 +45,17 @@ def labelled_mask(category: str = "category"):
     return ~is_blank(c) & (F.char_length(c) <= 20)
 
 
-def train(spark: SparkSession, training: DataFrame, alpha: float = 1.0,
-          max_words: int = 200) -> CategoryModel:
-    """Fit the model on (words, category) rows."""
+def word_counts(training: DataFrame) -> DataFrame:
+    """(category, word, n): how many training titles of a category hold a word."""
     tokens = training.select("category", F.explode("words").alias("word")).where(F.col("word") != "")
-    counts = tokens.groupBy("category", "word").agg(F.count(F.lit(1)).alias("n")).persist()
+    return tokens.groupBy("category", "word").agg(F.count(F.lit(1)).alias("n")).persist()
+
+
+def train(spark: SparkSession, training: DataFrame, alpha: float = 1.0,
+          max_words: int = 200, counts: DataFrame | None = None) -> CategoryModel:
+    """Fit the model on (words, category) rows; ``counts`` may be given
+    when fitting the same rows with several smoothings."""
+    counts = counts if counts is not None else word_counts(training)
     vocab = counts.select("word").distinct().count()
     per_cat = {r.category: (r.docs, r.tokens or 0) for r in
                training.groupBy("category").agg(F.count(F.lit(1)).alias("docs")).join(
@@ -131,7 +137,9 @@ def choose_alpha(spark: SparkSession, training: DataFrame, grid: list[float] | N
     fit, check = training.where(~fold), training.where(fold)
     if check.isEmpty() or fit.isEmpty():
         return 1.0
-    scores = {a: accuracy(spark, train(spark, fit, a, longest), check) for a in grid}
+    counts = word_counts(fit)
+    scores = {a: accuracy(spark, train(spark, fit, a, longest, counts), check) for a in grid}
+    counts.unpersist()
     return max(grid, key=lambda a: (scores[a], a))
 
 
