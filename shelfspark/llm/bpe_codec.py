@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfspark.llm.text_arrays import text_slices
+from shelfspark.llm.text_arrays import every_other, text_slices
 
 #: Known pieces a task keeps before it starts a new table.
 MAX_PIECES = 400_000
@@ -81,11 +81,8 @@ class ByteBpe:
             lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(owner))))
             keep = lowest != NO_RANK
             done.append((owner[~keep], symbols[~keep]))
-            take = np.flatnonzero((rank == lowest) & keep)
             # Of overlapping pairs, as in "aaa", every other one merges, from the left.
-            run = np.flatnonzero(np.append(True, np.diff(take) != 1)) if len(take) else take
-            place = np.arange(len(take)) - np.repeat(run, np.diff(np.append(run, len(take))))
-            take = take[place % 2 == 0]
+            take = every_other(np.flatnonzero((rank == lowest) & keep))
             symbols[take] = into[take]
             rank[take] = rank[take + 1]
             keep[take + 1] = False

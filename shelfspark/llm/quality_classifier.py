@@ -23,7 +23,7 @@ from shelfspark.session import scratch_path
 
 BITS = 18
 #: Labelled texts of each class that the linear model is fitted to.
-SAMPLE_PER_CLASS = 3_000
+SAMPLE_PER_CLASS = 2_000
 THRESHOLD = 0.7
 
 _BYTES = np.arange(256, dtype=np.uint8)
@@ -123,11 +123,11 @@ def log_odds_line(margin: np.ndarray, label: np.ndarray, rounds: int = 50) -> tu
     return max(float(line[0]), 1e-6), float(line[1])
 
 
-def fit_arrays(texts: list[bytes], label: np.ndarray, ratio: np.ndarray, seed: int = 7) -> QualityModel:
-    """Fit the linear model on four fifths of the texts and its log odds on the rest."""
-    features, sizes = text_features(texts)
+def fit_features(features: np.ndarray, sizes: np.ndarray, label: np.ndarray, ratio: np.ndarray, seed: int = 7) -> QualityModel:
+    """Fit the linear model on four fifths of the texts and its log odds on the
+    rest. Text i has the next ``sizes[i]`` of the ``features``."""
     ends = np.cumsum(sizes)
-    aside = np.random.default_rng(seed).permutation(len(texts)) % 5 == 0
+    aside = np.random.default_rng(seed).permutation(len(sizes)) % 5 == 0
     if len({*label[~aside]}) < 2 or len({*label[aside]}) < 2:
         aside[:] = False
     train = np.flatnonzero(~aside)
@@ -180,9 +180,18 @@ def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col:
         share = held[1] / held.sum() if held.sum() else 0.5
         return QualityModel(np.zeros(1 << BITS), 1.0, float(np.clip(np.log(share / (1 - share)), -9, 9)) if 0 < share < 1 else 9.0 * np.sign(share - 0.5))
     ratio = np.log((counts[1] + 1) / (counts[1] + 1).sum()) - np.log((counts[0] + 1) / (counts[0] + 1).sum())
-    sample = [r for label in (0, 1) for r in rows.where(F.col("label") == label)
-              .orderBy(F.rand(seed)).limit(sample_per_class).select(F.encode("text", "utf-8"), "label").collect()]
-    return fit_arrays([bytes(t) for t, _ in sample], np.array([label for _, label in sample]), ratio, seed)
+
+    @F.arrow_udf("array<int>")
+    def features(texts: pa.Array) -> pa.Array:
+        parts = [text_features([t or b"" for t in texts.slice(a, b - a).to_pylist()]) for a, b in text_slices(texts)]
+        flat, sizes = (np.concatenate([p[i] for p in parts]) if parts else np.empty(0, np.int64) for i in (0, 1))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(flat, pa.int32()))
+
+    picked = [rows.where(F.col("label") == label).orderBy(F.rand(seed)).limit(sample_per_class) for label in (0, 1)]
+    # Bounded: so many texts of each label, and of each text its distinct features.
+    sample = picked[0].unionByName(picked[1]).select(features(F.encode("text", "utf-8")).alias("features"), "label").toArrow()
+    lists = sample["features"].combine_chunks()
+    return fit_features(lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()), sample["label"].to_numpy(), ratio, seed)
 
 
 def score_quality(df: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:

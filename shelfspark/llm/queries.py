@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.bpe_codec import round_trip_digests
 from shelfspark.llm.decontamination import benchmark_matches
+from shelfspark.llm.license_scan import license_notices, train_license_model
 from shelfspark.llm.quality_classifier import THRESHOLD, fit_on_labels, held_out, score_quality
+from shelfspark.llm.sharding import shard_rows
 from shelfspark.llm.simhash_dedup import near_duplicate_groups
+from shelfspark.llm.token_counts import add_token_counts
+from shelfspark.llm.token_store import token_digests
+from shelfspark.llm.warc import archive_pages
+from shelfspark.llm.winnowing import edited_fingerprints
+from shelfspark.session import scratch_path
 from shelfspark.sources.tables import read_table
 
 
@@ -46,3 +53,44 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint of every document and the group of near copies that it is in."""
     return near_duplicate_groups(read_table(spark, root, "documents"))
+
+
+def uniform_shards(spark: SparkSession, root: str) -> DataFrame:
+    """A uniform shuffle of all documents into eight shards of equal counts.
+
+    Only each text's size and CRC-32 travel. Shards don't depend on the text,
+    so equal texts lie in different ones, and another number of shards deals
+    all documents anew.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = read_table(spark, root, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
+    return shard_rows(rows, 8).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Write every document's token ids to binary files, and digest what the files hold."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return token_digests(docs, tokenizer_file("word_bpe_49k.json"), scratch_path(spark, "tokens"))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every stored page, and list the records that the archives hold."""
+    return archive_pages(read_table(spark, root, "pages"), scratch_path(spark, "archives"))
+
+
+def winnowed_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are."""
+    return edited_fingerprints(read_table(spark, root, "documents"))
+
+
+def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Number of words and of unigram tokens of every document."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return add_token_counts(docs, tokenizer_file("piece_bpe_32k.model")).select("doc_id", "n_words", "n_tokens")
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every paragraph of the documents that is a licence notice, with its family."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return license_notices(docs, train_license_model(docs))

@@ -66,3 +66,11 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for k in range(1, n):
         out = mix(out * PRIME + words[k:len(words) - n + 1 + k])
     return out
+
+
+def every_other(places: np.ndarray) -> np.ndarray:
+    """Of each run of places that follow one another, the first, third and so on."""
+    if not len(places):
+        return places
+    first = np.flatnonzero(np.append(True, np.diff(places) != 1))
+    return places[(np.arange(len(places)) - np.repeat(first, np.diff(np.append(first, len(places))))) % 2 == 0]
