@@ -9,7 +9,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+#: Arrays over a slice of this size stay in a core's cache and reuse its memory.
+SLICE_BYTES = 1 << 17
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 

@@ -76,7 +76,7 @@ def add_token_counts(df: DataFrame, model_file: str, text_col: str = "text") ->
         known: dict[str, int] = {}
         for texts in batches:
             words, tokens = [], []
-            for a, b in text_slices(texts, 1 << 22):
+            for a, b in text_slices(texts, 1 << 20):
                 parts = [(t or "").split() for t in texts.slice(a, b - a).to_pylist()]
                 if len(known) > MAX_WORDS:
                     known.clear()

@@ -28,10 +28,11 @@ from shelfspark.llm.text_arrays import every_other, text_slices
 MAGIC = b"TOKENS1\n"
 END_ID = 1
 #: Ids that one grammar covers, unless a single document has more.
-BLOCK_IDS = 2_000_000
+BLOCK_IDS = 400_000
 #: Symbols are 16-bit numbers: token ids first, then the grammar's.
 SYMBOLS = 1 << 16
-ROUNDS, RULES_A_ROUND, LEAST_COUNT = 8, 3_000, 8
+ROUNDS, RULES_A_ROUND, LEAST_COUNT = 5, 3_000, 8
+MULTIPLIER = np.uint32(2_654_435_769)
 #: Known pieces of text that a task keeps before it starts a new table.
 MAX_PIECES = 500_000
 RESULT = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -86,14 +87,14 @@ def compress(ids: np.ndarray, sizes: np.ndarray, first_symbol: int) -> tuple[np.
         if not len(top):
             break
         chosen = ordered[begin[top]]  # the most frequent pair first
-        order = np.argsort(chosen)
-        left, right = np.zeros(SYMBOLS, bool), np.zeros(SYMBOLS, bool)
-        left[chosen >> 16] = right[chosen & 0xFFFF] = True
-        maybe = np.flatnonzero(left[symbols[:-1]] & right[symbols[1:]] & ~last[:-1])
-        at = np.minimum(np.searchsorted(chosen[order], pairs[maybe]), len(chosen) - 1)
-        hit = chosen[order][at] == pairs[maybe]
+        # Pairs find their rank by a hash; of two in one slot, the more frequent one takes it.
+        slots = np.zeros(SYMBOLS, np.int32)
+        slots[(chosen[::-1] * MULTIPLIER) >> 16] = np.arange(len(chosen), 0, -1)
+        found = slots[(pairs * MULTIPLIER) >> 16]
+        hit = np.flatnonzero(found)
+        hit = hit[(chosen[found[hit] - 1] == pairs[hit]) & ~last[hit]]
         rank = np.full(len(symbols) + 1, len(chosen), np.int32)  # rank[i + 1] is that of the pair at i
-        rank[maybe[hit] + 1] = order[at[hit]]
+        rank[hit + 1] = found[hit] - 1
         here = rank[1:]
         take = every_other(np.flatnonzero((here < len(chosen)) & (here <= rank[:-1]) & (here <= np.append(here[1:], len(chosen)))))
         symbols[take] = first_symbol + len(rules) + here[take]
