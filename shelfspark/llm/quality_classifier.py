@@ -22,7 +22,7 @@ from shelfspark.llm.text_arrays import flat_bytes, gram_hashes, mix, text_slices
 from shelfspark.session import scratch_path
 
 BITS = 18
-#: Labelled texts of each class that the linear model is fitted to.
+#: Labelled texts of each class that the linear model is fitted to, on average.
 SAMPLE_PER_CLASS = 2_000
 THRESHOLD = 0.7
 
@@ -166,7 +166,7 @@ def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col:
     """Fit a model to texts labelled 1 (good) and 0 (bad).
 
     The log-count ratios cover every labelled text; the linear model sees a
-    random sample of at most ``sample_per_class`` texts of each label. Rows
+    random sample of about ``sample_per_class`` texts of each label. Rows
     with another label or none are left out. Without texts of both labels the
     model scores every text as the share of good ones, or 0.5 without any.
     """
@@ -187,9 +187,9 @@ def train_quality_model(labelled: DataFrame, text_col: str = "text", label_col:
         flat, sizes = (np.concatenate([p[i] for p in parts]) if parts else np.empty(0, np.int64) for i in (0, 1))
         return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(flat, pa.int32()))
 
-    picked = [rows.where(F.col("label") == label).orderBy(F.rand(seed)).limit(sample_per_class) for label in (0, 1)]
-    # Bounded: so many texts of each label, and of each text its distinct features.
-    sample = picked[0].unionByName(picked[1]).select(features(F.encode("text", "utf-8")).alias("features"), "label").toArrow()
+    # About so many texts of each label, and of each text its distinct features.
+    share = F.when(F.col("label") == 1, sample_per_class / int(held[1])).otherwise(sample_per_class / int(held[0]))
+    sample = rows.where(F.rand(seed) < share).select(features(F.encode("text", "utf-8")).alias("features"), "label").toArrow()
     lists = sample["features"].combine_chunks()
     return fit_features(lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()), sample["label"].to_numpy(), ratio, seed)
 
@@ -215,6 +215,9 @@ def held_out(id_col: str = "doc_id"):
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Train on the documents that have a quality label and aren't held out."""
-    known = labels.where(~held_out()).select(F.col("doc_id").alias("_id"), F.col("quality").alias("_label"))
+    """Train on the documents that have a quality label and aren't held out.
+
+    Labels grow with the documents, so both are always dealt by id; no plan
+    relies on few labels."""
+    known = labels.where(~held_out()).select(F.col("doc_id").alias("_id"), F.col("quality").alias("_label")).hint("merge")
     return train_quality_model(docs.where(~held_out()).select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id")), "text", "_label")
