@@ -17,6 +17,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.sources.lake import CSV_OPTIONS
+
+# One column of a listed schema; commas in brackets, as in DECIMAL(10,2) or
+# STRUCT<a:INT,b:ARRAY<INT>>, belong to its type.
+COLUMN_SPEC = r"(?:[^,(<]|\([^)]*\)|<(?:[^<>]|<(?:[^<>]|<[^<>]*>)*>)*>)+"
+
 DEFINITION_COLUMNS = ["database", "table_name", "column_name", "data_type", "is_partition"]
 
 
@@ -42,7 +48,7 @@ def table_definitions(listing: DataFrame) -> DataFrame:
     ``k=v`` folder adds a STRING partition column ``k``."""
     objs = _objects(listing)
     is_csv = F.lower(F.coalesce("file_format", F.lit(""))) == "csv"
-    parts = F.split("columns", r"\s*,\s*")
+    parts = F.regexp_extract_all("columns", F.lit(COLUMN_SPEC), 0)
     typed = objs.select("crawl_id", "database", "table_name",
                         F.explode(parts).alias("spec"), is_csv.alias("csv"))
     typed = typed.where(F.trim("spec") != "").select(
@@ -99,6 +105,11 @@ def compare_crawls(definitions: DataFrame, earlier: int, later: int) -> DataFram
     return both.select("database", "table_name", action.alias("action"))
 
 
+def _literal(text: str) -> str:
+    """A SQL string literal."""
+    return "'" + "".join(f"\\u{ord(c):04x}" if ord(c) < 32 else f"\\{c}" if c in "'\\" else c for c in text) + "'"
+
+
 def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
@@ -121,7 +132,7 @@ def register_tables(spark: SparkSession, definitions: list, locations: dict,
         spark.sql(f"DROP TABLE IF EXISTS {_quote(db)}.{_quote(table)}")
         col_ddl = ", ".join(f"{_quote(c.column_name)} {c.data_type}" for c in data + parts)
         part_ddl = f" PARTITIONED BY ({', '.join(_quote(c.column_name) for c in parts)})" if parts else ""
-        opts = " OPTIONS (header 'true')" if fmt == "csv" else ""
+        opts = f" OPTIONS ({', '.join(f'{k} {_literal(v)}' for k, v in CSV_OPTIONS.items())})" if fmt == "csv" else ""
         spark.sql(f"CREATE TABLE {_quote(db)}.{_quote(table)} ({col_ddl}) USING {fmt or 'parquet'}"
                   f"{opts}{part_ddl} LOCATION '{lake_root.rstrip('/')}/{folder}'")
         if parts and path_exists(spark, f"{lake_root.rstrip('/')}/{folder}"):

@@ -11,6 +11,7 @@ read back.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfspark.operators import change_log, rankings
-from shelfspark.session import checkpoint_dir, scratch_path
+from shelfspark.session import scratch_path
 from shelfspark.sources import jdbc, lake
 from shelfspark.sources.csv_text import typed_csv_rows
 from shelfspark.sources.tables import book_changes, book_snapshot, raw_zone_files
+from shelfspark.sources.zone import read_zone, replace_partitions
+
+log = logging.getLogger(__name__)
 
 BOOK_CSV_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -95,19 +99,21 @@ def publish_tables(tables: dict[str, DataFrame], lake_root: str | None,
         df.persist()
         if lake_root is not None:
             statuses.append((name, "lake", _attempt(
-                lambda: lake.write_table(df, f"{lake_root.rstrip('/')}/curated/{name}", fmt))))
+                name, "lake", lambda: lake.write_table(df, f"{lake_root.rstrip('/')}/curated/{name}", fmt))))
         if warehouse is not None:
             statuses.append((name, "warehouse", _attempt(
-                lambda: jdbc.write_table(df, warehouse.url, name, "overwrite", warehouse.options))))
+                name, "warehouse", lambda: jdbc.write_table(df, warehouse.url, name, "overwrite", warehouse.options))))
     return statuses
 
 
-def _attempt(write) -> int:
+def _attempt(name: str, sink: str, write) -> int:
     try:
         write()
-        return 0
     except Exception:
+        log.exception("%s could not be written to the %s", name, sink)
         return 1
+    log.info("%s was written to the %s", name, sink)
+    return 0
 
 
 def top_tables(books: DataFrame) -> dict[str, DataFrame]:
@@ -157,8 +163,16 @@ def refresh_zones(spark: SparkSession, files: DataFrame, lake_root: str,
     return result, statuses
 
 
+class PublishingError(RuntimeError):
+    """Raised when a published table could not be written to one of its sinks."""
+
+
 def lake_zones_refresh(spark: SparkSession, root: str) -> DataFrame:
-    result, _ = refresh_zones(spark, raw_zone_files(spark, root), scratch_path(spark, "lake"))
+    """Refresh a fresh lake from the raw-zone files; fails if any table could
+    not be published, after all writes were tried."""
+    result, statuses = refresh_zones(spark, raw_zone_files(spark, root), scratch_path(spark, "lake"))
+    if failed := [f"{name} ({sink})" for name, sink, status in statuses if status]:
+        raise PublishingError(f"not written: {', '.join(failed)}")
     return result
 
 
@@ -197,41 +211,35 @@ def write_processed_zone(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_changes_into_zone(spark: SparkSession, zone: str, changes: DataFrame,
                             fmt: str = "parquet") -> DataFrame:
-    """Apply a change log to a processed zone partitioned by stars, rewriting
-    only the partitions whose rows change.
-
-    The new rows of every touched partition are computed from the zone and
-    the log, checkpointed (the zone is read and then overwritten), and
-    written with dynamic partition overwrite, which replaces exactly the
-    partitions present in the written rows. A touched partition left with
-    no rows is replaced by an empty one. A book whose rating changes leaves
-    its old partition and enters the new one in the same job.
+    """Apply a change log to a processed zone partitioned by stars.
+
+    Only partitions in which a row differs are written again, and all of them
+    take effect at once (see ``sources.zone``), so a book that changes its
+    rating is never in two partitions. An empty stars value becomes NULL,
+    since a partition folder can't tell the two apart.
     """
-    checkpoint_dir(spark)
-    schema = T.StructType([f for f in BOOKS_SCHEMA.fields])
-    current = lake.read_table(spark, zone, fmt, schema)
-    after = change_log.apply_changes(current, changes)
-    changed_ids = changes.select("id").distinct()
-    before_parts = current.join(changed_ids, "id", "left_semi").select("stars")
-    after_parts = after.join(changed_ids, "id", "left_semi").select("stars")
-    touched = before_parts.unionByName(after_parts).distinct()
-    new_rows = after.join(touched, on=[after.stars.eqNullSafe(touched.stars)], how="left_semi")
-    new_rows = new_rows.select(*[f.name for f in schema.fields]).checkpoint(eager=True)
-    touched_values = [r.stars for r in touched.collect()]
-    present = {r.stars for r in new_rows.select("stars").distinct().collect()}
-    (new_rows.write.format(fmt).partitionBy("stars").mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").save(zone))
-    for value in touched_values:
-        if value not in present:
-            folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value
-            spark.createDataFrame([], T.StructType([f for f in schema.fields if f.name != "stars"])) \
-                .write.format(fmt).mode("overwrite").save(f"{zone}/stars={folder}")
-    return lake.read_table(spark, zone, fmt, schema)
+    current = read_zone(spark, zone, BOOKS_SCHEMA, "stars", fmt)
+    after = without_empty_stars(change_log.apply_changes(current, changes)).select(*BOOKS_SCHEMA.fieldNames())
+    whole = F.struct(*BOOKS_SCHEMA.fieldNames())
+    both = current.select("id", whole.alias("old")).join(after.select("id", whole.alias("new")), "id", "full_outer")
+    differing = both.where(~F.col("old").eqNullSafe(F.col("new")))
+    touched = (differing.where("old IS NOT NULL").select("old.stars")
+               .unionByName(differing.where("new IS NOT NULL").select("new.stars")).distinct())
+    values = [r.stars for r in touched.collect()]  # a row for each rating
+    if values:
+        held = F.col("stars").isin([v for v in values if v is not None])
+        rows = after.where(F.coalesce(held, F.lit(None in values)))
+        replace_partitions(spark, zone, rows, "stars", values, fmt)
+    return read_zone(spark, zone, BOOKS_SCHEMA, "stars", fmt)
+
+
+def without_empty_stars(books: DataFrame) -> DataFrame:
+    return books.withColumn("stars", F.nullif("stars", F.lit("")))
 
 
 def processed_zone_merge(spark: SparkSession, root: str) -> DataFrame:
     zone = scratch_path(spark, "processed") + "/books"
-    lake.write_partitioned(book_snapshot(spark, root), zone, "stars")
+    replace_partitions(spark, zone, without_empty_stars(book_snapshot(spark, root)), "stars")
     return merge_changes_into_zone(spark, zone, book_changes(spark, root))
 
 

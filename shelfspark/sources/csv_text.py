@@ -16,6 +16,7 @@ Empty lines are skipped.
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfspark.operators.layout import spread
+from shelfspark.operators.layout import repartition_for_cpu
 
 # The Python code of this module runs inside tasks; ship it by value so
 # executors need no installed copy of the package.
@@ -41,6 +42,14 @@ RECORD_SCHEMA = T.StructType([
 ])
 
 
+_FIELD_END = re.compile(r",|\r?\n|\Z")
+
+
+def _field_end(text: str, start: int) -> int:
+    """Where an unquoted field ends: a CR ends it only before an LF."""
+    return _FIELD_END.search(text, start).start()
+
+
 def tokenize(text: str) -> list[tuple[list[str | None], str | None]]:
     """Split CSV text into (fields, error) per record; ``error`` is None for
     a well-formed record."""
@@ -53,7 +62,7 @@ def tokenize(text: str) -> list[tuple[list[str | None], str | None]]:
         line_end = n if end < 0 else end
         line = text[i:line_end]
         if '"' not in line:
-            if line.endswith("\r"):
+            if end >= 0 and line.endswith("\r"):
                 line = line[:-1]
             if line:
                 records.append(([f if f != "" else None for f in line.split(",")], None))
@@ -87,14 +96,11 @@ def tokenize(text: str) -> list[tuple[list[str | None], str | None]]:
                     break
                 fields.append("".join(buf))
                 i = j
-                if i < n and text[i] not in ",\r\n":
+                if i < n and text[i] not in ",\n" and text[i:i + 2] != "\r\n":
                     error = error or "text_after_quote"
-                    while i < n and text[i] not in ",\r\n":
-                        i += 1
+                    i = _field_end(text, i)
             else:
-                j = i
-                while j < n and text[j] not in ',\r\n':
-                    j += 1
+                j = _field_end(text, i)
                 value = text[i:j]
                 fields.append(value if value != "" else None)
                 i = j
@@ -109,7 +115,7 @@ def tokenize(text: str) -> list[tuple[list[str | None], str | None]]:
             if text[i] == "\r" and i + 1 < n and text[i + 1] == "\n":
                 i += 2
                 break
-            if text[i] in "\r\n":
+            if text[i] == "\n":
                 i += 1
                 break
         records.append((fields, error))
@@ -141,7 +147,7 @@ def csv_records(files: DataFrame) -> DataFrame:
     """(path, written_at, record_no, header, fields, error) for every data
     record of every file, numbered from 1; the header travels with its
     file's records, so no join is needed to name the fields."""
-    files = spread(files.select("path", "written_at", "content"), "path")
+    files = repartition_for_cpu(files.select("path", "written_at", "content"), "path")
     return files.mapInPandas(_tokenize_batches, RECORD_SCHEMA)
 
 

@@ -56,8 +56,3 @@ def recreate_table(spark: SparkSession, df: DataFrame, url: str, table: str,
                    options: dict | None = None, column_types: str | None = None) -> None:
     """Drop and recreate ``table`` empty, with ``df``'s columns."""
     write_table(df.limit(0), url, table, "overwrite", options, column_types)
-
-
-def id_ranges(df: DataFrame, column: str = "id") -> tuple:
-    """Min and max of a key column, for splitting a read into ranges."""
-    return tuple(df.agg(F.min(column), F.max(column)).first())

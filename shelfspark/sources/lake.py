@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options that let CSV round-trip the books table exactly: padding is kept,
-# NULL is written as \N so it stays apart from the empty string (written
-# ""), quotes are doubled and timestamps keep their microseconds in UTC.
+# NULL is written as a control character that no text column holds, so it stays
+# apart from the empty string (written "") and from a title such as \N, quotes are doubled and timestamps keep their microseconds in UTC.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
-    "nullValue": "\\N",
+    "nullValue": "\x01",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",

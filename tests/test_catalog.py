@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pytest
@@ -80,3 +81,11 @@ def test_refresh_marks_deprecated_tables(spark, root):
         if action == "deprecated":
             props = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {db}.{table}").collect()}
             assert props.get("deprecated") == "true"
+
+
+def test_types_with_commas_stay_whole(spark):
+    # Made-up listing of one object.
+    row = (1, "raw/books/part-0.parquet", 10, dt.datetime(2026, 2, 1), "parquet", "id BIGINT, price DECIMAL(10,2), tags struct<a:int,b:array<int>>")
+    listing = spark.createDataFrame([row], "crawl_id int, path string, bytes bigint, modified_at timestamp, file_format string, columns string")
+    got = {r.column_name: r.data_type for r in catalog.table_definitions(listing).collect()}
+    assert got == {"id": "BIGINT", "price": "DECIMAL(10,2)", "tags": "STRUCT<A:INT,B:ARRAY<INT>>"}

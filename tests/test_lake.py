@@ -11,6 +11,7 @@ from shelfspark.operators import change_log, rankings
 from shelfspark.plans import lake_jobs as lj
 from shelfspark.sources import lake
 from shelfspark.sources.csv_text import tokenize
+from shelfspark.sources.zone import read_zone, replace_partitions
 
 BOOKS_DDL = ("id bigint, name string, category string, stars string, price double, "
              "availability string, updated_at timestamp")
@@ -20,6 +21,24 @@ def _tmp():
     return tempfile.mkdtemp(prefix="shelfspark-test-")
 
 
+def test_lone_carriage_return_stays_in_its_field():
+    # Made-up line with a quote elsewhere, which takes the slower path.
+    assert tokenize('id,a,b\n1,x\ry,"z"\r\n2,x\ry,z\n')[1:] == [(["1", "x\ry", "z"], None), (["2", "x\ry", "z"], None)]
+
+
+def test_replication_keeps_a_backslash_n_title(spark):
+    at = dt.datetime(2026, 2, 1)
+    books = spark.createDataFrame([(1, "\\N", "", None, 1.0, None, at)], BOOKS_DDL)
+    back = lake.scan_csv(spark, lj.replicate_full(books, _tmp()), lj.BOOKS_SCHEMA)
+    assert back.collect() == books.collect()
+
+
+def test_failed_lake_write_has_a_status(spark, tmp_path):
+    (tmp_path / "curated").write_text("a file where the folder should be")
+    statuses = lj.publish_tables({"t": spark.range(1)}, str(tmp_path))
+    assert statuses == [("t", "lake", 1)]
+
+
 def test_tokenizer_matches_csv_module_on_well_formed_text():
     # Made-up CSV text with the awkward cases: quotes, commas, line breaks, CRLF.
     text = 'id,name\r\n1,"a, ""b"""\r\n2,"two\nlines"\n3,plain\n4,""\n5,\n'
@@ -75,19 +94,44 @@ def test_processed_zone_merge_equals_apply(spark, scale):
     zone = os.path.join(_tmp(), "books")
     snap = spark.read.parquet(f"{root}/book_snapshot.parquet")
     changes = spark.read.parquet(f"{root}/book_changes.parquet")
-    lake.write_partitioned(snap, zone, "stars")
+    replace_partitions(spark, zone, lj.without_empty_stars(snap), "stars")
     merged = lj.merge_changes_into_zone(spark, zone, changes)
     expected = change_log.apply_changes(
         snap.withColumn("stars", F.when(F.col("stars") != "", F.col("stars"))), changes)
     expected = expected.withColumn("stars", F.when(F.col("stars") != "", F.col("stars")))
     assert sorted(merged.collect()) == sorted(expected.collect())
-    placed = (spark.read.parquet(zone).select("id", "stars", F.input_file_name().alias("f"))
-              .collect())
-    ids = [r.id for r in placed]
+    ids = [r.id for r in merged.select("id").collect()]
     assert len(ids) == len(set(ids))
-    for r in placed:
-        folder = "__HIVE_DEFAULT_PARTITION__" if r.stars is None else r.stars
-        assert f"/stars={folder}/" in r.f
+
+
+def _zone(spark, rows):
+    zone = os.path.join(_tmp(), "books")
+    replace_partitions(spark, zone, spark.createDataFrame(rows, BOOKS_DDL), "stars")
+    return zone
+
+
+def _versions(zone):
+    return sorted(os.listdir(f"{zone}/data"))
+
+
+def test_merge_keeps_unrated_books_and_odd_ratings(spark):
+    at = dt.datetime(2026, 2, 1)
+    book = lambda i, stars: (i, f"book {i}", "Art", stars, 1.0, "In stock", at)
+    change = "seq bigint, op string, id bigint, name string, category string, stars string, price double, availability string, committed_at timestamp, arrived_at timestamp"
+    zone = _zone(spark, [book(1, None), book(2, "Five"), book(3, "4:5"), book(4, "One"), book(5, "Two words/ü")])
+    log = spark.createDataFrame([(1, "U", 2, "book 2", "Art", "", 1.0, "In stock", at, at), (2, "D", 3, *[None] * 5, at, at)], change)
+    merged = lj.merge_changes_into_zone(spark, zone, log)
+    assert sorted((r.id, r.stars) for r in merged.collect()) == [(1, None), (2, None), (4, "One"), (5, "Two words/ü")]
+    before = _versions(zone)
+    lj.merge_changes_into_zone(spark, zone, log)
+    assert _versions(zone) == before  # nothing differs, so nothing is written again
+
+
+def test_unfinished_replacement_leaves_the_zone_as_it_was(spark):
+    zone = _zone(spark, [(1, "a", "Art", "One", 1.0, "In stock", dt.datetime(2026, 2, 1))])
+    rows = read_zone(spark, zone, lj.BOOKS_SCHEMA, "stars")
+    rows.drop("stars").write.parquet(f"{zone}/data/version=000002-stopped/stars=One")  # written, never stated
+    assert read_zone(spark, zone, lj.BOOKS_SCHEMA, "stars").count() == 1
 
 
 def test_publish_reports_failed_warehouse_and_keeps_going(spark, root):
