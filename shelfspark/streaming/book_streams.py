@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from shelfspark.operators import quality, rankings
 from shelfspark.operators.change_log import SNAPSHOT_SEQ, VALUE_COLUMNS
 from shelfspark.operators.sequence import neighbour_values
-from shelfspark.streaming.tables import (BUCKET, bucket_of, read_for_keys, read_target, run_available,
-                                         stream_table, table_ready, upsert_latest)
+from shelfspark.session import scratch_path
+from shelfspark.sources.tables import book_snapshot
+from shelfspark.streaming.tables import LatestRows, run_available, stream_table
 
 BOOK_COLUMNS = ["id", *VALUE_COLUMNS, "updated_at"]
 
@@ -29,35 +30,29 @@ def _as_events(changes: DataFrame) -> DataFrame:
                           F.col("committed_at").alias("updated_at"))
 
 
-def init_books_target(spark: SparkSession, snapshot: DataFrame, target: str, buckets: int) -> None:
-    """Start the maintained table from the snapshot, once."""
-    if not table_ready(spark, target):
-        rows = snapshot.select("id", F.lit(SNAPSHOT_SEQ).cast("long").alias("seq"),
-                               F.lit("S").alias("op"), *VALUE_COLUMNS, "updated_at")
-        upsert_latest(spark, target, rows, "id", ["seq"], buckets)
-
-
-def apply_change_batch(spark: SparkSession, batch: DataFrame, target: str, buckets: int) -> None:
-    """Upsert one micro-batch of changes: per id the highest seq wins, a
-    delete is kept as a marker so a late, lower seq cannot bring the row
-    back, and redelivered copies change nothing."""
-    upsert_latest(spark, target, _as_events(batch), "id", ["seq"], buckets)
+def books_target(path: str) -> LatestRows:
+    """The maintained table: per id the change with the highest seq, deletes
+    included, so a late, lower seq cannot bring a row back."""
+    return LatestRows(path, "id BIGINT, seq BIGINT, op STRING, name STRING, category STRING, stars STRING, "
+                            "price DOUBLE, availability STRING, updated_at TIMESTAMP", ("id",), ("seq",))
 
 
 def current_books(spark: SparkSession, target: str) -> DataFrame:
-    return read_target(spark, target).where(F.col("op") != "D").select(*BOOK_COLUMNS)
+    return books_target(target).read(spark).where(F.col("op") != "D").select(*BOOK_COLUMNS)
 
 
 def maintain_books(spark: SparkSession, snapshot: DataFrame, changes_stream: DataFrame,
-                   target: str, checkpoint: str, buckets: int = 64,
-                   publish_top_liked: str | None = None) -> None:
-    """Keep ``target`` current from the change stream; with
-    ``publish_top_liked`` also replace the published top-10 list after
-    every micro-batch."""
-    init_books_target(spark, snapshot, target, buckets)
+                   target: str, checkpoint: str, publish_top_liked: str | None = None) -> None:
+    """Keep ``target`` current from the change stream, starting from the
+    snapshot; with ``publish_top_liked`` also replace the published top-10
+    list after every micro-batch."""
+    books = books_target(target)
+    if not books.exists(spark):
+        books.add(spark, snapshot.select("id", F.lit(SNAPSHOT_SEQ).cast("long").alias("seq"),
+                                         F.lit("S").alias("op"), *VALUE_COLUMNS, "updated_at"), -1)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_change_batch(spark, batch, target, buckets)
+        books.add(spark, _as_events(batch), batch_id)
         if publish_top_liked:
             (rankings.top_liked(current_books(spark, target))
              .write.mode("overwrite").parquet(publish_top_liked))
@@ -66,18 +61,16 @@ def maintain_books(spark: SparkSession, snapshot: DataFrame, changes_stream: Dat
 
 
 def stream_book_changes(spark: SparkSession, root: str) -> DataFrame:
-    from shelfspark.session import scratch_path
     base = scratch_path(spark, "books-stream")
-    snapshot = spark.read.parquet(f"{root.rstrip('/')}/book_snapshot.parquet")
+    snapshot = book_snapshot(spark, root)
     maintain_books(spark, snapshot, stream_table(spark, root, "book_changes"),
                    f"{base}/books", f"{base}/_checkpoint")
     return current_books(spark, f"{base}/books")
 
 
 def stream_top_liked(spark: SparkSession, root: str) -> DataFrame:
-    from shelfspark.session import scratch_path
     base = scratch_path(spark, "top-liked-stream")
-    snapshot = spark.read.parquet(f"{root.rstrip('/')}/book_snapshot.parquet")
+    snapshot = book_snapshot(spark, root)
     published = f"{base}/curated/top10_liked_books"
     maintain_books(spark, snapshot, stream_table(spark, root, "book_changes"),
                    f"{base}/books", f"{base}/_checkpoint", publish_top_liked=published)
@@ -98,143 +91,109 @@ def hourly_change_counts(changes_stream: DataFrame, lateness: str = "2 hours") -
                     F.col("window.end").alias("window_end"), "op", "changes"))
 
 
-def keep_window_counts(spark: SparkSession, counts_stream: DataFrame, key_cols: list[str],
-                       target: str, checkpoint: str) -> None:
+def window_counts(path: str, schema: str, keys: tuple[str, ...]) -> LatestRows:
+    """The latest count of each window; ``schema`` declares the counts' columns."""
+    return LatestRows(path, f"{schema}, emitted BIGINT", keys, ("emitted",))
+
+
+def keep_window_counts(spark: SparkSession, counts_stream: DataFrame, target: LatestRows, checkpoint: str) -> None:
     """Store each window's latest count: an update-mode stream emits the
     running count of every changed window; the target keeps the newest."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        keyed = batch.withColumn("_key", F.concat_ws("|", *[F.col(c).cast("string") for c in key_cols])) \
-            .withColumn("_batch", F.lit(batch_id).cast("long"))
-        upsert_latest(spark, target, keyed, "_key", ["_batch"], buckets=8)
+        target.add(spark, batch.withColumn("emitted", F.lit(batch_id).cast("long")), batch_id)
 
     run_available(counts_stream.writeStream.outputMode("update").foreachBatch(on_batch), checkpoint)
 
 
+def change_counts_target(path: str) -> LatestRows:
+    return window_counts(path, "window_start TIMESTAMP, window_end TIMESTAMP, op STRING, changes BIGINT", ("window_start", "op"))
+
+
 def stream_change_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
-    from shelfspark.session import scratch_path
     base = scratch_path(spark, "change-counts")
-    counts = hourly_change_counts(stream_table(spark, root, "book_changes"))
-    keep_window_counts(spark, counts, ["window_start", "op"], f"{base}/counts", f"{base}/_checkpoint")
-    return read_target(spark, f"{base}/counts").select("window_start", "window_end", "op", "changes")
+    target = change_counts_target(f"{base}/counts")
+    keep_window_counts(spark, hourly_change_counts(stream_table(spark, root, "book_changes")), target, f"{base}/_checkpoint")
+    return target.read(spark).select("window_start", "window_end", "op", "changes")
 
 
 # ------------------------------------------------------------- price alerts
 
 KNOWN_COLUMNS = ["id", "seq", "price", "committed_at"]
+KNOWN_SCHEMA = "id BIGINT, seq BIGINT, price DOUBLE, committed_at TIMESTAMP"
 ALERT_COLUMNS = ["seq", "id", "committed_at", "old_price", "new_price", "pct"]
 
 
-def alert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str,
-                threshold: float, buckets: int) -> None:
+def price_tables(base: str) -> tuple[LatestRows, LatestRows, LatestRows]:
+    """Each book's latest known price, every known price, and the latest
+    judgement of every price: an alert, or no percentage where it is none."""
+    return (LatestRows(f"{base}/last", KNOWN_SCHEMA, ("id",), ("seq",)),
+            LatestRows(f"{base}/known", KNOWN_SCHEMA, ("id", "seq"), ("committed_at", "price")),
+            LatestRows(f"{base}/alerts", "id BIGINT, seq BIGINT, committed_at TIMESTAMP, old_price DOUBLE, "
+                                         "new_price DOUBLE, pct DOUBLE, judged BIGINT", ("id", "seq"), ("judged",)))
+
+
+def alert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base: str, threshold: float) -> None:
     """Raise the alerts of one micro-batch of changes.
 
-    ``<base>/last`` keeps each book's latest known price and
-    ``<base>/known`` every known price (one folder per micro-batch, so a
-    replay replaces its own folder). For each book of the batch, the moves
-    from its earliest new change on are recomputed: the price just before
-    that change comes from ``last`` when the new changes all follow it (the
-    usual, in-order case), and from ``known`` only for books with a late or
-    redelivered change. The alerts of those moves replace the book's alerts
-    from the same change on, so a late change that alters the move of the
-    change after it corrects that alert too.
+    A new price makes a move of its own and alters the move of the price after
+    it, so both are judged and added; earlier judgements of them are outdated
+    by that. The price before a new one is the book's latest known price when
+    the new ones all follow it (the usual, in-order case); all known prices are
+    read only for books with a late or redelivered change.
     """
+    last, known, alerts = price_tables(base)
     events = (batch.where(F.col("op").isin("I", "U") & F.col("price").isNotNull())
               .groupBy("seq").agg(*[F.any_value(c).alias(c) for c in ["id", "price", "committed_at"]])
-              .select(*KNOWN_COLUMNS))
-    events = events.withColumn(BUCKET, bucket_of("id", buckets)).checkpoint(eager=True)
+              .select(*KNOWN_COLUMNS)).checkpoint(eager=True)
     if events.isEmpty():
         return
-    events.write.mode("overwrite").partitionBy(BUCKET).parquet(f"{base}/known/batch={batch_id}")
-    events = events.drop(BUCKET)
-    cut = events.groupBy("id").agg(F.min("seq").alias("cut"))
-    last = read_for_keys(spark, f"{base}/last", cut, "id", buckets).select(
-        "id", F.col("seq").alias("last_seq"), F.col("price").alias("last_price"),
-        F.col("committed_at").alias("last_at"))
-    plan = cut.join(last, "id", "left").checkpoint(eager=True)
-    in_order = plan.where(F.col("last_seq").isNull() | (F.col("last_seq") < F.col("cut")))
-    late = plan.where(F.col("last_seq") >= F.col("cut")).select("id", "cut")
-    # Books whose new changes all follow their latest known price.
-    pred_in_order = in_order.where(F.col("last_seq").isNotNull()).select(
-        "id", F.col("last_seq").alias("seq"), F.col("last_price").alias("price"),
-        F.col("last_at").alias("committed_at"))
-    tail_in_order = events.join(in_order.select("id"), "id", "left_semi")
-    rows = pred_in_order.unionByName(tail_in_order)
+    before = last.read(spark).join(events.select("id").distinct(), "id", "left_semi").select(*KNOWN_COLUMNS).checkpoint(eager=True)
+    first = events.groupBy("id").agg(F.min("seq").alias("first"))
+    late = before.join(first, "id").where(F.col("seq") >= F.col("first")).select("id", "first").checkpoint(eager=True)
+    rows = before.join(late, "id", "left_anti")
     if not late.isEmpty():
-        known = read_for_keys(spark, f"{base}/known", late, "id", buckets)
-        # Snapshot prices share one sentinel seq, so copies are matched on
-        # (id, seq).
-        known = (known.groupBy("id", "seq").agg(*[F.any_value(c).alias(c) for c in
-                                                  ["price", "committed_at"]])
-                 .select(*KNOWN_COLUMNS).join(late, "id"))
-        before = (known.where(F.col("seq") < F.col("cut")).groupBy("id")
-                  .agg(F.max_by(F.struct(*KNOWN_COLUMNS), "seq").alias("p"))
-                  .select(*[F.col(f"p.{c}").alias(c) for c in KNOWN_COLUMNS]))
-        tail = known.where(F.col("seq") >= F.col("cut")).select(*KNOWN_COLUMNS)
-        rows = rows.unionByName(before).unionByName(tail)
-    with_prev = neighbour_values(rows.select(*KNOWN_COLUMNS), "id", "seq", ["price"],
-                                 floor=SNAPSHOT_SEQ + 1)
-    moves = (with_prev.join(cut, "id").where(
-        (F.col("seq") >= F.col("cut")) & F.col("prev_exists") & (F.col("prev_price") != F.col("price")))
-        .select("seq", "id", "committed_at", F.col("prev_price").alias("old_price"),
-                F.col("price").alias("new_price"),
-                F.when(F.col("prev_price") != 0,
-                       (F.col("price") - F.col("prev_price")) / F.col("prev_price") * 100).alias("pct")))
-    alerts = moves.where(F.abs(F.col("pct")) >= F.lit(float(threshold)))
-    replace_from(spark, f"{base}/alerts", alerts.select(*ALERT_COLUMNS), cut, buckets)
-    upsert_latest(spark, f"{base}/last", events, "id", ["seq"], buckets)
-
-
-def replace_from(spark: SparkSession, target: str, rows: DataFrame, cut: DataFrame,
-                 buckets: int) -> None:
-    """Replace each book's alerts with seq at or after its cut by ``rows``."""
-    rows = rows.withColumn(BUCKET, bucket_of("id", buckets))
-    if not table_ready(spark, target):
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-        return
-    keyed = cut.withColumn(BUCKET, bucket_of("id", buckets)).checkpoint(eager=True)
-    touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
-    current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-    kept = (current.join(keyed.drop(BUCKET), "id", "left")
-            .where(F.col("cut").isNull() | (F.col("seq") < F.col("cut"))).drop("cut"))
-    merged = kept.unionByName(rows.select(*current.columns)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-    emptied = set(touched) - {r[0] for r in merged.select(BUCKET).distinct().collect()}
-    for b in emptied:
-        spark.createDataFrame([], merged.drop(BUCKET).schema).write.mode("overwrite") \
-            .parquet(f"{target.rstrip('/')}/{BUCKET}={b}")
+        stored = known.read(spark).join(late, "id").join(events.select("id", "seq"), ["id", "seq"], "left_anti")
+        tail = stored.where(F.col("seq") > F.col("first")).select(*KNOWN_COLUMNS)
+        previous = (stored.where(F.col("seq") < F.col("first")).groupBy("id")
+                    .agg(F.max_by(F.struct(*KNOWN_COLUMNS), "seq").alias("p")).select("p.*"))
+        rows = rows.unionByName(tail).unionByName(previous)
+    rows = rows.withColumn("new", F.lit(False)).unionByName(events.withColumn("new", F.lit(True)))
+    moves = neighbour_values(rows, "id", "seq", ["price", "new"], floor=SNAPSHOT_SEQ + 1).where("new OR coalesce(prev_new, false)")
+    pct = F.when(F.col("prev_exists") & (F.col("prev_price") != 0) & (F.col("prev_price") != F.col("price")),
+                 (F.col("price") - F.col("prev_price")) / F.col("prev_price") * 100)
+    judged = moves.select("id", "seq", "committed_at", F.col("prev_price").alias("old_price"), F.col("price").alias("new_price"),
+                          F.when(F.abs(pct) >= F.lit(float(threshold)), pct).alias("pct"), F.lit(batch_id).cast("long").alias("judged"))
+    alerts.add(spark, judged, batch_id)
+    known.add(spark, events, batch_id)
+    last.add(spark, events, batch_id)
 
 
 def raise_price_alerts(spark: SparkSession, snapshot: DataFrame, changes_stream: DataFrame,
-                       base: str, checkpoint: str, threshold: float = 20.0,
-                       buckets: int = 64) -> None:
-    """Keep ``<base>/alerts`` equal to the large price moves of the change
-    log consumed so far, whatever the arrival order and redelivery."""
-    if not table_ready(spark, f"{base}/last"):
+                       base: str, checkpoint: str, threshold: float = 20.0) -> None:
+    """Keep the alerts equal to the large price moves of the change log consumed
+    so far, whatever the arrival order and redelivery."""
+    last, known, _ = price_tables(base)
+    if not last.exists(spark):
         rows = (snapshot.where(F.col("price").isNotNull())
                 .select("id", F.lit(SNAPSHOT_SEQ).cast("long").alias("seq"), "price",
                         F.col("updated_at").alias("committed_at")))
-        rows.withColumn(BUCKET, bucket_of("id", buckets)).write.mode("overwrite") \
-            .partitionBy(BUCKET).parquet(f"{base}/known/batch=-1")
-        upsert_latest(spark, f"{base}/last", rows, "id", ["seq"], buckets)
+        known.add(spark, rows, -1)
+        last.add(spark, rows, -1)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        alert_batch(spark, batch, batch_id, base, threshold, buckets)
+        alert_batch(spark, batch, batch_id, base, threshold)
 
     run_available(changes_stream.writeStream.foreachBatch(on_batch), checkpoint)
 
 
 def read_alerts(spark: SparkSession, base: str) -> DataFrame:
-    if not table_ready(spark, f"{base}/alerts"):
-        return spark.createDataFrame([], "seq BIGINT, id BIGINT, committed_at TIMESTAMP, "
-                                         "old_price DOUBLE, new_price DOUBLE, pct DOUBLE")
-    return read_target(spark, f"{base}/alerts").select(*ALERT_COLUMNS)
+    """The alerts raised so far; none before the first."""
+    return price_tables(base)[2].read(spark).where(F.col("pct").isNotNull()).select(*ALERT_COLUMNS)
 
 
 def stream_price_alerts(spark: SparkSession, root: str, threshold: float = 20.0) -> DataFrame:
-    from shelfspark.session import scratch_path
     base = scratch_path(spark, "price-alerts")
-    snapshot = spark.read.parquet(f"{root.rstrip('/')}/book_snapshot.parquet")
+    snapshot = book_snapshot(spark, root)
     raise_price_alerts(spark, snapshot, stream_table(spark, root, "book_changes"),
                        base, f"{base}/_checkpoint", threshold)
     return read_alerts(spark, base)
@@ -260,7 +219,6 @@ def quarantine_records(spark: SparkSession, records_stream: DataFrame, out: str,
 
 
 def stream_scraped_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    from shelfspark.session import scratch_path
     base = scratch_path(spark, "scraped-quarantine")
     quarantine_records(spark, stream_table(spark, root, "scraped_books"), base, f"{base}/_checkpoint")
     cols = ["url", "run_id", "scraped_at", "name", "accepted", "reasons"]

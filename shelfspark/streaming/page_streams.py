@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from shelfspark.operators import pages as P
 from shelfspark.operators.catalog import path_exists
 from shelfspark.session import scratch_path
-from shelfspark.streaming.book_streams import keep_window_counts
-from shelfspark.streaming.tables import read_target, run_available, stream_table, upsert_latest
+from shelfspark.sources.tables import catalogue_pages
+from shelfspark.streaming.book_streams import keep_window_counts, window_counts
+from shelfspark.streaming.tables import LatestRows, run_available, stream_table
 
 RECORD_COLUMNS = ["url", "fetched_at", "name", "category", "stars", "price", "availability"]
 # Among fetches of one URL at the same time, the greatest fields win, so the
@@ -19,18 +20,24 @@ RECORD_COLUMNS = ["url", "fetched_at", "name", "category", "stars", "price", "av
 RECORD_ORDER = ["fetched_at", "name", "category", "stars", "price", "availability"]
 
 
+def records_target(path: str) -> LatestRows:
+    """The latest record of each detail page."""
+    return LatestRows(path, "url STRING, fetched_at TIMESTAMP, name STRING, category STRING, stars STRING, "
+                            "price STRING, availability STRING", ("url",), tuple(RECORD_ORDER))
+
+
 def detail_records(pages: DataFrame) -> DataFrame:
     """Extracted records of the usable detail-page fetches among ``pages``."""
     return P.book_fields(pages).select(*RECORD_COLUMNS)
 
 
 def keep_latest_records(spark: SparkSession, pages_stream: DataFrame, target: str,
-                        checkpoint: str, buckets: int = 64) -> None:
+                        checkpoint: str) -> None:
     """Extract records from pages as they arrive and keep the latest record
     per detail URL; a fetch arriving late with an earlier time does not
     replace a newer one."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, target, detail_records(batch), "url", RECORD_ORDER, buckets)
+        records_target(target).add(spark, detail_records(batch), batch_id)
 
     run_available(pages_stream.writeStream.foreachBatch(on_batch), checkpoint)
 
@@ -39,7 +46,7 @@ def stream_catalogue_pages(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "pages-stream")
     keep_latest_records(spark, stream_table(spark, root, "catalogue_pages"),
                         f"{base}/records", f"{base}/_checkpoint")
-    return read_target(spark, f"{base}/records").select(*RECORD_COLUMNS)
+    return records_target(f"{base}/records").read(spark).select(*RECORD_COLUMNS)
 
 
 def hourly_fetch_errors(pages_stream: DataFrame, lateness: str = "1 hour") -> DataFrame:
@@ -52,11 +59,15 @@ def hourly_fetch_errors(pages_stream: DataFrame, lateness: str = "1 hour") -> Da
                     F.col("window.end").alias("window_end"), "fetches", "failed"))
 
 
+def fetch_errors_target(path: str) -> LatestRows:
+    return window_counts(path, "window_start TIMESTAMP, window_end TIMESTAMP, fetches BIGINT, failed BIGINT", ("window_start",))
+
+
 def stream_fetch_errors_hourly(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "fetch-errors")
-    counts = hourly_fetch_errors(stream_table(spark, root, "catalogue_pages"))
-    keep_window_counts(spark, counts, ["window_start"], f"{base}/counts", f"{base}/_checkpoint")
-    return read_target(spark, f"{base}/counts").select("window_start", "window_end", "fetches", "failed")
+    target = fetch_errors_target(f"{base}/counts")
+    keep_window_counts(spark, hourly_fetch_errors(stream_table(spark, root, "catalogue_pages")), target, f"{base}/_checkpoint")
+    return target.read(spark).select("window_start", "window_end", "fetches", "failed")
 
 
 # ------------------------------------------------------- incremental ingest
@@ -74,7 +85,7 @@ def last_mark(spark: SparkSession, target: str):
 
 
 def incremental_ingest(spark: SparkSession, pages: DataFrame, target: str,
-                       until: dt.datetime | None = None, buckets: int = 64) -> None:
+                       until: dt.datetime | None = None) -> None:
     """One scheduled run: process the fetches newer than the last run's
     mark (and not after ``until``), upsert their records by URL, then store
     the new mark. The mark is written only after the upsert committed, and
@@ -86,26 +97,22 @@ def incremental_ingest(spark: SparkSession, pages: DataFrame, target: str,
         new = new.where(F.col("fetched_at") > F.lit(mark))
     if until is not None:
         new = new.where(F.col("fetched_at") <= F.lit(until))
-    new = new.persist()
-    try:
-        top = new.agg(F.max("fetched_at")).first()[0]
-        if top is None:
-            return
-        upsert_latest(spark, f"{target.rstrip('/')}/records", detail_records(new), "url",
-                      RECORD_ORDER, buckets)
-        spark.createDataFrame([(top,)], "mark TIMESTAMP").write.mode("overwrite") \
-            .parquet(_mark_path(target))
-    finally:
-        new.unpersist()
+    top, number = new.agg(F.max("fetched_at"), F.unix_micros(F.max("fetched_at"))).first()
+    if top is None:
+        return
+    # The run's batch number follows from its latest fetch, so a repeated run replaces its own rows.
+    records_target(f"{target.rstrip('/')}/records").add(spark, detail_records(new), number)
+    spark.createDataFrame([(top,)], "mark TIMESTAMP").write.mode("overwrite") \
+        .parquet(_mark_path(target))
 
 
 def catalogue_incremental_ingest(spark: SparkSession, root: str, runs: int = 3) -> DataFrame:
     """Ingest the page store in ``runs`` scheduled runs, each seeing the
     fetches up to a later time, and return the target."""
-    pages = spark.read.parquet(f"{root.rstrip('/')}/catalogue_pages.parquet")
+    pages = catalogue_pages(spark, root)
     target = scratch_path(spark, "incremental-ingest")
     lo, hi = pages.agg(F.min("fetched_at"), F.max("fetched_at")).first()
     for i in range(1, runs + 1):
         until = None if i == runs else lo + (hi - lo) * i / runs
         incremental_ingest(spark, pages, target, until)
-    return read_target(spark, f"{target}/records").select(*RECORD_COLUMNS)
+    return records_target(f"{target}/records").read(spark).select(*RECORD_COLUMNS)

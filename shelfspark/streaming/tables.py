@@ -1,112 +1,92 @@
-"""Stream sources and keyed target tables for the streaming jobs.
-
-Targets are Parquet folders partitioned by a hash bucket of their key. An
-upsert reads only the buckets its updates touch, merges them with the
-updates (the row with the greatest order wins per key), checkpoints the
-result (the buckets are read and then replaced) and writes it with
-dynamic partition overwrite, which replaces exactly the touched buckets.
-Because the winner per key depends only on the order columns, replaying
-a micro-batch after a failure leaves the same table.
+"""Stream sources, and target tables that keep the latest row of each key.
+
+A target is a folder to which every micro-batch adds a folder of its own rows,
+reduced to one per key; older rows are never rewritten. Readers take each key's
+latest row. Now and then a batch folder takes in all rows before it, so that
+readers open few folders. A batch that is replayed after a stop replaces its
+own folder, and which row is the latest depends only on the rows themselves,
+so a replay leaves the same table.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators.catalog import path_exists
-from shelfspark.session import checkpoint_dir
+from shelfspark.sources.tables import table_path
 
-BUCKET = "_bucket"
+#: Batch folders that readers open at most, besides the one with all earlier rows.
+MOST_FOLDERS = 32
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the stored table ``<root>/<name>.parquet`` as a stream, in
-    stored order. New files matching the name are picked up as they land."""
-    schema = spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Read the stored table ``<root>/<name>.parquet``, a file or a folder of
+    files, as a stream. Files that land in the folder later are picked up."""
+    path = table_path(root, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
-
-
-def table_ready(spark: SparkSession, path: str) -> bool:
-    """Whether a target has been written completely at least once."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    # As a pattern, the path may name a single file as well as a folder.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
-def latest_per_key(df: DataFrame, key: str, order_cols: list[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
     """One row per key: the row with the greatest (order_cols) struct. The
     aggregate combines map-side, so a hot key costs one row per partition."""
-    cols = [c for c in df.columns if c not in (key, BUCKET)]
-    best = (df.groupBy(key)
+    cols = [c for c in df.columns if c not in keys]
+    best = (df.groupBy(*keys)
             .agg(F.max_by(F.struct(*cols), F.struct(*[F.col(c) for c in order_cols])).alias("_r")))
-    return best.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
-
-
-def upsert_latest(spark: SparkSession, target: str, updates: DataFrame, key: str,
-                  order_cols: list[str], buckets: int = 64, bucket_key: str | None = None) -> None:
-    """Merge ``updates`` into ``target`` keeping the greatest row per key.
-    Rows are bucketed by ``bucket_key`` (default: the key), which must be
-    the same for all rows of a key."""
-    checkpoint_dir(spark)
-    bucket_key = bucket_key or key
-    latest = latest_per_key(updates, key, order_cols).withColumn(BUCKET, bucket_of(bucket_key, buckets))
-    if not table_ready(spark, target):
-        latest.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-        return
-    latest = latest.checkpoint(eager=True)
-    touched = [r[0] for r in latest.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-    merged = latest_per_key(current.unionByName(latest.select(*current.columns)), key, order_cols)
-    merged = merged.withColumn(BUCKET, bucket_of(bucket_key, buckets)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-
-
-def replace_buckets(spark: SparkSession, target: str, rows: DataFrame, key: str,
-                    touched_keys: DataFrame, buckets: int = 64) -> None:
-    """Replace every row of the keys in ``touched_keys`` by ``rows`` (which
-    may hold several rows per key, or none)."""
-    checkpoint_dir(spark)
-    rows = rows.withColumn(BUCKET, bucket_of(key, buckets))
-    if not table_ready(spark, target):
-        rows.write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-        return
-    keys = touched_keys.select(key).distinct().withColumn(BUCKET, bucket_of(key, buckets)).checkpoint(eager=True)
-    touched = [r[0] for r in keys.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    current = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-    kept = current.join(keys.select(key), on=key, how="left_anti")
-    merged = kept.unionByName(rows.select(*current.columns)).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
-    emptied = set(touched) - {r[0] for r in merged.select(BUCKET).distinct().collect()}
-    for b in emptied:
-        spark.createDataFrame([], merged.drop(BUCKET).schema).write.mode("overwrite") \
-            .parquet(f"{target.rstrip('/')}/{BUCKET}={b}")
-
-
-def read_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop(BUCKET)
-
-
-def read_for_keys(spark: SparkSession, target: str, keys: DataFrame, key: str,
-                  buckets: int = 64) -> DataFrame:
-    """Rows of ``target`` whose ``key`` is in ``keys``, reading only the
-    buckets those keys hash to."""
-    wanted = keys.select(key).distinct().withColumn(BUCKET, bucket_of(key, buckets))
-    touched = [r[0] for r in wanted.select(BUCKET).distinct().collect()]
-    rows = spark.read.parquet(target).where(F.col(BUCKET).isin(touched))
-    return rows.join(wanted.select(key), on=key, how="left_semi").drop(BUCKET)
+    return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
+@dataclass(frozen=True)
+class LatestRows:
+    """A target folder, its declared columns, its key and the columns whose
+    greatest values mark a key's latest row."""
+
+    path: str
+    schema: str
+    keys: tuple[str, ...]
+    order: tuple[str, ...]
+
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether a batch has been written completely."""
+        return bool(self._folders(spark))
+
+    def _folders(self, spark: SparkSession) -> list[tuple[int, int]]:
+        """(batch, whole) of every folder that holds rows, in order."""
+        if not path_exists(spark, self.path):
+            return []
+        return sorted(map(tuple, self._stored(spark).select("batch", "whole").distinct().collect()))
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(f"{self.schema}, whole INT, batch BIGINT").parquet(self.path)
+
+    def _rows(self, spark: SparkSession, folders: list[tuple[int, int]]) -> DataFrame:
+        if not folders:
+            return spark.createDataFrame([], self.schema)
+        first = max((b for b, whole in folders if whole), default=folders[0][0])
+        rows = self._stored(spark).where(F.col("batch").between(first, folders[-1][0]))
+        return rows.where((F.col("whole") == 0) | (F.col("batch") == first)).drop("whole", "batch")
+
+    def add(self, spark: SparkSession, rows: DataFrame, batch: int) -> None:
+        """Write a batch's rows; an empty batch leaves no rows and no error."""
+        latest = latest_per_key(rows, list(self.keys), list(self.order))
+        folders = [f for f in self._folders(spark) if f[0] < batch]
+        since = sum(1 for b, _ in folders if b > max((b for b, whole in folders if whole), default=-2))
+        whole = int(since >= MOST_FOLDERS)
+        if whole:
+            names = latest.columns
+            latest = latest_per_key(self._rows(spark, folders).select(*names).unionByName(latest), list(self.keys), list(self.order))
+        latest.write.mode("overwrite").parquet(f"{self.path}/whole={whole}/batch={batch}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Each key's latest row; no rows before the first batch."""
+        return latest_per_key(self._rows(spark, self._folders(spark)), list(self.keys), list(self.order))
 
 
 def run_available(stream_writer, checkpoint: str) -> None:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfspark.operators import change_log, pages as P, quality, rankings
 from shelfspark.streaming import book_streams as bs
 from shelfspark.streaming import page_streams as ps
-from shelfspark.streaming.tables import read_target, stream_table
+from shelfspark.streaming import tables
+from shelfspark.streaming.tables import stream_table
 
 SCALES = ["sf0.01", "odd"]
 
@@ -33,8 +34,9 @@ class Landing:
     def land_next(self):
         i = self.landed
         piece = self.table.slice(self.cuts[i], self.cuts[i + 1] - self.cuts[i])
-        suffix = "" if i == 0 else f"-{i:04d}"
-        pq.write_table(piece, os.path.join(self.dir, f"{self.name}{suffix}.parquet"))
+        folder = os.path.join(self.dir, f"{self.name}.parquet")
+        os.makedirs(folder, exist_ok=True)
+        pq.write_table(piece, os.path.join(folder, f"part-{i:04d}.parquet"))
         self.landed += 1
 
     def pending(self):
@@ -133,7 +135,7 @@ def test_stream_pages_and_incremental_ingest_keep_latest_record(spark, scale):
         ps.keep_latest_records(spark, stream, f"{work}/records", f"{work}/ckpt")
     _drive(landing, run)
     expected = _latest_records(spark, root)
-    got = read_target(spark, f"{work}/records").select(*ps.RECORD_COLUMNS)
+    got = ps.records_target(f"{work}/records").read(spark).select(*ps.RECORD_COLUMNS)
     assert _rows(got) == expected
     incremental = ps.catalogue_incremental_ingest(spark, root, runs=4)
     assert _rows(incremental) == expected
@@ -145,14 +147,14 @@ def test_incremental_ingest_repeat_of_a_run_changes_nothing(spark, root):
     lo, hi = pages.agg(F.min("fetched_at"), F.max("fetched_at")).first()
     mid = lo + (hi - lo) / 2
     ps.incremental_ingest(spark, pages, target, mid)
-    first = _rows(read_target(spark, f"{target}/records"))
+    records = ps.records_target(f"{target}/records")
+    first = _rows(records.read(spark))
     # A stopped run repeated: the same fetches again, before the mark moved.
-    from shelfspark.streaming.tables import upsert_latest
     again = ps.detail_records(pages.where(F.col("fetched_at") <= F.lit(mid)))
-    upsert_latest(spark, f"{target}/records", again, "url", ps.RECORD_ORDER)
-    assert _rows(read_target(spark, f"{target}/records")) == first
+    records.add(spark, again, 7)
+    assert _rows(records.read(spark)) == first
     ps.incremental_ingest(spark, pages, target)
-    assert _rows(read_target(spark, f"{target}/records").select(*ps.RECORD_COLUMNS)) == \
+    assert _rows(records.read(spark).select(*ps.RECORD_COLUMNS)) == \
         _latest_records(spark, root)
 
 
@@ -172,11 +174,11 @@ def test_hourly_change_counts_within_bounds(spark, scale):
     root = _root(scale)
     landing = Landing(root, "book_changes", 4)
     work = tempfile.mkdtemp(prefix="shelfspark-stream-")
+    counts = bs.change_counts_target(f"{work}/counts")
 
     def run():
         stream = stream_table(spark, landing.dir, "book_changes", max_files_per_trigger=1)
-        bs.keep_window_counts(spark, bs.hourly_change_counts(stream), ["window_start", "op"],
-                              f"{work}/counts", f"{work}/ckpt")
+        bs.keep_window_counts(spark, bs.hourly_change_counts(stream), counts, f"{work}/ckpt")
     _drive(landing, run)
     rows = landing.table.to_pylist()
     late = _late_flags(rows, "committed_at", dt.timedelta(hours=2))
@@ -187,7 +189,7 @@ def test_hourly_change_counts_within_bounds(spark, scale):
         all_seqs.setdefault(key, set()).add(r["seq"])
         if not is_late:
             on_time.setdefault(key, set()).add(r["seq"])
-    got = {(r.window_start, r.op): r.changes for r in read_target(spark, f"{work}/counts").collect()}
+    got = {(r.window_start, r.op): r.changes for r in counts.read(spark).collect()}
     for key, seqs in all_seqs.items():
         lo = len(on_time.get(key, ()))
         if lo == 0 and key not in got:
@@ -201,11 +203,11 @@ def test_hourly_fetch_errors_within_bounds(spark, scale):
     root = _root(scale)
     landing = Landing(root, "catalogue_pages", 3)
     work = tempfile.mkdtemp(prefix="shelfspark-stream-")
+    counts = ps.fetch_errors_target(f"{work}/counts")
 
     def run():
         stream = stream_table(spark, landing.dir, "catalogue_pages", max_files_per_trigger=1)
-        bs.keep_window_counts(spark, ps.hourly_fetch_errors(stream), ["window_start"],
-                              f"{work}/counts", f"{work}/ckpt")
+        bs.keep_window_counts(spark, ps.hourly_fetch_errors(stream), counts, f"{work}/ckpt")
     _drive(landing, run)
     rows = landing.table.select(["fetched_at", "status"]).to_pylist()
     late = _late_flags(rows, "fetched_at", dt.timedelta(hours=1))
@@ -218,9 +220,38 @@ def test_hourly_fetch_errors_within_bounds(spark, scale):
         if not is_late:
             tot_ok[key] += 1
             fail_ok[key] += r["status"] >= 400
-    got = {r.window_start: r for r in read_target(spark, f"{work}/counts").collect()}
+    got = {r.window_start: r for r in counts.read(spark).collect()}
     for key in tot:
         if tot_ok[key] == 0 and key not in got:
             continue
         assert tot_ok[key] <= got[key].fetches <= tot[key]
         assert fail_ok[key] <= got[key].failed <= fail[key]
+
+
+def test_targets_without_rows_and_with_many_batches(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_FOLDERS", 3)
+    target = tables.LatestRows(tempfile.mkdtemp(prefix="shelfspark-target-") + "/t", "k BIGINT, v BIGINT", ("k",), ("v",))
+    rows = lambda pairs: spark.createDataFrame(pairs, "k BIGINT, v BIGINT")
+    assert target.read(spark).count() == 0
+    target.add(spark, rows([]), 0)
+    assert target.read(spark).count() == 0
+    for batch in range(1, 12):
+        target.add(spark, rows([(batch % 4, batch), (9, 100 - batch)]), batch)
+        target.add(spark, rows([(batch % 4, batch), (9, 100 - batch)]), batch)  # replayed
+    assert sorted(map(tuple, target.read(spark).collect())) == [(0, 8), (1, 9), (2, 10), (3, 11), (9, 99)]
+
+
+def test_price_alerts_of_batches_without_any(spark):
+    snap = spark.read.parquet(f"{_root('sf0.001')}/book_snapshot.parquet")
+    work = tempfile.mkdtemp(prefix="shelfspark-stream-")
+    stream = stream_table(spark, _root("sf0.001"), "book_changes")
+    bs.raise_price_alerts(spark, snap, stream, work, f"{work}/_ckpt", threshold=1e12)
+    assert bs.read_alerts(spark, work).count() == 0
+
+
+def test_streams_read_tables_stored_as_folders(spark):
+    landing = Landing(_root("sf0.001"), "book_changes", 3)
+    while landing.pending():
+        landing.land_next()
+    os.symlink(os.path.join(_root("sf0.001"), "book_snapshot.parquet"), f"{landing.dir}/book_snapshot.parquet")
+    assert _rows(bs.stream_book_changes(spark, landing.dir)) == _rows(bs.stream_book_changes(spark, _root("sf0.001")))
