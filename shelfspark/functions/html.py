@@ -3,10 +3,11 @@
 Pages are loose HTML: upper-case tags, single-quoted or unquoted
 attributes, unclosed ``<p>``, comments holding decoy product blocks and
 scripts holding markup. Extraction uses Java regular expressions inside
-the JVM, one projection per page, so no page is shipped to Python:
+the JVM, so no page is shipped to Python:
 
 1. comments and scripts are removed (an unclosed one runs to the end);
-2. the wanted element is located by tag name (any case) and class;
+2. the wanted element is located by tag name (any case) and class, and ends
+   where its own end tag stands, whatever elements lie within it;
 3. inner tags are removed and HTML entities decoded exactly once.
 
 A ``<p>`` ends at ``</p>`` or where HTML closes it implicitly: at the next
@@ -15,22 +16,17 @@ block element or the end of its parent.
 
 from __future__ import annotations
 
+import json
+from html.entities import html5
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Named HTML entities decoded by the extractor, with their characters.
-NAMED_ENTITIES = {
-    "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": " ", "pound": "£",
-    "euro": "€", "copy": "©", "reg": "®", "hellip": "…",
-    "ndash": "–", "mdash": "—", "lsquo": "‘", "rsquo": "’",
-    "ldquo": "“", "rdquo": "”",
-}
-# Stands in for '&' produced by a numeric reference until the last step, so
-# the text '&#38;amp;' decodes to '&amp;' and not further.
-_AMP_MARK = "\ue000"
-
 _NOT_MARKUP = r"(?is)<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)"
-_TAG = r"(?s)<[^>]*>"
+# The rest of a tag after its name; quoted attribute values may hold '>'.
+_ATTRS = r"(?:[^>\"'\s]++|\s|\"[^\"]*+\"|'[^']*+')"
+_TAG = r"(?s)<" + _ATTRS + r"*+>"
+_REFERENCE = r"^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
 # Where an unclosed <p> ends: its own end tag, a following block element,
 # or the end of its parent.
 _P_END = (r"(?=</(?i:p)\s*>|<(?i:p|div|ul|ol|li|h[1-6]|table|section|article|aside|header"
@@ -55,41 +51,30 @@ def strip_markup(html: Column) -> Column:
     return F.regexp_replace(html, _NOT_MARKUP, "")
 
 
-def decode_entities(text: Column) -> Column:
-    """Decode HTML character references exactly once.
-
-    Named references other than ``&amp;`` go first, then numeric ones, and
-    ``&amp;`` last, so ``&amp;lt;`` becomes ``&lt;`` and stays so. Text
-    without '&' (most values) skips the passes."""
-    out = text
-    for name, char in NAMED_ENTITIES.items():
-        out = F.replace(out, F.lit(f"&{name};"), F.lit(char))
-    out = _decode_numeric(out)
-    out = F.replace(out, F.lit("&amp;"), F.lit("&"))
-    out = F.replace(out, F.lit(_AMP_MARK), F.lit("&"))
-    return F.when(text.contains("&"), out).otherwise(text)
-
+def _named_characters() -> Column:
+    """A map from the names of HTML's character references to their characters."""
+    names = {name[:-1]: chars for name, chars in html5.items() if name.endswith(";")}
+    return F.from_json(F.lit(json.dumps(names)), "map<string,string>")
 
-def _decode_numeric(text: Column) -> Column:
-    """Decode ``&#NNN;`` and ``&#xHH;`` to their code points.
 
-    The text is split before each reference; each piece that starts with
-    one has it replaced by the character, built from its UTF-32 bytes."""
-    ref = r"^&#([0-9]{1,7}|[xX][0-9a-fA-F]{1,6});"
-    pieces = F.split(text, r"(?=&#(?:[0-9]{1,7}|[xX][0-9a-fA-F]{1,6});)")
+def decode_entities(text: Column) -> Column:
+    """Decode HTML character references exactly once.
 
+    The text is split before each '&', and a piece that begins with a reference
+    has it replaced, so what one reference gives is never read as another.
+    Unknown references stay as they are; text without '&' (most values) is left
+    alone."""
     def piece(p: Column) -> Column:
-        num = F.regexp_extract(p, ref, 1)
-        code = F.when(F.lower(F.substring(num, 1, 1)) == "x",
-                      F.conv(F.substring(num, 2, 8), 16, 10).cast("long")) \
-            .otherwise(num.try_cast("long"))
+        ref = F.regexp_extract(p, _REFERENCE, 1)
+        code = F.when(F.lower(F.substring(ref, 2, 1)) == "x", F.conv(F.substring(ref, 3, 8), 16, 10).cast("long")) \
+            .otherwise(F.substring(ref, 2, 8).try_cast("long"))
         valid = (code > 0) & (code <= 0x10FFFF) & ~((code >= 0xD800) & (code <= 0xDFFF))
-        char = F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32")
-        char = F.when(code == 38, F.lit(_AMP_MARK)).otherwise(char)
-        rest = F.regexp_replace(p, ref, "")
-        return F.when((num != "") & valid, F.concat(char, rest)).otherwise(p)
+        char = F.when(~ref.startswith("#"), F.try_element_at(_named_characters(), ref)).when(
+            valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
+        return F.coalesce(F.concat(char, F.substr(p, F.length(ref) + 3)), p)
 
-    return F.when(text.contains("&#"), F.array_join(F.transform(pieces, piece), "")).otherwise(text)
+    pieces = F.transform(F.split(text, "(?=&)"), piece)
+    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
 
 
 def element_text(fragment: Column) -> Column:
@@ -98,38 +83,62 @@ def element_text(fragment: Column) -> Column:
     return decode_entities(text)
 
 
-def _first_element(html: Column, open_tag_regex: str, end_regex: str) -> Column:
-    """Inner HTML of the first element whose open tag matches, or NULL."""
-    whole = F.regexp_substr(html, F.lit("(?s)" + open_tag_regex + ".*?" + end_regex))
-    inner = F.regexp_replace(whole, "(?s)^" + open_tag_regex, "")
-    return F.regexp_replace(inner, end_regex + "$", "")
+def _open_tag(name: str, class_value_regex: str | None = None) -> str:
+    """A start tag by name (any case) and, if given, its class value."""
+    wanted = "" if class_value_regex is None else _ATTRS + "*?" + _class_attr(class_value_regex)
+    return rf"<(?i:{name})\b" + wanted + _ATTRS + r"*+>"
+
+
+def _until_closed(rest: Column, name: str) -> Column:
+    """``rest`` follows the start tag of an element called ``name``: the part
+    before its end tag, skipping those of inner elements of the same name.
+
+    The text is split before each start and end tag of that name; the depth
+    falls below zero at the one that closes the element."""
+    pieces = F.split(rest, rf"(?i)(?=</?{name}\b)")
+    zero = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("inside"))
+
+    def step(at: Column, piece: Column) -> Column:
+        lower = F.lower(F.substring(piece, 1, len(name) + 2))
+        depth = at["depth"] + F.when(lower == f"</{name}", -1).when(lower.startswith(f"<{name}"), 1).otherwise(0)
+        return F.when(at["depth"] < 0, at).otherwise(
+            F.struct(depth.alias("depth"), (at["inside"] + F.when(depth < 0, 0).otherwise(1)).alias("inside")))
+
+    return F.array_join(F.slice(pieces, F.lit(1), F.aggregate(pieces, zero, step)["inside"]), "")
+
+
+def _first_element(html: Column, name: str, class_value_regex: str | None = None) -> Column:
+    """Inner HTML of the first such element, or NULL."""
+    found = F.regexp_substr(html, F.lit("(?s)" + _open_tag(name, class_value_regex) + ".*"))
+    return _until_closed(F.regexp_replace(found, "(?s)^" + _open_tag(name), ""), name)
 
 
 def main_block(clean_html: Column) -> Column:
     """Inner HTML of the first div whose class is exactly
     'col-sm-6 product_main', or NULL."""
-    open_tag = r"<(?i:div)\b[^>]*?" + _class_attr(r"col-sm-6 product_main") + r"[^>]*>"
-    return _first_element(clean_html, open_tag, r"</(?i:div)\s*>")
+    return _first_element(clean_html, "div", r"col-sm-6 product_main")
+
+
+def breadcrumb(clean_html: Column) -> Column:
+    """Inner HTML of the first breadcrumb list, or NULL."""
+    return _first_element(clean_html, "ul", _has_token("breadcrumb"))
 
 
 def _p_with(block: Column, class_value_regex: str) -> Column:
-    open_tag = r"<(?i:p)\b[^>]*?" + _class_attr(class_value_regex) + r"[^>]*>"
+    open_tag = _open_tag("p", class_value_regex)
     whole = F.regexp_substr(block, F.lit("(?s)" + open_tag + ".*?" + _P_END))
     return F.regexp_replace(whole, "(?s)^" + open_tag, "")
 
 
 def extract_name(block: Column) -> Column:
     """Text of the block's first h1, inner tags removed, not trimmed."""
-    h1 = _first_element(block, r"<(?i:h1)\b[^>]*>", r"</(?i:h1)\s*>")
-    return element_text(h1)
+    return element_text(_first_element(block, "h1"))
 
 
-def extract_category(clean_html: Column, level: int = 3) -> Column:
-    """Trimmed text of item ``level`` of the first breadcrumb list."""
-    ul = _first_element(clean_html, r"<(?i:ul)\b[^>]*?" + _class_attr(_has_token("breadcrumb"))
-                        + r"[^>]*>", r"</(?i:ul)\s*>")
+def extract_category(breadcrumb_list: Column, level: int = 3) -> Column:
+    """Trimmed text of item ``level`` of a breadcrumb list."""
     items = F.regexp_extract_all(
-        ul, F.lit(r"(?s)<(?i:li)\b[^>]*>(.*?)(?=</(?i:li)\s*>|<(?i:li)\b|$)"), 1)
+        breadcrumb_list, F.lit(r"(?s)" + _open_tag("li") + r"(.*?)(?=</(?i:li)\s*>|<(?i:li)\b|$)"), 1)
     item = F.try_element_at(items, F.lit(level))
     return trim_text(element_text(item))
 
@@ -137,8 +146,7 @@ def extract_category(clean_html: Column, level: int = 3) -> Column:
 def extract_stars(block: Column) -> Column:
     """Second class word of the block's first p with class word
     'star-rating'."""
-    open_tag = r"<(?i:p)\b[^>]*?" + _class_attr(_has_token("star-rating")) + r"[^>]*>"
-    tag = F.regexp_substr(block, F.lit("(?s)" + open_tag))
+    tag = F.regexp_substr(block, F.lit("(?s)" + _open_tag("p", _has_token("star-rating"))))
     attr = r"(?s)\s(?i:class)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))"
     value = F.concat(*[F.regexp_extract(tag, attr, i) for i in (1, 2, 3)])
     words = F.split(F.regexp_replace(value, r"(?U)^\s+|\s+$", ""), r"(?U)\s+")
@@ -165,25 +173,34 @@ def trim_text(c: Column) -> Column:
 
 def container_hrefs(clean_html: Column, class_token: str = "image_container") -> Column:
     """For each element whose class holds ``class_token``, in document order,
-    the href of its first a element; elements without one are skipped."""
-    bodies = F.regexp_extract_all(
-        clean_html,
-        F.lit(r"(?is)<([a-z][a-z0-9]*)\b[^>]*?" + _class_attr(_has_token(class_token))
-              + r"[^>]*>(.*?)</\1\s*>"), 2)
-    return F.filter(F.transform(bodies, first_href), lambda h: h.isNotNull())
+    the href of its first a element; elements without one are skipped.
+
+    The page is split before each such element. An element without a link of
+    its own ends before the next link, which its end tag shows."""
+    opened = _open_tag("[a-z][a-z0-9]*", _has_token(class_token))
+    pieces = F.filter(F.split(clean_html, f"(?=(?s:{opened}))"), lambda p: p.rlike("(?s)^" + opened))
+    names = ["div", "article", "section", "li", "figure", "span", "p", "td"]
+
+    def inside(piece: Column) -> Column:
+        rest = F.regexp_replace(piece, "(?s)^" + opened, "")
+        tag = F.lower(F.regexp_extract(piece, r"^<([A-Za-z][A-Za-z0-9]*)", 1))
+        found = F.when(tag == names[0], _until_closed(rest, names[0]))
+        for name in names[1:]:
+            found = found.when(tag == name, _until_closed(rest, name))
+        return found.otherwise(rest)
+
+    return F.filter(F.transform(pieces, lambda p: first_href(inside(p))), lambda h: h.isNotNull())
 
 
 def first_href(fragment: Column) -> Column:
     """The decoded href of the first a element in a fragment, or NULL."""
-    tag = F.regexp_substr(fragment, F.lit(r"(?is)<a\b[^>]*>"))
-    attr = F.regexp_substr(tag, F.lit(r"(?is)\shref\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s>]+)"))
-    value = F.regexp_replace(attr, r"(?is)^\shref\s*=\s*", "")
+    tag = F.regexp_substr(fragment, F.lit("(?s)" + _open_tag("a")))
+    before = r"(?is)^<a\b" + _ATTRS + r"*?\shref\s*=\s*"
+    value = F.when(tag.rlike(before), F.regexp_substr(F.regexp_replace(tag, before, ""), F.lit(r"(?s)^(?:\"[^\"]*\"|'[^']*'|[^\s>]+)")))
     value = F.regexp_replace(value, r"(?s)^\"(.*)\"$|^'(.*)'$", "$1$2")
     return decode_entities(value)
 
 
 def next_href(clean_html: Column) -> Column:
     """The href of the a inside the first li of class 'next', or NULL."""
-    li = _first_element(clean_html, r"<(?i:li)\b[^>]*?" + _class_attr(_has_token("next")) + r"[^>]*>",
-                        r"(?:</(?i:li)\s*>|$)")
-    return first_href(li)
+    return first_href(_first_element(clean_html, "li", _has_token("next")))

@@ -46,24 +46,3 @@ def assign_dense_ids(df: DataFrame, order_cols: list[str], id_col: str = "id",
     return (numbered.withColumn(id_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_pos") + 1)
                                 .cast("long"))
             .drop("_part", "_mono", "_pos", "_offset"))
-
-
-def assign_dense_ids_by_bucket(df: DataFrame, bucket_col: str, order_cols: list[str],
-                               id_col: str = "id") -> DataFrame:
-    """Dense ids 1..n in (bucket_col, order_cols) order, for data whose
-    buckets are small by nature (the links of one listing page).
-
-    Rows are numbered inside their bucket; each bucket's offset is the
-    running sum over the table of bucket sizes, which has one row per
-    bucket. No range partitioning or checkpoint is needed."""
-    sizes = df.groupBy(bucket_col).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        bucket_col,
-        F.coalesce(F.sum("_n").over(Window.orderBy(F.asc_nulls_first(bucket_col))
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-        .alias("_offset"))
-    inner = Window.partitionBy(bucket_col).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    numbered = df.withColumn("_rn", F.row_number().over(inner))
-    joined = numbered.join(offsets, on=bucket_col, how="inner")
-    return (joined.withColumn(id_col, (F.col("_offset") + F.col("_rn")).cast("long"))
-            .drop("_rn", "_offset"))

@@ -1,12 +1,8 @@
 """Partition layout for CPU-heavy per-row work.
 
-A Parquet row group cannot be split, so a table stored as a few large row
-groups arrives in few partitions, and a narrow stage over it (HTML
-extraction, CSV tokenizing) would run on as many cores. ``spread`` hash
-repartitions such input to the session's parallelism; input that already
-has enough partitions (many files on a cluster) passes through unchanged.
-Hash partitioning on a key keeps the layout deterministic when a task is
-retried.
+Short rows that need much work each (page fragments, CSV files) are hash
+repartitioned to the session's parallelism. Hash partitioning on a key keeps
+the layout deterministic when a task is retried.
 """
 
 from __future__ import annotations
@@ -21,15 +17,6 @@ def target_partitions(df: DataFrame) -> int:
                int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """``df`` over at least the session's parallelism, hashed on ``keys``."""
-    want = target_partitions(df)
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    cols = [F.col(k) for k in keys] if keys else [F.xxhash64(*[F.col(c) for c in df.columns])]
-    return df.repartition(want, *cols)
-
-
 def repartition_for_cpu(df: DataFrame, *keys: str) -> DataFrame:
     """Hash repartition to the session's parallelism before CPU-heavy work
     on the output of a shuffle. Adaptive execution coalesces small shuffle

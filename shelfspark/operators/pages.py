@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import html as H
 from shelfspark.functions.text import parse_plain_decimal, utc_date
-from shelfspark.operators.layout import repartition_for_cpu, spread
 from shelfspark.operators.sequence import neighbour_values
 
 LISTING_URL = r"/page-([0-9]+)\.html$"
@@ -60,45 +59,63 @@ def latest_usable(pages: DataFrame) -> DataFrame:
     return best.select("url", F.col("b.fetched_at").alias("fetched_at"), F.col("b.html").alias("html"))
 
 
-def listing_pages(pages: DataFrame) -> DataFrame:
-    """Latest usable fetch of each listing URL with its page number."""
-    listing = pages.where(is_listing(F.col("url")))
-    return latest_usable(listing).withColumn(
-        "page_no", F.regexp_extract("url", LISTING_URL, 1).cast("long"))
+def latest_cut(pages: DataFrame, cuts: dict[str, Column]) -> DataFrame:
+    """(url, fetched_at, cuts...): what ``cuts`` take from the latest fetch of
+    each URL (ties: the longer body, then the greater cuts).
+
+    The cuts are made beside the scan from ``clean``, the page without comments
+    and scripts, so only short fragments are shuffled, never a page body."""
+    clean = pages.select("url", "fetched_at", F.length("html").alias("n"), H.strip_markup(F.col("html")).alias("clean"))
+    cut = clean.select("url", "fetched_at", "n", *[c.alias(name) for name, c in cuts.items()])
+    best = cut.groupBy("url").agg(F.max(F.struct("fetched_at", "n", *cuts)).alias("b"))
+    return best.select("url", "b.fetched_at", *[f"b.{name}" for name in cuts])
+
+
+def listing_pages(pages: DataFrame, **cuts: Column) -> DataFrame:
+    """Latest usable fetch of each listing URL with its page number and what
+    ``cuts`` take from it."""
+    listing = pages.where(is_listing(F.col("url")) & usable(pages))
+    return latest_cut(listing, cuts).withColumn("page_no", F.regexp_extract("url", LISTING_URL, 1).cast("long"))
 
 
 def listing_links(pages: DataFrame) -> DataFrame:
     """(page_no, pos, url, listing_fetched_at): product links in page and
     document order; a URL listed twice gives two rows."""
-    lp = repartition_for_cpu(listing_pages(pages), "url")
-    hrefs = H.container_hrefs(H.strip_markup(F.col("html")))
+    lp = listing_pages(pages, hrefs=H.container_hrefs(F.col("clean")))
     exploded = lp.select("page_no", base_url(F.col("url")).alias("base"),
                          F.col("fetched_at").alias("listing_fetched_at"),
-                         F.posexplode(hrefs).alias("i", "href"))
+                         F.posexplode("hrefs").alias("i", "href"))
     return exploded.select("page_no", (F.col("i") + 1).cast("int").alias("pos"),
                            F.concat("base", "href").alias("url"), "listing_fetched_at")
 
 
+#: The parts of a detail page that hold its fields.
+DETAIL_CUTS = {"main": H.main_block, "crumbs": H.breadcrumb}
+
+
 def extract_fields(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add the five product fields extracted from ``html``."""
     keep = keep if keep is not None else pages.columns
-    clean = H.strip_markup(F.col("html"))
-    staged = pages.select(*keep, clean.alias("_clean"))
-    staged = staged.select(*keep, "_clean", H.main_block(F.col("_clean")).alias("_main"))
-    return staged.select(
+    clean = pages.select(*keep, H.strip_markup(F.col("html")).alias("_clean"))
+    return fields_of_cuts(clean.select(*keep, *[cut(F.col("_clean")).alias(name) for name, cut in DETAIL_CUTS.items()]), keep)
+
+
+def fields_of_cuts(cuts: DataFrame, keep: list[str]) -> DataFrame:
+    """The five product fields, from the main block and the breadcrumb."""
+    return cuts.select(
         *keep,
-        H.extract_name(F.col("_main")).alias("name"),
-        H.extract_category(F.col("_clean")).alias("category"),
-        H.extract_stars(F.col("_main")).alias("stars"),
-        H.extract_price(F.col("_main")).alias("price"),
-        H.extract_availability(F.col("_main")).alias("availability"),
+        H.extract_name(F.col("main")).alias("name"),
+        H.extract_category(F.col("crumbs")).alias("category"),
+        H.extract_stars(F.col("main")).alias("stars"),
+        H.extract_price(F.col("main")).alias("price"),
+        H.extract_availability(F.col("main")).alias("availability"),
     )
 
 
 def book_fields(pages: DataFrame) -> DataFrame:
     """Fields of every usable detail-page fetch."""
     detail = pages.where(usable(pages) & is_detail(F.col("url"))).select("url", "fetched_at", "html")
-    return extract_fields(spread(detail, "url", "fetched_at"), ["url", "fetched_at"])
+    return extract_fields(detail, ["url", "fetched_at"])
 
 
 def link_page_lookup(pages: DataFrame) -> DataFrame:
@@ -179,10 +196,11 @@ def duplicate_listing_links(pages: DataFrame) -> DataFrame:
 def listing_page_coverage(pages: DataFrame) -> DataFrame:
     """Per listing page: links, links with a usable detail page, and the
     listing fetch the links came from."""
-    lookup = link_page_lookup(pages)
+    stored = pages.where(usable(pages)).select(F.col("url").alias("stored_url")).distinct()
+    lookup = listing_links(pages).join(stored, F.col("url") == F.col("stored_url"), "left")
     return (lookup.groupBy("page_no")
             .agg(F.count(F.lit(1)).alias("links"),
-                 F.count("html").alias("fetched_links"),
+                 F.count("stored_url").alias("fetched_links"),
                  F.max("listing_fetched_at").alias("listing_fetched_at"))
             .select("page_no", "links", "fetched_links",
                     (F.col("links") - F.col("fetched_links")).alias("missing_links"),
@@ -196,10 +214,9 @@ def missing_listing_pages(pages: DataFrame) -> DataFrame:
     total per site folder gives the expected pages 1..N, generated as URLs
     and matched against the usable listing fetches. One row per missing
     page with its fetch attempts and the status of the latest one."""
-    lp = repartition_for_cpu(listing_pages(pages), "url")
-    totals = (lp.select(base_url(F.col("url")).alias("base"),
-                        F.regexp_extract(H.strip_markup(F.col("html")), r"Page\s+[0-9]+\s+of\s+([0-9]+)", 1)
-                        .try_cast("long").alias("n"))
+    total = F.regexp_extract("clean", r"Page\s+[0-9]+\s+of\s+([0-9]+)", 1).try_cast("long")
+    lp = listing_pages(pages, total=total)
+    totals = (lp.select(base_url(F.col("url")).alias("base"), F.col("total").alias("n"))
               .groupBy("base").agg(F.max("n").alias("n"))
               .where(F.col("n").isNotNull()))
     expected = (totals.select("base", F.explode(F.sequence(F.lit(1).cast("long"), "n")).alias("page_no"))
@@ -225,8 +242,8 @@ def listing_crawl_chains(pages: DataFrame) -> DataFrame:
     from shelfspark.session import checkpoint_dir
     spark = pages.sparkSession
     checkpoint_dir(spark)
-    lp = repartition_for_cpu(listing_pages(pages), "url")
-    nxt = H.next_href(H.strip_markup(F.col("html")))
+    lp = listing_pages(pages, next=H.next_href(F.col("clean")))
+    nxt = F.col("next")
     with_next = lp.select("page_no", "url",
                           F.when(nxt.isNotNull(), F.concat(base_url(F.col("url")), nxt)).alias("next_url"))
     stored = lp.select(F.col("url").alias("next_url"), F.col("page_no").alias("next_page_no"))

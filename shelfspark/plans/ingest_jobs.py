@@ -8,18 +8,17 @@ checks -> quarantine (rejected, with reasons) and accepted -> dense ids
 The required-value report and the empty-input check run before anything
 is written: empty input fails and leaves the database table as it was.
 All checks are one projection. Ids never funnel rows through one task:
-page records are numbered within their listing page plus offsets from the
-small table of page sizes; scraped records, which have no such bucket, are
-range-partitioned on their load order and offset per partition. The database is reached over Spark's
-JDBC source with the connection given by the caller; without one the
+records are range-partitioned on their load order and numbered with an
+offset per partition. The database is reached over Spark's JDBC source with the connection given by the caller; without one the
 pipeline returns the table exactly as it would load it.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import logging
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import parse_plain_decimal
@@ -29,6 +28,8 @@ from shelfspark.session import checkpoint_dir, scratch_path
 from shelfspark.sources import jdbc, lake
 from shelfspark.sources.tables import book_changes, book_snapshot, catalogue_pages, scraped_books
 
+log = logging.getLogger(__name__)
+
 BOOK_COLUMNS = ["id", "name", "category", "stars", "price", "availability"]
 # Declared column types of the books table in the database.
 BOOKS_COLUMN_TYPES = ("name VARCHAR(250), category VARCHAR(20), stars VARCHAR(5), "
@@ -49,9 +50,11 @@ class Database:
 
 @dataclass
 class LoadResult:
+    """The loaded books, the rejected records, and for each required column how
+    many values were missing, counted before anything was written."""
     books: DataFrame
     rejected: DataFrame
-    required_counts: DataFrame
+    required_counts: list[Row]
 
 
 def _check_not_empty(df: DataFrame, what: str) -> None:
@@ -74,67 +77,60 @@ def load_books(spark: SparkSession, books: DataFrame, database: Database | None)
 
 
 def validate_and_key(records: DataFrame, order_cols: list[str],
-                     quarantine: str | None = None, bucket_col: str | None = None) -> LoadResult:
-    """Judge records, quarantine the rejected ones and number the accepted
-    ones 1..n in ``order_cols`` order. With ``bucket_col`` (the first order
-    column, holding small groups) ids are numbered per bucket."""
-    required = quality.required_value_counts(records)
+                     quarantine: str | None = None) -> LoadResult:
+    """Count missing required values, judge the records, quarantine the rejected
+    ones and number the accepted ones 1..n in ``order_cols`` order."""
+    required = quality.required_value_counts(records).collect()  # a row for each required column
+    for r in required:
+        log.info("%s: %d NULL and %d empty of %d", r.column_name, r.nulls, r.empties, r.rows)
     judged = quality.split_records(records)
     rejected = judged.where(~F.col("accepted"))
     if quarantine is not None:
         lake.write_table(rejected, quarantine)
     accepted = judged.where(F.col("accepted")).withColumn("price", parse_plain_decimal("price"))
-    if bucket_col is not None:
-        keyed = ids.assign_dense_ids_by_bucket(accepted, bucket_col,
-                                               [c for c in order_cols if c != bucket_col])
-    else:
-        keyed = ids.assign_dense_ids(accepted, order_cols)
+    keyed = ids.assign_dense_ids(accepted, order_cols)
     return LoadResult(keyed.select(*BOOK_COLUMNS), rejected, required)
 
 
 def ingest_records(spark: SparkSession, records: DataFrame, database: Database | None = None,
-                   quarantine: str | None = None) -> DataFrame:
+                   quarantine: str | None = None) -> LoadResult:
     """Validate, type and key scraped records, then load them."""
     checkpoint_dir(spark)
     _check_not_empty(records, "records")
     result = validate_and_key(records, ["scraped_at", "url", "run_id"], quarantine)
-    return load_books(spark, result.books, database)
+    return replace(result, books=load_books(spark, result.books, database))
 
 
 def scraped_records_load(spark: SparkSession, root: str) -> DataFrame:
     return ingest_records(spark, scraped_books(spark, root),
-                          quarantine=scratch_path(spark, "quarantine") + "/scraped")
+                          quarantine=scratch_path(spark, "quarantine") + "/scraped").books
 
 
 def page_records(pages: DataFrame) -> DataFrame:
     """One record per listing link, from the latest status-200 fetch of
     exactly its URL; a link without one gives a record of NULL fields."""
     links = P.listing_links(pages).select("page_no", "pos", "url")
-    ok = pages.where(F.col("status") == 200)
-    latest = (ok.groupBy("url")
-              .agg(F.max(F.struct("fetched_at", F.coalesce(F.length("html"), F.lit(-1)).alias("n"),
-                                  "html")).alias("b"))
-              .select("url", F.col("b.html").alias("html")))
+    latest = P.latest_cut(pages.where(F.col("status") == 200), {name: cut(F.col("clean")) for name, cut in P.DETAIL_CUTS.items()})
     paired = repartition_for_cpu(links.join(latest, on="url", how="left"), "url")
-    return P.extract_fields(paired, ["page_no", "pos", "url"])
+    return P.fields_of_cuts(paired, ["page_no", "pos", "url"])
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, database: Database | None = None,
-                 quarantine: str | None = None) -> DataFrame:
+                 quarantine: str | None = None) -> LoadResult:
     """Stored shop pages to the validated, typed, keyed books table."""
     checkpoint_dir(spark)
     records = page_records(pages).persist()
     try:
         _check_not_empty(records, "listing links")
-        result = validate_and_key(records, ["page_no", "pos"], quarantine, bucket_col="page_no")
-        return load_books(spark, result.books, database)
+        result = validate_and_key(records, ["page_no", "pos"], quarantine)
+        return replace(result, books=load_books(spark, result.books, database))
     finally:
         records.unpersist()
 
 
 def catalogue_ingest(spark: SparkSession, root: str) -> DataFrame:
     return ingest_pages(spark, catalogue_pages(spark, root),
-                        quarantine=scratch_path(spark, "quarantine") + "/pages")
+                        quarantine=scratch_path(spark, "quarantine") + "/pages").books
 
 
 def upsert_changes(spark: SparkSession, changes: DataFrame, database: Database) -> DataFrame:

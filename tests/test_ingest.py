@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import re
 
@@ -100,3 +101,11 @@ def test_assign_book_ids_covers_accepted_rows(spark, root):
     got = rc.assign_book_ids(spark, root)
     n = rc.scraped_records_split(spark, root).where(F.col("accepted")).count()
     assert sorted(r.id for r in got.collect()) == list(range(1, n + 1))
+
+
+def test_required_values_are_counted_before_the_load(spark):
+    # Made-up records: one without a name, one without a price.
+    rows = [("u1", 1, dt.datetime(2026, 2, 1), None, "Art", "One", "1.5", "In stock"), ("u2", 1, dt.datetime(2026, 2, 1), "b", "Art", "One", "", "In stock")]
+    records = spark.createDataFrame(rows, "url string, run_id bigint, scraped_at timestamp, name string, category string, stars string, price string, availability string")
+    report = {r.column_name: (r.nulls, r.empties) for r in ij.ingest_records(spark, records).required_counts}
+    assert report == {"name": (1, 0), "category": (0, 0), "price": (0, 1)}

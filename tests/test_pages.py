@@ -57,10 +57,10 @@ def test_listing_links_match_tree_parser(spark, scale):
 def test_decoding_is_single_and_tags_removed(spark):
     # Made-up markup fragments for the test.
     rows = [("A &amp;lt; <em>B</em>",), ("&pound;9.50",), ("&#38;amp; &#x41;&#39;s",),
-            ("caf&eacute; &unknown; & plain",)]
+            ("caf&eacute; &unknown; & plain &amp;eacute; &ouml",)]
     df = spark.createDataFrame(rows, "s string")
     got = [r[0] for r in df.select(H.element_text(F.col("s"))).collect()]
-    assert got == ["A &lt; B", "£9.50", "&amp; A's", "caf&eacute; &unknown; & plain"]
+    assert got == ["A &lt; B", "£9.50", "&amp; A's", "café &unknown; & plain &eacute; &ouml"]
 
 
 def test_main_block_skips_comment_decoys_and_aside(spark):
@@ -78,6 +78,33 @@ def test_main_block_skips_comment_decoys_and_aside(spark):
     assert (r.name, r.category, r.stars, r.price, r.availability) == ("It's 100%", "Poetry", "Three", "9.50", None)
 
 
+def test_inner_elements_and_quoted_brackets_lose_nothing(spark):
+    # Made-up pages: elements within the wanted ones, '>' in attribute values.
+    html = ("<ul class=breadcrumb><li>a<ul><li>x</li></ul></li></ul>"
+            "<div title='a > b' class=\"col-sm-6 product_main\"><div><div>deep</div></div><h1 title=\"x>y\">Caf&eacute;</h1>"
+            "<div class=row><p>other</p></div><p class='price_color' data-a='>'>&pound;9.50</p></div><p class=\"instock availability\">Out</p>")
+    r = P.extract_fields(spark.createDataFrame([("u/index.html", html)], "url string, html string"), ["url"]).first()
+    assert (r.name, r.price, r.availability) == ("Café", "9.50", None)
+    listing = ("<div class=\"image_container\"><div class=badge>new</div><a title='5 > 4' href='one.html'>1</a></div>"
+               "<DIV class='x image_container'><div><div></div></div></DIV><a href=\"none.html\">no</a>"
+               "<article class=image_container><article></article><a class=c href=two.html>2</a></article>")
+    got = spark.createDataFrame([(listing,)], "h string").select(H.container_hrefs(F.col("h"))).first()[0]
+    assert got == ["one.html", "two.html"] == ref.listing_hrefs(listing)
+
+
+def _exchanged(df):
+    """The columns of every exchange of a plan."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange" in line], plan
+
+
+def test_no_page_body_is_shuffled(spark, root):
+    for job in (pj.extract_listing_links, pj.listing_page_coverage):
+        _, plan = _exchanged(job(spark, root))
+        # A body would stand in an aggregate's buffer or a join's output.
+        assert not re.search(r"(max|first)\(struct\([^)]*html", plan) and not re.search(r"Exchange hashpartitioning\(html", plan)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_fetch_reports_match_duckdb(spark, scale):
     root = _root(scale)
