@@ -22,7 +22,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import is_blank, title_key
@@ -35,9 +35,15 @@ class CategoryModel:
     base: dict                 # category -> (log_prior, log_floor)
 
 
-def title_words(df: DataFrame, name_col: str = "name") -> DataFrame:
-    key = title_key(name_col)
-    return F.array_distinct(F.split(F.regexp_replace(key, r"[^\p{L}\p{N} ]", ""), " "))
+def title_words(df: DataFrame, name_col: str = "name") -> Column:
+    """What a title tells about its category: its words, its pairs of
+    neighbouring words, the first and last word and the number of words."""
+    words = F.array_remove(F.split(F.regexp_replace(title_key(name_col), r"[^\p{L}\p{N} ]", ""), " +"), "")
+    pairs = F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, 1 << 30),
+                       lambda a, b: F.concat(a, F.lit("_"), b))
+    ends = F.array_compact(F.array(F.concat(F.lit("^"), F.get(words, F.lit(0))), F.concat(F.lit("$"), F.try_element_at(words, F.lit(-1))),
+                                   F.when(F.size(words) > 0, F.concat(F.lit("#"), F.size(words).cast("string")))))
+    return F.array_distinct(F.concat(words, pairs, ends))
 
 
 def labelled_mask(category: str = "category"):
@@ -51,10 +57,10 @@ def word_counts(training: DataFrame) -> DataFrame:
     return tokens.groupBy("category", "word").agg(F.count(F.lit(1)).alias("n")).persist()
 
 
-def train(spark: SparkSession, training: DataFrame, alpha: float = 1.0,
-          max_words: int = 200, counts: DataFrame | None = None) -> CategoryModel:
-    """Fit the model on (words, category) rows; ``counts`` may be given
-    when fitting the same rows with several smoothings."""
+def train(spark: SparkSession, training: DataFrame, alpha: float, max_words: int,
+          counts: DataFrame | None = None) -> CategoryModel:
+    """Fit the model on (words, category) rows; no title has more than
+    ``max_words`` words. ``counts`` may be given when fitting the same rows with several smoothings."""
     counts = counts if counts is not None else word_counts(training)
     vocab = counts.select("word").distinct().count()
     per_cat = {r.category: (r.docs, r.tokens or 0) for r in
@@ -90,10 +96,10 @@ def predict(spark: SparkSession, model: CategoryModel, rows: DataFrame) -> DataF
     rows_m = rows.select("id").join(m, "id", "left").select("id", F.coalesce("m", F.lit(0)).alias("m"))
     matched = (words.join(model.word_bonus, "word")
                .groupBy("id", "category").agg(F.sum("bonus").alias("bonus")))
-    matched = (matched.join(rows_m, "id").join(F.broadcast(cats), "category")
+    matched = (matched.join(rows_m, "id").join(cats, "category")
                .select("id", "category", "m", "bonus",
                        (F.col("log_prior") + F.col("m") * F.col("floor")).alias("base")))
-    with_len = rows_m.join(F.broadcast(model.by_length), "m")
+    with_len = rows_m.join(model.by_length, "m")
     # Best matched category per title (ties: the smaller name).
     best_matched = (matched.groupBy("id")
                     .agg(F.max_by(F.struct("category", "base", "bonus"),
@@ -128,8 +134,7 @@ def accuracy(spark: SparkSession, model: CategoryModel, rows: DataFrame) -> floa
                  .first()[0] or 0.0)
 
 
-def choose_alpha(spark: SparkSession, training: DataFrame, grid: list[float] | None = None,
-                 longest: int = 200) -> float:
+def choose_alpha(spark: SparkSession, training: DataFrame, longest: int, grid: list[float] | None = None) -> float:
     """The smoothing that predicts best on a validation fifth of the
     training rows (chosen by a hash of the id, never the hold-out)."""
     grid = grid or ALPHA_GRID
@@ -152,7 +157,7 @@ def fill_categories(spark: SparkSession, books: DataFrame, holdout_mod: int = 5)
     holdout = F.pmod(F.col("id"), F.lit(holdout_mod)) == 0
     training = labelled.where(~holdout).select("id", "words", "category").persist()
     longest = words.agg(F.max(F.size("words"))).first()[0] or 0
-    model = train(spark, training, choose_alpha(spark, training, longest=longest), longest)
+    model = train(spark, training, choose_alpha(spark, training, longest), longest)
     unlabelled = words.where(~labelled_mask() & ~is_blank("name"))
     targets = labelled.where(holdout).select("id", "words").unionByName(unlabelled.select("id", "words"))
     predictions = predict(spark, model, targets).persist()

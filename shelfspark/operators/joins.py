@@ -4,10 +4,6 @@
 its own group everywhere in the catalogue). Spark plans ``<=>`` keys as an
 ordinary equi-join, so adaptive execution still picks broadcast or
 sort-merge at run time from the measured sizes and splits skewed partitions.
-
-``join_small`` is for a side that is small by construction (an aggregate
-over a handful of keys): it broadcasts only after counting that side, and
-falls back to the shuffled join beyond the limit.
 """
 
 from __future__ import annotations
@@ -17,8 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
             broadcast_right: bool = False) -> DataFrame:
@@ -37,11 +31,3 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
         for k in keys:
             joined = joined.withColumn(k, F.coalesce(left[k], F.col(f"__r_{k}")))
     return joined.drop(*[f"__r_{k}" for k in keys])
-
-
-def join_small(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner",
-               limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``join_on`` that broadcasts ``right`` only when it holds at most
-    ``limit`` rows; otherwise it is a shuffled join."""
-    small = right.limit(limit + 1).count() <= limit
-    return join_on(left, right, keys, how, broadcast_right=small)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import title_key
+from shelfspark.operators.components import connected_components
 
 
 def with_title_key(books: DataFrame, name_col: str = "name") -> DataFrame:
@@ -58,10 +59,16 @@ def word_sets(books: DataFrame) -> DataFrame:
 
 def near_duplicate_pairs(books: DataFrame, threshold: float = 0.8) -> DataFrame:
     """All pairs of ids (id_a < id_b) whose title word sets have Jaccard
-    similarity at least ``threshold``, with the exact similarity."""
-    sets = word_sets(books).select(F.col("id").alias("node"), "words")
-    pairs = similar_set_pairs(sets, threshold)
-    return pairs.select(F.col("node_a").alias("id_a"), F.col("node_b").alias("id_b"), "similarity")
+    similarity at least ``threshold``, with the exact similarity.
+
+    Equal word sets are compared once; their ids are paired last."""
+    sets = word_sets(books).select("id", F.array_sort("words").alias("node"))
+    distinct = sets.select("node", F.col("node").alias("words")).distinct()
+    alike = similar_set_pairs(distinct, threshold).unionByName(
+        sets.groupBy("node").count().where("count > 1").select(F.col("node").alias("node_a"), F.col("node").alias("node_b"), F.lit(1.0).alias("similarity")))
+    a, b = (sets.select(F.col("id").alias(i), F.col("node").alias(n)) for i, n in (("a", "node_a"), ("b", "node_b")))
+    pairs = alike.join(a, "node_a").join(b, "node_b").where((F.col("node_a") != F.col("node_b")) | (F.col("a") < F.col("b")))
+    return pairs.select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "similarity")
 
 
 def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
@@ -94,37 +101,6 @@ def similar_set_pairs(sets: DataFrame, threshold: float) -> DataFrame:
             .where(F.col("similarity") >= F.lit(float(threshold))))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """(node, component) for every node on an edge; the component is the
-    smallest node of its connected part.
-
-    Each round hooks every node to the smallest label among itself and its
-    neighbours, then shortcuts each label to its own label's label, which
-    halves the remaining distances. Rounds are checkpointed to keep plans
-    short; the loop ends when no label changes.
-    """
-    from shelfspark.session import checkpoint_dir
-    checkpoint_dir(edges.sparkSession)
-    both = edges.select(F.col("node_a").alias("src"), F.col("node_b").alias("dst")).unionByName(
-        edges.select(F.col("node_b").alias("src"), F.col("node_a").alias("dst"))).checkpoint()
-    labels = (both.groupBy("src").agg(F.min("dst").alias("m"))
-              .select(F.col("src").alias("node"), F.least("src", "m").alias("label"))).checkpoint()
-    for _ in range(max_rounds):
-        hooked = (both.join(labels, both.dst == labels.node).groupBy("src")
-                  .agg(F.min("label").alias("m"))
-                  .join(labels, F.col("src") == labels.node)
-                  .select("node", F.least("m", "label").alias("label")))
-        parent = hooked.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        short = (hooked.join(parent, F.col("label") == F.col("p"), "left")
-                 .select("node", F.least("label", F.coalesce("pl", "label")).alias("label"))).checkpoint()
-        changed = short.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = short
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def title_clusters(books: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Books whose titles are transitively near-duplicates, as clusters.
 

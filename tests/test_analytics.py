@@ -125,7 +125,13 @@ def test_category_predictions_cover_targets(spark, scale):
     rows = preds.collect()
     assert {r.id for r in rows} == held | unl
     assert all(r.predicted_category in cats and 0.0 <= r.confidence <= 1.0 for r in rows)
-    assert acc > category_model.majority_share(books)
+    assert labelled.count() >= 800 and acc >= category_model.majority_share(books) + 0.05
+
+
+def test_category_predictions_gain_on_many_titles(spark):
+    books = spark.read.parquet(f"{_root('sf0.1')}/book_snapshot.parquet")
+    _, acc = category_model.fill_categories(spark, books)
+    assert acc >= category_model.majority_share(books) + 0.15
 
 
 def test_category_confidence_matches_direct_softmax(spark):
