@@ -45,6 +45,11 @@ def _events(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     return snap.unionByName(log)
 
 
+def all_events(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Snapshot rows and each change once, as events in the order of ``seq``."""
+    return _events(snapshot, dedup_changes(changes))
+
+
 def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """The books table after the log: per id the highest seq decides; 'D'
     removes the id, 'I' and 'U' set its row. Copies and arrival order do
@@ -69,7 +74,7 @@ def history_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     Snapshot rows and 'I'/'U' changes open a version; the id's next event
     (of any kind) closes it. A 'D' opens nothing.
     """
-    events = _events(snapshot, dedup_changes(changes))
+    events = all_events(snapshot, changes)
     with_next = neighbour_values(events, "id", "seq", ["event_time"], direction="next",
                                  floor=SNAPSHOT_SEQ + 1)
     opened = with_next.where(F.col("op") != "D")

@@ -152,7 +152,13 @@ def refresh_zones(spark: SparkSession, files: DataFrame, lake_root: str,
     back = lake.read_table(spark, processed, fmt, BOOK_CSV_SCHEMA)
     # Analysts can query the processed books by name for the session.
     back.createOrReplaceTempView("books")
-    tables = top_tables(back)
+    return publish_both(back, lake_root, warehouse, fmt)
+
+
+def publish_both(books: DataFrame, lake_root: str, warehouse: Warehouse | None = None, fmt: str = "parquet") -> tuple[DataFrame, list]:
+    """Publish both rankings of ``books``; returns them as one table, and the
+    write statuses."""
+    tables = top_tables(books)
     statuses = publish_tables(tables, lake_root, warehouse, fmt)
     liked = ranked(tables["top10_liked_books"], "top10_liked_books", liked_order())
     cheap = ranked(tables["top10_prices"], "top10_prices", cheap_order())
@@ -170,7 +176,11 @@ class PublishingError(RuntimeError):
 def lake_zones_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh a fresh lake from the raw-zone files; fails if any table could
     not be published, after all writes were tried."""
-    result, statuses = refresh_zones(spark, raw_zone_files(spark, root), scratch_path(spark, "lake"))
+    return all_published(*refresh_zones(spark, raw_zone_files(spark, root), scratch_path(spark, "lake")))
+
+
+def all_published(result: DataFrame, statuses: list[tuple]) -> DataFrame:
+    """``result``, or an error that names the tables with a failed write."""
     if failed := [f"{name} ({sink})" for name, sink, status in statuses if status]:
         raise PublishingError(f"not written: {', '.join(failed)}")
     return result

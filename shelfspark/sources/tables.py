@@ -49,3 +49,7 @@ def raw_zone_files(spark: SparkSession, root: str) -> DataFrame:
 
 def lake_listing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "lake_listing")
+
+
+def member_swaps(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "member_swaps")
