@@ -68,9 +68,9 @@ def _nfc(values: pd.Series) -> pd.Series:
 
 
 def nfc(c: Column | str) -> Column:
-    """Unicode NFC form. Only non-ASCII values go through Python."""
+    """Unicode NFC form. ASCII values, which have no other, go to Python as NULL."""
     x = _col(c)
-    return F.when(x.rlike(r"[^\x00-\x7F]"), _nfc(x)).otherwise(x)
+    return F.coalesce(_nfc(F.when(x.rlike(r"[^\x00-\x7F]"), x)), x)
 
 
 def title_key(c: Column | str) -> Column:

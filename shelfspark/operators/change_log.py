@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import utc_date
 from shelfspark.operators.joins import join_on
+from shelfspark.operators.overtaking import overtaken_counts
 from shelfspark.operators.sequence import neighbour_values
 
 VALUE_COLUMNS = ["name", "category", "stars", "price", "availability"]
@@ -150,38 +151,11 @@ def most_changed_books(changes: DataFrame, k: int = 20) -> DataFrame:
                       "last_committed_at")
 
 
-def out_of_order_changes(changes: DataFrame, per_bucket: int = 512) -> DataFrame:
+def out_of_order_changes(changes: DataFrame) -> DataFrame:
     """Changes that arrived after some later change (higher seq) had arrived,
-    with the number of such overtaking changes.
-
-    A change c' overtakes c only if it was committed after c and arrived
-    before c, so it was committed within [committed(c), arrived(c)). Changes
-    are bucketed by commit time, with the bucket width chosen so a bucket
-    holds about ``per_bucket`` changes on average; each change is matched
-    (an equi-join on bucket) against the buckets covering its own span. An
-    on-time change meets about two buckets; a late one meets the changes
-    committed while it was in flight.
-    """
-    per_seq = dedup_changes(changes).select("seq", "id", "op", "committed_at", "arrived_at").persist()
-    n, lo, hi = per_seq.agg(F.count(F.lit(1)), F.min(F.unix_micros("committed_at")),
-                            F.max(F.unix_micros("committed_at"))).first()
-    span = max((hi or 0) - (lo or 0), 1)
-    width = max(1_000_000, span * per_bucket // max(n, 1))
-
-    def bucket(c):
-        return F.floor(F.unix_micros(c) / F.lit(width)).cast("long")
-
-    probes = per_seq.select(
-        "seq", "arrived_at",
-        F.explode(F.sequence(bucket(F.col("committed_at")),
-                             F.greatest(bucket(F.col("committed_at")), bucket(F.col("arrived_at")))))
-        .alias("bucket"))
-    others = per_seq.select(F.col("seq").alias("o_seq"), F.col("arrived_at").alias("o_arr"),
-                            bucket(F.col("committed_at")).alias("bucket"))
-    hits = (probes.join(others, on="bucket", how="inner")
-            .where((F.col("o_seq") > F.col("seq")) & (F.col("o_arr") < F.col("arrived_at")))
-            .groupBy("seq").agg(F.count(F.lit(1)).alias("overtaken")))
-    result = per_seq.join(hits, on="seq", how="inner")
+    with the number of such overtaking changes."""
+    per_seq = dedup_changes(changes).select("seq", "id", "op", "committed_at", "arrived_at")
+    result = per_seq.join(overtaken_counts(per_seq), on="seq", how="inner")
     return result.select(
         "seq", "id", "op", "committed_at", "arrived_at",
         F.floor((F.unix_micros("arrived_at") - F.unix_micros("committed_at")) / F.lit(1_000_000))

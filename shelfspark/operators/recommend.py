@@ -1,7 +1,7 @@
 """Book recommendations for members of the swap site.
 
-The tables hold no member or swap history, so recommendations are by
-item: for each book, the best-rated other books of its category in its
+Recommendations by item, for visitors without a history of swaps: for each
+book, the best-rated other books of its category in its
 price band, topped up from the category's best-rated books when the band
 has too few. Candidate lists are computed per (category, band) and per
 category with a group limit (k + 1 rows each, so the book itself can be
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfspark.functions.rating import stars_to_number
+from shelfspark.functions.rating import stars_strict
 
 
 def _band(width: float):
@@ -22,11 +22,13 @@ def _band(width: float):
 
 
 def similar_books(books: DataFrame, k: int = 5, band_width: float = 10.0) -> DataFrame:
-    """(id, rank, recommended_id, reason): up to k recommendations per book."""
-    scored = (books.where(F.col("category").isNotNull())
-              .select("id", "category", "price", stars_to_number("stars").alias("stars_numbers"),
+    """(id, rank, recommended_id, reason): up to k recommendations per book,
+    all of them in stock; books of unknown rating come last."""
+    base = books.where(F.col("category").isNotNull()).select("id", "category", _band(band_width).alias("band"))
+    scored = (books.where(F.col("category").isNotNull() & (F.col("availability") == "In stock"))
+              .select("id", "category", "price", stars_strict("stars").alias("stars_numbers"),
                       _band(band_width).alias("band")))
-    order = [F.desc("stars_numbers"), F.asc_nulls_last("price"), F.asc("id")]
+    order = [F.desc_nulls_last("stars_numbers"), F.asc_nulls_last("price"), F.asc("id")]
     in_band = (scored.where(F.col("band").isNotNull())
                .withColumn("r", F.row_number().over(Window.partitionBy("category", "band").orderBy(*order)))
                .where(F.col("r") <= k + 1)
@@ -35,7 +37,6 @@ def similar_books(books: DataFrame, k: int = 5, band_width: float = 10.0) -> Dat
     in_cat = (scored.withColumn("r", F.row_number().over(Window.partitionBy("category").orderBy(*order)))
               .where(F.col("r") <= 2 * k + 2)
               .select("category", F.col("id").alias("rec_id"), "r", F.lit(1).alias("tier")))
-    base = scored.select("id", "category", "band")
     a = base.join(in_band, on=["category", "band"], how="inner").select("id", "rec_id", "tier", "r")
     b = base.join(in_cat, on="category", how="inner").select("id", "rec_id", "tier", "r")
     cands = a.unionByName(b).where(F.col("id") != F.col("rec_id"))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators import change_log
+from shelfspark.operators.catalog import path_exists
 from shelfspark.sources.tables import book_changes, book_snapshot
 
 
@@ -14,18 +15,22 @@ def dedup_change_log(spark: SparkSession, root: str) -> DataFrame:
     return change_log.dedup_changes(book_changes(spark, root))
 
 
-def merge_into_snapshot(spark: SparkSession, snapshot_path: str, changes: DataFrame) -> DataFrame:
-    """Merge a change log into the books snapshot stored at ``snapshot_path``
-    and replace it with the result, then return the table read back.
+def merge_into_snapshot(spark: SparkSession, folder: str, changes: DataFrame) -> DataFrame:
+    """Merge a change log into the newest snapshot in ``folder`` and return the
+    new one, written beside it under the next number. A snapshot counts only
+    when it is complete, so a job that stops halfway changes nothing."""
+    newest = newest_snapshot(spark, folder)
+    target = f"{folder}/{newest + 1}"
+    change_log.apply_changes(spark.read.parquet(f"{folder}/{newest}"), changes).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
 
-    The merged rows are checkpointed first, because the snapshot they are
-    computed from is the folder being overwritten; applying the same log
-    again leaves the same table."""
-    from shelfspark.session import checkpoint_dir
-    checkpoint_dir(spark)
-    merged = change_log.apply_changes(spark.read.parquet(snapshot_path), changes).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)
+def newest_snapshot(spark: SparkSession, folder: str) -> int:
+    """The number of the newest complete snapshot; the first is 0."""
+    number = 0
+    while path_exists(spark, f"{folder}/{number + 1}/_SUCCESS"):
+        number += 1
+    return number
 
 
 def apply_book_changes(spark: SparkSession, root: str) -> DataFrame:

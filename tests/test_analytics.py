@@ -165,10 +165,11 @@ def test_recommendations_are_per_book_and_in_category(spark, root):
     for r in recs.collect():
         assert r.id != r.recommended_id
         assert books[r.id].category == books[r.recommended_id].category
+        assert books[r.recommended_id].availability == "In stock"
         per[r.id] += 1
-    sizes = Counter(b.category for b in books.values() if b.category is not None)
+    sizes = Counter(b.category for b in books.values() if b.category is not None and b.availability == "In stock")
     for i, n in per.items():
-        assert n == min(5, sizes[books[i].category] - 1)
+        assert n == min(5, sizes[books[i].category] - (books[i].availability == "In stock"))
 
 
 def test_filled_categories_keep_labelled_rows(spark, root, tmp_path):

@@ -133,12 +133,24 @@ def test_daily_reports_use_utc_days_in_any_session_zone(spark, root):
     assert before == after
 
 
-def test_merge_into_snapshot_replaces_it_and_is_idempotent(spark, root):
+def test_merge_into_snapshot_adds_a_new_one_and_is_idempotent(spark, root):
     import tempfile
     path = tempfile.mkdtemp(prefix="shelfspark-snap-") + "/books"
-    spark.read.parquet(f"{root}/book_snapshot.parquet").write.parquet(path)
+    spark.read.parquet(f"{root}/book_snapshot.parquet").write.parquet(f"{path}/0")
     changes = spark.read.parquet(f"{root}/book_changes.parquet")
     once = sorted(cj.merge_into_snapshot(spark, path, changes).collect())
     expected = sorted(cj.apply_book_changes(spark, root).collect())
     assert once == expected
     assert sorted(cj.merge_into_snapshot(spark, path, changes).collect()) == once
+
+
+def test_overtaking_counts_match_plain_counting(spark):
+    import random
+
+    from shelfspark.operators import overtaking
+    r = random.Random(5)
+    rows = [(i, r.choice([i, i, i + 40, r.randrange(900)])) for i in range(600)]
+    changes = spark.createDataFrame(rows, "seq long, t long").select("seq", F.timestamp_micros("t").alias("arrived_at"))
+    got = {x.seq: x.overtaken for x in overtaking.overtaken_counts(changes).collect()}
+    want = {s: n for s, t in rows if (n := sum(s2 > s and t2 < t for s2, t2 in rows))}
+    assert got == want
