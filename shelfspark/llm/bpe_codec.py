@@ -3,8 +3,8 @@
 Encoding splits a text into the tokenizer's words and merges the symbols of
 many words at once: all symbols lie in one flat array, a binary search over
 the sorted pair keys finds each neighbouring pair's rank, and every round
-merges each word's lowest-ranked pair. Words repeat, so a task encodes each
-new one once and keeps a bounded table of them.
+merges each word's lowest-ranked pair. Words repeat, so a worker encodes each
+new one once and keeps a bounded table of them beside the vocabulary.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from shelfspark.llm.text_arrays import every_other, text_slices
 
-#: Known pieces a task keeps before it starts a new table.
-MAX_PIECES = 400_000
+#: Known pieces that a Python worker keeps before it starts a new table.
+MAX_PIECES = 1_000_000
 NO_RANK = np.iinfo(np.int64).max
 DIGEST_TYPE = "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
 
@@ -178,8 +178,7 @@ class Encoder:
         return bool(text) and not (text[0].isspace() or text[-1].isspace() or any(s in text for s in self.bpe.special))
 
 
-def _encoded(batches: Iterator[pa.Array], bpe: ByteBpe) -> Iterator[tuple[pa.Array, list[list[np.ndarray]]]]:
-    encoder = Encoder(bpe)
+def _encoded(batches: Iterator[pa.Array], encoder: Encoder) -> Iterator[tuple[pa.Array, Iterator[list[np.ndarray]]]]:
     for texts in batches:
         yield texts, (encoder.encode_batch([t or "" for t in texts.slice(a, b - a).to_pylist()]) for a, b in text_slices(texts))
 
@@ -191,7 +190,7 @@ def encode_texts(df: DataFrame, tokenizer: str, text_col: str = "text", ids_col:
     library. NULL and empty texts have no ids; special tokens written out in
     a text are encoded as such. A column named ``ids_col`` is replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer))  # its size is the vocabulary's
+    shared = df.sparkSession.sparkContext.broadcast(Encoder(ByteBpe(tokenizer)))  # its size is the vocabulary's
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -219,13 +218,13 @@ def round_trip_digests(df: DataFrame, tokenizer: str, text_col: str = "text") ->
     """Encode every whole text, decode its ids again, and add the number of
     tokens, the SHA-256 of the ids (decimal, joined by commas) and that of the
     decoded text. One pass in each task: the ids are never stored."""
-    shared = df.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer))
+    shared = df.sparkSession.sparkContext.broadcast(Encoder(ByteBpe(tokenizer)))
 
     @F.arrow_udf(DIGEST_TYPE)
     def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = shared.value
+        bpe = shared.value.bpe
         decimal = [str(i).encode() for i in range(len(bpe.tokens))]
-        for _, slices in _encoded(batches, bpe):
+        for _, slices in _encoded(batches, shared.value):
             rows = []
             for ids in (x.tolist() for part in slices for x in part):
                 rows.append((len(ids), sha256(b",".join(map(decimal.__getitem__, ids))).hexdigest(), sha256(bpe.decode(ids).encode()).hexdigest()))

@@ -33,8 +33,8 @@ BLOCK_IDS = 400_000
 SYMBOLS = 1 << 16
 ROUNDS, RULES_A_ROUND, LEAST_COUNT = 5, 3_000, 8
 MULTIPLIER = np.uint32(2_654_435_769)
-#: Known pieces of text that a task keeps before it starts a new table.
-MAX_PIECES = 500_000
+#: Known pieces of text that a Python worker keeps before it starts a new table.
+MAX_PIECES = 1_000_000
 RESULT = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
@@ -170,11 +170,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, id_col: str
     with open(tokenizer, encoding="utf-8") as file:
         spec = file.read()
     first_symbol = 1 + max(end_id, Tokenizer.from_str(spec).get_vocab_size() - 1)
-    shared = docs.sparkSession.sparkContext.broadcast(spec)  # a vocabulary
+    # A vocabulary. Workers keep what they broadcast, so later tasks know the pieces of earlier ones.
+    shared = docs.sparkSession.sparkContext.broadcast(PieceEncoder(spec))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, end = PieceEncoder(shared.value), TaskContext.get().partitionId(), np.array([end_id], "<u2")
+        encoder, part, end = shared.value, TaskContext.get().partitionId(), np.array([end_id], "<u2")
         name = f"tokens-{part:06}.bin"
 
         def fill(out: BinaryIO) -> int:
