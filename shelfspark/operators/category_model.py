@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import is_blank, title_key
+from shelfspark.session import checkpoint_dir
 
 
 @dataclass
@@ -54,7 +55,7 @@ def labelled_mask(category: str = "category"):
 def word_counts(training: DataFrame) -> DataFrame:
     """(category, word, n): how many training titles of a category hold a word."""
     tokens = training.select("category", F.explode("words").alias("word")).where(F.col("word") != "")
-    return tokens.groupBy("category", "word").agg(F.count(F.lit(1)).alias("n")).persist()
+    return tokens.groupBy("category", "word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
 
 
 def train(spark: SparkSession, training: DataFrame, alpha: float, max_words: int,
@@ -144,7 +145,6 @@ def choose_alpha(spark: SparkSession, training: DataFrame, longest: int, grid: l
         return 1.0
     counts = word_counts(fit)
     scores = {a: accuracy(spark, train(spark, fit, a, longest, counts), check) for a in grid}
-    counts.unpersist()
     return max(grid, key=lambda a: (scores[a], a))
 
 
@@ -152,15 +152,16 @@ def fill_categories(spark: SparkSession, books: DataFrame, holdout_mod: int = 5)
     """Train on labelled books outside the hold-out (id % holdout_mod == 0),
     predict the hold-out and the unlabelled books with a title, and report
     the hold-out accuracy."""
+    checkpoint_dir(spark)
     words = books.select("id", "category", "name", title_words(books).alias("words"))
     labelled = words.where(labelled_mask())
     holdout = F.pmod(F.col("id"), F.lit(holdout_mod)) == 0
-    training = labelled.where(~holdout).select("id", "words", "category").persist()
+    training = labelled.where(~holdout).select("id", "words", "category").checkpoint()
     longest = words.agg(F.max(F.size("words"))).first()[0] or 0
     model = train(spark, training, choose_alpha(spark, training, longest), longest)
     unlabelled = words.where(~labelled_mask() & ~is_blank("name"))
     targets = labelled.where(holdout).select("id", "words").unionByName(unlabelled.select("id", "words"))
-    predictions = predict(spark, model, targets).persist()
+    predictions = predict(spark, model, targets).checkpoint()
     scored = predictions.join(labelled.where(holdout).select("id", "category"), "id")
     acc = scored.agg(F.avg((F.col("predicted_category") == F.col("category")).cast("double"))).first()[0]
     return predictions, float(acc or 0.0)

@@ -77,7 +77,7 @@ def history_versions(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     """
     events = all_events(snapshot, changes)
     with_next = neighbour_values(events, "id", "seq", ["event_time"], direction="next",
-                                 floor=SNAPSHOT_SEQ + 1)
+                                 floor=SNAPSHOT_SEQ + 1, stored=changes)
     opened = with_next.where(F.col("op") != "D")
     return opened.select(
         "id",
@@ -94,7 +94,7 @@ def change_anomalies(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     events = _events(snapshot.select("id", *VALUE_COLUMNS, "updated_at"),
                      dedup_changes(changes)).select("id", "seq", "op")
     with_prev = neighbour_values(events, "id", "seq", ["op"], direction="previous",
-                                 floor=SNAPSHOT_SEQ + 1)
+                                 floor=SNAPSHOT_SEQ + 1, stored=changes)
     present = F.col("prev_exists") & F.col("prev_op").isin("S", "I", "U")
     anomaly = (F.when((F.col("op") == "U") & ~present, "update_absent")
                .when((F.col("op") == "D") & ~present, "delete_absent")
@@ -114,7 +114,7 @@ def price_moves(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
               .where((F.col("op") != "D") & F.col("price").isNotNull())
               .select("id", "seq", "op", "price", "event_time"))
     with_prev = neighbour_values(events, "id", "seq", ["price"], direction="previous",
-                                 floor=SNAPSHOT_SEQ + 1)
+                                 floor=SNAPSHOT_SEQ + 1, stored=changes)
     old, new = F.col("prev_price"), F.col("price")
     return (with_prev.where((F.col("op") != "S") & F.col("prev_exists") & (old != new))
             .select("seq", "id", F.col("event_time").alias("committed_at"),
@@ -136,19 +136,19 @@ def change_volume_daily(changes: DataFrame) -> DataFrame:
 
 def most_changed_books(changes: DataFrame, k: int = 20) -> DataFrame:
     """The k books with the most distinct changes, with how many of them
-    changed the price relative to the book's previous change."""
+    changed the price relative to the book's previous change. Prices are
+    compared for those books only."""
     per_seq = dedup_changes(changes).select("id", "seq", "op", "price", "committed_at")
-    with_prev = neighbour_values(per_seq, "id", "seq", ["price"], direction="previous")
+    top = (per_seq.groupBy("id").agg(F.count(F.lit(1)).alias("changes"), F.max("committed_at").alias("last_committed_at"))
+           .orderBy(F.desc("changes"), F.asc("id")).limit(k))
+    theirs = per_seq.join(F.broadcast(top.select("id")), "id", "left_semi")  # k rows
+    with_prev = neighbour_values(theirs, "id", "seq", ["price"], direction="previous", stored=changes)
     differs = F.when(F.col("prev_exists"), ~F.col("price").eqNullSafe(F.col("prev_price"))) \
         .otherwise(F.col("price").isNotNull())
-    counted = (with_prev.groupBy("id")
-               .agg(F.count(F.lit(1)).alias("changes"),
-                    F.count_if(F.col("op").isin("U", "I") & differs).alias("price_changes"),
-                    F.max("committed_at").alias("last_committed_at")))
-    top = counted.orderBy(F.desc("changes"), F.asc("id")).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(F.desc("changes"), F.asc("id")))
-                      .cast("int").alias("rank"), "id", "changes", "price_changes",
-                      "last_committed_at")
+    moved = with_prev.groupBy("id").agg(F.count_if(F.col("op").isin("U", "I") & differs).alias("price_changes"))
+    return top.join(moved, "id").select(
+        F.row_number().over(Window.orderBy(F.desc("changes"), F.asc("id"))).cast("int").alias("rank"),
+        "id", "changes", "price_changes", "last_committed_at")
 
 
 def out_of_order_changes(changes: DataFrame) -> DataFrame:

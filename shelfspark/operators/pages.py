@@ -247,7 +247,7 @@ def listing_crawl_chains(pages: DataFrame) -> DataFrame:
     with_next = lp.select("page_no", "url",
                           F.when(nxt.isNotNull(), F.concat(base_url(F.col("url")), nxt)).alias("next_url"))
     stored = lp.select(F.col("url").alias("next_url"), F.col("page_no").alias("next_page_no"))
-    linked = with_next.join(stored, on="next_url", how="left").cache()
+    linked = with_next.join(stored, on="next_url", how="left").checkpoint()
     edges = linked.where(F.col("next_page_no").isNotNull()).select(
         F.col("page_no").alias("src"), F.col("next_page_no").alias("dst"))
     broken = linked.select("page_no",

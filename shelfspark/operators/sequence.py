@@ -21,12 +21,13 @@ DEFAULT_SLICES = 4096
 
 
 def order_slices(df: DataFrame, order_col: str, slices: int = DEFAULT_SLICES,
-                 floor: int | None = None) -> Column:
+                 floor: int | None = None, stored: DataFrame | None = None) -> Column:
     """Slice number of each row: ``slices`` equal ranges of ``order_col``.
 
-    The range comes from one min/max aggregate, which Parquet answers mostly
-    from its column statistics. Rows below ``floor`` (sentinel values such
+    The range comes from one min/max aggregate over ``stored``, the table that
+    ``df`` was made from, or over ``df`` itself. Rows below ``floor`` (sentinel values such
     as the snapshot's) are left out of the range and share slice -1."""
+    df = df if stored is None else stored
     scope = df if floor is None else df.where(F.col(order_col) >= F.lit(floor))
     lo, hi = scope.agg(F.min(order_col), F.max(order_col)).first()
     if lo is None:
@@ -39,7 +40,7 @@ def order_slices(df: DataFrame, order_col: str, slices: int = DEFAULT_SLICES,
 def neighbour_values(df: DataFrame, key: str, order_col: str, value_cols: list[str],
                      direction: str = "previous", ignore_nulls: bool = False,
                      prefix: str | None = None, slices: int = DEFAULT_SLICES,
-                     floor: int | None = None) -> DataFrame:
+                     floor: int | None = None, stored: DataFrame | None = None) -> DataFrame:
     """Add ``<prefix><col>`` for each value column: the value in the previous
     (or next) row of the same key by ``order_col``; with ``ignore_nulls`` the
     nearest non-NULL value instead. ``<prefix>exists`` tells whether such a
@@ -50,7 +51,7 @@ def neighbour_values(df: DataFrame, key: str, order_col: str, value_cols: list[s
     """
     prefix = prefix or ("prev_" if direction == "previous" else "next_")
     forward = direction == "previous"
-    sliced = df.withColumn("_slice", order_slices(df, order_col, slices, floor))
+    sliced = df.withColumn("_slice", order_slices(df, order_col, slices, floor, stored))
     ordering = F.col(order_col).asc() if forward else F.col(order_col).desc()
     w = Window.partitionBy(key, "_slice").orderBy(ordering)
     before = w.rowsBetween(Window.unboundedPreceding, -1)

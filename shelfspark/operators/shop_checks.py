@@ -21,10 +21,10 @@ def stock_outages(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     next of them."""
     state = (F.when(F.col("op") == "D", "delete").when(F.col("availability").eqNullSafe(F.lit("In stock")), "restock").otherwise("out"))
     events = all_events(snapshot, changes).select("id", "seq", "event_time", state.alias("state"))
-    events = neighbour_values(events, "id", "seq", ["state"], floor=SNAPSHOT_SEQ + 1)
+    events = neighbour_values(events, "id", "seq", ["state"], floor=SNAPSHOT_SEQ + 1, stored=changes)
     was_out = F.coalesce(F.col("prev_state") == "out", F.lit(False))
     turns = events.where((F.col("state") == "out") != was_out).select("id", "seq", "event_time", "state")
-    ends = neighbour_values(turns, "id", "seq", ["event_time", "state"], direction="next", floor=SNAPSHOT_SEQ + 1)
+    ends = neighbour_values(turns, "id", "seq", ["event_time", "state"], direction="next", floor=SNAPSHOT_SEQ + 1, stored=changes)
     micros = F.unix_micros("next_event_time") - F.unix_micros("event_time")
     return ends.where(F.col("state") == "out").select(
         "id", F.when(F.col("seq") != SNAPSHOT_SEQ, F.col("seq")).alias("seq"), F.col("event_time").alias("started_at"),

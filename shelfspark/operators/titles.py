@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import title_key
 from shelfspark.operators.components import connected_components
+from shelfspark.session import checkpoint_dir
 
 
 def with_title_key(books: DataFrame, name_col: str = "name") -> DataFrame:
@@ -42,7 +43,8 @@ def approx_distinct_titles(records: DataFrame, lg_entries: int = 16) -> DataFram
     keyed = with_title_key(records).where(F.col("title_key").isNotNull())
     per_run = keyed.groupBy("run_id").agg(
         F.theta_sketch_agg("title_key", lg_entries).alias("sketch"))
-    per_run = per_run.cache()
+    checkpoint_dir(records.sparkSession)
+    per_run = per_run.checkpoint()  # a sketch for each run
     runs = per_run.select("run_id", F.theta_sketch_estimate("sketch").alias("distinct_titles"))
     overall = per_run.agg(F.theta_union_agg("sketch", lg_entries).alias("sketch")).select(
         F.lit(None).cast("long").alias("run_id"),
