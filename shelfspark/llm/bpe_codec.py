@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
+from shelfspark.llm.sharing import share
 from shelfspark.llm.text_arrays import every_other, text_slices
 
 #: Known pieces that a Python worker keeps before it starts a new table.
@@ -190,11 +191,11 @@ def encode_texts(df: DataFrame, tokenizer: str, text_col: str = "text", ids_col:
     library. NULL and empty texts have no ids; special tokens written out in
     a text are encoded as such. A column named ``ids_col`` is replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(Encoder(ByteBpe(tokenizer)))  # its size is the vocabulary's
+    shared = share(df.sparkSession, Encoder(ByteBpe(tokenizer)))  # its size is the vocabulary's
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for _, slices in _encoded(batches, shared.value):
+        for _, slices in _encoded(batches, shared()):
             ids = [x for part in slices for x in part]
             ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
@@ -204,12 +205,12 @@ def encode_texts(df: DataFrame, tokenizer: str, text_col: str = "text", ids_col:
 
 def decode_ids(df: DataFrame, tokenizer: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """Add the text that the ids stand for; NULL for NULL ids."""
-    shared = df.sparkSession.sparkContext.broadcast(ByteBpe(tokenizer))
+    shared = share(df.sparkSession, ByteBpe(tokenizer))
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            yield pa.array([None if x is None else shared.value.decode(x) for x in ids.to_pylist()], pa.string())
+            yield pa.array([None if x is None else shared().decode(x) for x in ids.to_pylist()], pa.string())
 
     return df.withColumn(text_col, decode(F.col(ids_col)))
 
@@ -218,13 +219,13 @@ def round_trip_digests(df: DataFrame, tokenizer: str, text_col: str = "text") ->
     """Encode every whole text, decode its ids again, and add the number of
     tokens, the SHA-256 of the ids (decimal, joined by commas) and that of the
     decoded text. One pass in each task: the ids are never stored."""
-    shared = df.sparkSession.sparkContext.broadcast(Encoder(ByteBpe(tokenizer)))
+    shared = share(df.sparkSession, Encoder(ByteBpe(tokenizer)))
 
     @F.arrow_udf(DIGEST_TYPE)
     def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = shared.value.bpe
+        bpe = shared().bpe
         decimal = [str(i).encode() for i in range(len(bpe.tokens))]
-        for _, slices in _encoded(batches, shared.value):
+        for _, slices in _encoded(batches, shared()):
             rows = []
             for ids in (x.tolist() for part in slices for x in part):
                 rows.append((len(ids), sha256(b",".join(map(decimal.__getitem__, ids))).hexdigest(), sha256(bpe.decode(ids).encode()).hexdigest()))

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.sharing import share
 from shelfspark.llm.text_arrays import flat_bytes, gram_hashes, text_slices, word_bounds, word_hashes
 
 GRAM_WORDS = 4
@@ -137,14 +138,14 @@ def rare_grams(texts: DataFrame, items: Items, n: int) -> np.ndarray:
     """Which of the items' grams are rare, by the number of documents that hold
     each. An item's median is the measure, so an item that leaked into very
     many documents keeps its grams and only phrases common elsewhere go."""
-    shared = texts.sparkSession.sparkContext.broadcast(items)
+    shared = share(texts.sparkSession, items)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(len(shared.value.grams), np.int64)
+        held = np.zeros(len(shared().grams), np.int64)
         for batch in batches:
             for a, b in text_slices(batch.column(0)):
                 words, owner = text_words([t or b"" for t in batch.column(0).slice(a, b - a).to_pylist()])
-                at, gram = shared.value.hits(words, owner, n)
+                at, gram = shared().hits(words, owner, n)
                 pair = np.sort(owner[at] * len(held) + gram)
                 held += np.bincount(pair[np.append(True, np.diff(pair) != 0)[:len(pair)]] % max(len(held), 1), minlength=len(held))
         seen = np.flatnonzero(held)
@@ -181,7 +182,7 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, text_col: str = "text
     for rows in item_blocks(benchmark, item_id, item_text):
         items = Items.of(rows, n)
         rare = items.keep(rare_grams(df.select(F.encode(F.lower(text_col), "utf-8")), items, n))
-        parts.append(_matcher(df.sparkSession.sparkContext.broadcast(rare), n, min_score)(F.encode(F.lower(text_col), "utf-8")))
+        parts.append(_matcher(share(df.sparkSession, rare), n, min_score)(F.encode(F.lower(text_col), "utf-8")))
     return df.withColumn(out_col, reduce(F.concat, parts) if parts else F.array().cast(FOUND_TYPE))
 
 
@@ -192,10 +193,10 @@ def _matcher(shared, n: int, min_score: float):
         for texts in batches:
             rows = []
             for a, b in text_slices(texts):
-                for found in found_items([t or b"" for t in texts.slice(a, b - a).to_pylist()], shared.value, n, min_score):
+                for found in found_items([t or b"" for t in texts.slice(a, b - a).to_pylist()], shared(), n, min_score):
                     best = {}
                     for i, score, end in sorted(found, key=lambda x: x[1]):
-                        best[i] = {"item": shared.value.ids[i], "score": score, "last_word": end}
+                        best[i] = {"item": shared().ids[i], "score": score, "last_word": end}
                     rows.append([*best.values()])
             yield pa.array(rows, kind)
 

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfspark.llm.sharing import share
 from shelfspark.llm.text_arrays import flat_bytes, gram_hashes, mix, text_slices, word_bounds, word_hashes
 from shelfspark.session import scratch_path
 
@@ -198,12 +199,12 @@ def score_quality(df: DataFrame, model: QualityModel, text_col: str = "text", sc
     """Add the score (0 to 1, higher for better) of every whole text. NULL
     counts as empty; an empty text has a score like any other. A column named
     ``score_col`` is replaced."""
-    shared = df.sparkSession.sparkContext.broadcast(model)  # 2**BITS weights
+    shared = share(df.sparkSession, model)  # 2**BITS weights
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [shared.value.scores([t or b"" for t in texts.slice(a, b - a).to_pylist()]) for a, b in text_slices(texts)]
+            parts = [shared().scores([t or b"" for t in texts.slice(a, b - a).to_pylist()]) for a, b in text_slices(texts)]
             yield pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return df.withColumn(score_col, score(F.encode(F.col(text_col), "utf-8")))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfspark.llm.shared_files import read_file, write_file
+from shelfspark.llm.sharing import share
 from shelfspark.llm.text_arrays import every_other, text_slices
 
 MAGIC = b"TOKENS1\n"
@@ -171,11 +172,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, id_col: str
         spec = file.read()
     first_symbol = 1 + max(end_id, Tokenizer.from_str(spec).get_vocab_size() - 1)
     # A vocabulary. Workers keep what they broadcast, so later tasks know the pieces of earlier ones.
-    shared = docs.sparkSession.sparkContext.broadcast(PieceEncoder(spec))
+    shared = share(docs.sparkSession, PieceEncoder(spec))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, end = shared.value, TaskContext.get().partitionId(), np.array([end_id], "<u2")
+        encoder, part, end = shared(), TaskContext.get().partitionId(), np.array([end_id], "<u2")
         name = f"tokens-{part:06}.bin"
 
         def fill(out: BinaryIO) -> int:
