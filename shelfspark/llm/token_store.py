@@ -171,6 +171,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, id_col: str
     with open(tokenizer, encoding="utf-8") as file:
         spec = file.read()
     first_symbol = 1 + max(end_id, Tokenizer.from_str(spec).get_vocab_size() - 1)
+    if first_symbol >= SYMBOLS:
+        raise ValueError(f"ids of {first_symbol} and more don't fit these files")
     # A vocabulary. Workers keep what they broadcast, so later tasks know the pieces of earlier ones.
     shared = share(docs.sparkSession, PieceEncoder(spec))
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
