@@ -249,6 +249,18 @@ def test_token_files_hold_the_librarys_ids(spark, odd):
     assert token_store.token_digests(odd.limit(0), path, scratch_path(spark, "tokens")).count() == 0
 
 
+def test_pieces_have_the_librarys_ids():
+    path, r = f"{TOKENIZERS}/word_bpe_49k.json", random.Random(6)
+    parts = [" ", "  ", "\n", "\t", "a", "Bridge", "aaa", "'s", "é", "E\u0301", "\u0301", "1", "...", "<|endoftext|>", "\u00a0", "\x1c", "\x85", "中", "ΑΣ", "İ", "\0", "ﬁ"]
+    texts = ["".join(r.choice(parts) for _ in range(r.randint(0, 9))) for _ in range(6000)]
+    with open(path, encoding="utf-8") as file:
+        encoder = token_store.PieceEncoder(file.read())
+    library = Tokenizer.from_file(path)
+    for at in range(0, len(texts), 20):
+        for text, ids in zip(texts[at:at + 20], encoder.encode_batch(texts[at:at + 20]), strict=True):
+            assert library.encode(text, add_special_tokens=False).ids == ids.tolist(), text
+
+
 def test_grammar_expands_to_its_ids(tmp_path):
     r = np.random.default_rng(1)
     docs = [np.concatenate([np.tile(r.integers(0, 9, 5), 40), r.integers(0, 30, n), [1]]).astype("<u2") for n in range(0, 60, 3)] + [np.array([1] * 99, "<u2")]
