@@ -179,22 +179,30 @@ def container_hrefs(clean_html: Column, class_token: str = "image_container") ->
     its own ends before the next link, which its end tag shows."""
     opened = _open_tag("[a-z][a-z0-9]*", _has_token(class_token))
     pieces = F.filter(F.split(clean_html, f"(?=(?s:{opened}))"), lambda p: p.rlike("(?s)^" + opened))
+    # Only the short part up to the first link matters; each step is computed once.
+    heads = F.transform(pieces, lambda p: F.regexp_substr(p, F.lit("(?s)^.*?" + _open_tag("a"))))
     names = ["div", "article", "section", "li", "figure", "span", "p", "td"]
 
-    def inside(piece: Column) -> Column:
-        rest = F.regexp_replace(piece, "(?s)^" + opened, "")
-        tag = F.lower(F.regexp_extract(piece, r"^<([A-Za-z][A-Za-z0-9]*)", 1))
+    def inside(head: Column) -> Column:
+        rest = F.regexp_replace(head, "(?s)^" + opened, "")
+        tag = F.lower(F.regexp_extract(head, r"^<([A-Za-z][A-Za-z0-9]*)", 1))
         found = F.when(tag == names[0], _until_closed(rest, names[0]))
         for name in names[1:]:
             found = found.when(tag == name, _until_closed(rest, name))
         return found.otherwise(rest)
 
-    return F.filter(F.transform(pieces, lambda p: first_href(inside(p))), lambda h: h.isNotNull())
+    links = F.transform(F.filter(heads, lambda h: h.isNotNull()), inside)
+    tags = F.transform(links, lambda x: F.regexp_substr(x, F.lit("(?s)" + _open_tag("a") + "$")))
+    return F.filter(F.transform(tags, _href), lambda h: h.isNotNull())
 
 
 def first_href(fragment: Column) -> Column:
     """The decoded href of the first a element in a fragment, or NULL."""
-    tag = F.regexp_substr(fragment, F.lit("(?s)" + _open_tag("a")))
+    return _href(F.regexp_substr(fragment, F.lit("(?s)" + _open_tag("a"))))
+
+
+def _href(tag: Column) -> Column:
+    """The decoded href of an a element's start tag, or NULL."""
     before = r"(?is)^<a\b" + _ATTRS + r"*?\shref\s*=\s*"
     value = F.when(tag.rlike(before), F.regexp_substr(F.regexp_replace(tag, before, ""), F.lit(r"(?s)^(?:\"[^\"]*\"|'[^']*'|[^\s>]+)")))
     value = F.regexp_replace(value, r"(?s)^\"(.*)\"$|^'(.*)'$", "$1$2")
