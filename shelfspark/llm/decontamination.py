@@ -1,11 +1,12 @@
-"""Benchmark passages in training texts, found by rare n-grams and scored by
+"""Benchmark passages in training texts, found by shared n-grams and scored by
 Smith-Waterman alignment.
 
-All texts are scanned for the n-grams of the test items, first to count how
-many documents hold each, then to seed alignments with those that are rare
-for their item. The score is the best local alignment of words between item
-and document, so edited copies count as well. Test items are a small stated
-set: each task gets them in blocks of bounded size, and no text is shuffled.
+All texts are scanned for the n-grams of the test items. Every shared n-gram
+seeds an alignment, however many documents hold it, unless the words around it
+can't reach the least score. The score is the best local alignment of words
+between item and document, so edited copies count as well. Test items are a
+small stated set: each task gets them in blocks of bounded size, and no text is
+shuffled.
 """
 
 from __future__ import annotations
@@ -20,16 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfspark.llm.sharing import share
-from shelfspark.llm.text_arrays import flat_bytes, gram_hashes, text_slices, word_bounds, word_hashes
+from shelfspark.llm.text_arrays import PRIME, flat_bytes, gram_hashes, mix, text_slices, word_bounds, word_hashes
 
 GRAM_WORDS = 4
-#: A gram is rare for its item if at most this many times as many documents hold it as hold the item's median gram.
-RARITY = 10
 #: Share of the best possible alignment score from which a document holds the item.
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Test items that a task holds at once, in words.
 BLOCK_WORDS = 2_000_000
+#: Words of documents that are aligned at once.
+ALIGNED_WORDS = 400_000
 
 _BYTES = np.arange(256)
 #: ASCII letters and digits and all bytes of other characters make words.
@@ -46,13 +47,16 @@ def text_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass
 class Items:
-    """Test items as word hashes, and their n-grams sorted by hash."""
+    """Test items as word hashes, one after another from ``first`` on, their
+    n-grams sorted by hash, and the sorted keys of the words that each holds."""
 
     ids: list
-    words: list[np.ndarray]
+    words: np.ndarray
+    first: np.ndarray
     grams: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    held: np.ndarray
 
     @classmethod
     def of(cls, rows: list[tuple], n: int) -> Items:
@@ -61,11 +65,7 @@ class Items:
         whole = np.flatnonzero(owner[:len(grams)] == owner[n - 1:][:len(grams)])
         first = np.searchsorted(owner, np.arange(len(rows) + 1))
         order = whole[np.argsort(grams[whole], kind="stable")]
-        return cls([i for i, _ in rows], [words[a:b] for a, b in zip(first, first[1:], strict=False)],
-                   grams[order], owner[order], (order - first[owner[order]]))
-
-    def keep(self, kept: np.ndarray) -> Items:
-        return Items(self.ids, self.words, self.grams[kept], self.item[kept], self.place[kept])
+        return cls([i for i, _ in rows], words, first, grams[order], owner[order], order - first[owner[order]], np.unique(item_word_keys(owner, words)))
 
     def hits(self, words: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Each place in the texts where an item's gram stands, and the gram's number;
@@ -77,9 +77,22 @@ class Items:
         return np.repeat(at, many), np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
 
 
+def item_word_keys(item: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """A hash of each word together with an item's number."""
+    return mix(words + item.astype(np.uint64) * PRIME)
+
+
+def score_bound(held: np.ndarray) -> np.ndarray:
+    """The most that any alignment can score in each row, given which of its
+    words the item holds: every other word costs at least a mismatch or gap."""
+    total = np.cumsum(np.where(held, MATCH, max(MISMATCH, GAP)), axis=1)
+    return (total - np.minimum.accumulate(np.minimum(total, 0), axis=1)).max(axis=1)
+
+
 def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Best Smith-Waterman score of an item's words in each row of ``windows``
-    (0 stands for no word), and the column after the alignment's last word."""
+    (0 stands for no word), and the column after the alignment's last word.
+    ``item`` has a word, or a column with a word for each row, at each place."""
     width = windows.shape[1]
     steps = GAP * np.arange(width + 1)
     score, best, end = np.zeros((len(windows), width + 1), np.int64), np.zeros(len(windows), np.int64), np.zeros(len(windows), np.int64)
@@ -101,22 +114,35 @@ def found_items(texts: list[bytes], items: Items, n: int, min_score: float) -> l
     at, gram = items.hits(words, owner, n)
     item, out = items.item[gram], [[] for _ in texts]
     starts = np.searchsorted(owner, np.arange(len(texts) + 1))
-    sizes = np.array([len(w) for w in items.words])
+    sizes = np.diff(items.first)
     # Seeds of one text and item on nearly the same diagonal share a window.
     begin = at - items.place[gram]
     seeds = np.unique(np.stack([item, owner[at], (begin - starts[owner[at]]) // np.maximum(sizes[item] // 2, 1)]), axis=1) if len(at) else np.empty((3, 0), np.int64)
-    for i in np.unique(seeds[0]).tolist():
-        size = len(items.words[i])
-        step, mine = max(size // 2, 1), seeds[:, seeds[0] == i]
-        for part in np.array_split(mine, 1 + mine.shape[1] * size // 400_000, axis=1):
-            text, block = part[1], part[2]
-            place = starts[text][:, None] + (block * step - step)[:, None] + np.arange(size + 3 * step)
-            inside = (place >= starts[text][:, None]) & (place < starts[text + 1][:, None])
-            best, end = align(items.words[i], np.where(inside, words[np.clip(place, 0, len(words) - 1)], np.uint64(0)))
-            score = best / (MATCH * size)
-            for t, s, e in zip(text[score >= min_score].tolist(), score[score >= min_score].tolist(),
-                               (place[:, 0] - starts[text] + end)[score >= min_score].tolist(), strict=True):
-                out[t].append((i, s, e))
+    # Items of like length are aligned together.
+    seeds = seeds[:, np.argsort(sizes[seeds[0]], kind="stable")]
+    widths = sizes[seeds[0]] + 3 * np.maximum(sizes[seeds[0]] // 2, 1)
+    parts = np.flatnonzero(np.diff(np.cumsum(widths) // ALIGNED_WORDS) | np.diff(np.log2(widths).astype(int))) + 1
+    for number, text, block in np.split(seeds, parts, axis=1) if len(at) else []:
+        size = sizes[number]
+        step = np.maximum(size // 2, 1)
+        column = np.arange((size + 3 * step).max())
+        place = (starts[text] + block * step - step)[:, None] + column
+        inside = (place >= starts[text][:, None]) & (place < starts[text + 1][:, None]) & (column < (size + 3 * step)[:, None])
+        windows = np.where(inside, words[np.clip(place, 0, len(words) - 1)], np.uint64(0))
+        keys = item_word_keys(number[:, None], windows)
+        held = inside & (items.held[np.minimum(np.searchsorted(items.held, keys), len(items.held) - 1)] == keys)
+        near = np.flatnonzero(score_bound(held) / (MATCH * size) >= min_score)
+        if not len(near):
+            continue
+        row = np.arange(size[near].max())[:, None]
+        # 1 stands for no word of the item, which equals none of the text.
+        wanted = np.where(row < size[near], items.words[np.minimum(items.first[number[near]] + row, len(items.words) - 1)], np.uint64(1))
+        best, end = align(wanted[:, :, None], windows[near])
+        score = best / (MATCH * size[near])
+        good = score >= min_score
+        for t, i, s, e in zip(text[near][good].tolist(), number[near][good].tolist(), score[good].tolist(),
+                              (place[near, 0] - starts[text[near]] + end)[good].tolist(), strict=True):
+            out[t].append((i, s, e))
     return out
 
 
@@ -134,34 +160,6 @@ def item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[li
         yield block
 
 
-def rare_grams(texts: DataFrame, items: Items, n: int) -> np.ndarray:
-    """Which of the items' grams are rare, by the number of documents that hold
-    each. An item's median is the measure, so an item that leaked into very
-    many documents keeps its grams and only phrases common elsewhere go."""
-    shared = share(texts.sparkSession, items)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros(len(shared().grams), np.int64)
-        for batch in batches:
-            for a, b in text_slices(batch.column(0)):
-                words, owner = text_words([t or b"" for t in batch.column(0).slice(a, b - a).to_pylist()])
-                at, gram = shared().hits(words, owner, n)
-                pair = np.sort(owner[at] * len(held) + gram)
-                held += np.bincount(pair[np.append(True, np.diff(pair) != 0)[:len(pair)]] % max(len(held), 1), minlength=len(held))
-        seen = np.flatnonzero(held)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(held[seen])], names=["gram", "docs"])
-
-    counts = texts.mapInArrow(count, "gram long, docs long").groupBy("gram").agg(F.sum("docs").alias("docs")).toArrow()
-    docs = np.zeros(len(items.grams), np.int64)
-    docs[counts["gram"].to_numpy()] = counts["docs"].to_numpy()
-    order = np.lexsort([docs, items.item])
-    first = np.searchsorted(items.item[order], np.arange(len(items.ids)))
-    size = np.bincount(items.item, minlength=len(items.ids))
-    median = np.zeros(len(items.ids), np.int64)
-    median[size > 0] = docs[order][(first + size // 2)[size > 0]]
-    return docs <= RARITY * (median[items.item] + 1)
-
-
 FOUND_TYPE = "array<struct<item:bigint,score:double,last_word:bigint>>"
 
 
@@ -180,9 +178,7 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, text_col: str = "text
         raise TypeError(f"{text_col} isn't text")
     parts = []
     for rows in item_blocks(benchmark, item_id, item_text):
-        items = Items.of(rows, n)
-        rare = items.keep(rare_grams(df.select(F.encode(F.lower(text_col), "utf-8")), items, n))
-        parts.append(_matcher(share(df.sparkSession, rare), n, min_score)(F.encode(F.lower(text_col), "utf-8")))
+        parts.append(_matcher(share(df.sparkSession, Items.of(rows, n)), n, min_score)(F.encode(F.lower(text_col), "utf-8")))
     return df.withColumn(out_col, reduce(F.concat, parts) if parts else F.array().cast(FOUND_TYPE))
 
 

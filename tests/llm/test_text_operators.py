@@ -167,6 +167,23 @@ def test_copied_and_edited_test_items_are_found(spark):
     assert decontamination.benchmark_matches(table(spark, [(1, "a")]), benchmark.limit(0)).first().matches == []
 
 
+def test_edited_test_items_are_found_in_any_number_of_documents(spark):
+    words = [f"w{j}" for j in range(38)]
+    # Made up for the test: every fourth word is changed but for one stretch.
+    edited = " ".join("new" if j % 4 == 3 and j != 19 else w for j, w in enumerate(words))
+    benchmark = spark.createDataFrame([(1, " ".join(words)), (2, prose(9))], "item_id long, text string")
+    docs = table(spark, [(i, f"{prose(i, 20)} {edited} {prose(i + 50, 20)}") for i in range(40)])
+    found = decontamination.benchmark_matches(docs, benchmark).collect()
+    assert [[m.item for m in r.matches] for r in found] == [[1]] * 40
+
+
+def test_no_alignment_beats_its_bound():
+    r = np.random.default_rng(4)
+    for _ in range(50):
+        item, windows = r.integers(1, 9, 9).astype(np.uint64), r.integers(0, 16, (5, 20)).astype(np.uint64)
+        assert (decontamination.align(item, windows)[0] <= decontamination.score_bound(np.isin(windows, item))).all()
+
+
 def test_alignment_equals_the_plain_recurrence():
     r = np.random.default_rng(3)
     for _ in range(30):
