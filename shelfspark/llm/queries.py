@@ -58,14 +58,14 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
 def uniform_shards(spark: SparkSession, root: str) -> DataFrame:
     """A uniform shuffle of all documents into eight shards of equal counts.
 
-    Only each text's size and CRC-32 travel. Shards don't depend on the text,
-    so equal texts lie in different ones, and another number of shards deals
-    all documents anew.
+    Whole texts travel; size and CRC-32 are those of the texts in the shards.
+    Shards don't depend on the text, so equal texts lie in different ones, and
+    another number of shards deals all documents anew.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = read_table(spark, root, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shard_rows(rows, 8).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    return shard_rows(read_table(spark, root, "documents").select("doc_id", "text"), 8).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def token_files(spark: SparkSession, root: str) -> DataFrame:

@@ -10,10 +10,11 @@ from hashlib import sha1, sha256
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfspark.llm import bpe_codec, decontamination, license_scan, quality_classifier, sharding, simhash_dedup, token_counts, token_store, warc, winnowing
+from shelfspark.llm import bpe_codec, decontamination, license_scan, quality_classifier, queries, sharding, simhash_dedup, token_counts, token_store, warc, winnowing
 from shelfspark.session import scratch_path
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -93,6 +94,16 @@ def test_shards_are_exact_and_gapless(spark, total):
     assert len(rows) == total and all(s == [*range(len(s))] for s in sizes) and max(map(len, sizes)) - min(map(len, sizes)) <= 1
 
 
+def test_shard_digests_show_a_text_altered_on_the_way(spark, tmp_path, monkeypatch):
+    texts = {1: "one", 2: "", 3: None, 4: "é two"}
+    spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    digests = lambda: {r.doc_id: (r.size, r.text_crc32) for r in queries.uniform_shards(spark, str(tmp_path)).collect()}
+    expected = lambda end: {i: (len(b := ((t or "") + end).encode()) + 1, zlib.crc32(b)) for i, t in texts.items()}
+    assert digests() == expected("")
+    monkeypatch.setattr(queries, "shard_rows", lambda df, n: sharding.shard_rows(df, n).withColumn("text", F.concat(F.coalesce("text", F.lit("")), F.lit("!"))))
+    assert digests() == expected("!")
+
+
 def test_large_draws_keep_their_sum():
     left = np.array([900_000_000, 700_000_000, 5])
     drawn = sharding.draw_counts(np.random.default_rng(1), left, 4000)
