@@ -312,6 +312,30 @@ def test_licence_notices_are_told_from_prose(spark):
     assert found == {(3, "MIT"), (4, "GPL-3.0"), (42, "CC-BY-NC-4.0")}
 
 
+@pytest.fixture(scope="module")
+def license_model(spark):
+    return license_scan.train_license_model(table(spark, [(i, prose(i)) for i in range(40)]))
+
+
+def test_licence_versions_and_unknown_licences(spark, license_model):
+    lines = {"All rights reserved.": "all-rights-reserved", "Released under the ISC License.": "ISC",
+             "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+             "This work is licensed under the GNU General Public License, version 7.": "unknown",
+             "Released under the Old Mill License.": "unknown", "Licensed under CC BY-NC-SA 3.0.": "CC-BY-NC-SA-3.0",
+             "The rights of the mill and its licence are old.": None}
+    docs = table(spark, [(i, prose(i) + "\n" + line) for i, line in enumerate(lines)])
+    found = {r.doc_id: r.family for r in license_scan.license_notices(docs, license_model).collect()}
+    assert [found.get(i) for i in range(len(lines))] == [*lines.values()]
+
+
+def test_every_known_notice_is_found_as_its_family(spark, license_model):
+    known = license_scan.TEMPLATES
+    docs = table(spark, [(i, notice) for i, (_, notice) in enumerate(known)])
+    found = {r.doc_id: r.family for r in license_scan.license_notices(docs, license_model).collect()}
+    assert [found.get(i) for i in range(len(known))] == [family for family, _ in known]
+
+
 def test_archives_hold_every_page_once(spark):
     html = ["<p>a</p>", "<p>b</p>\r\n\r\nWARC/1.1", None, "", "<p>a</p>", "é" * 70_000, "<p>a</p>"]  # made-up pages
     pages = spark.createDataFrame([(i, None if i == 1 else f"http://example.org/ {i}\r\n", h, "x") for i, h in enumerate(html)] + [(None, None, "<p>a</p>", None), (None, None, "alone", None)],
