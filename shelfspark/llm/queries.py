@@ -13,6 +13,7 @@ from shelfspark.llm.bpe_codec import round_trip_digests
 from shelfspark.llm.decontamination import benchmark_matches
 from shelfspark.llm.license_scan import license_notices, train_license_model
 from shelfspark.llm.quality_classifier import THRESHOLD, fit_on_labels, held_out, score_quality
+from shelfspark.llm.sequence_packing import pack_texts, packed_sequences, piece_digests
 from shelfspark.llm.sharding import shard_rows
 from shelfspark.llm.simhash_dedup import near_duplicate_groups
 from shelfspark.llm.token_counts import add_token_counts
@@ -94,3 +95,9 @@ def licence_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every paragraph of the documents that is a licence notice, with its family."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return license_notices(docs, train_license_model(docs))
+
+
+def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 tokens, and list the pieces that each holds."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return piece_digests(packed_sequences(pack_texts(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2)))
