@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.bpe_codec import round_trip_digests
+from shelfspark.llm.collocations import phrase_collocations
 from shelfspark.llm.decontamination import benchmark_matches
 from shelfspark.llm.license_scan import license_notices, train_license_model
 from shelfspark.llm.quality_classifier import THRESHOLD, fit_on_labels, held_out, score_quality
@@ -101,3 +102,8 @@ def sequence_packing(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens, and list the pieces that each holds."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return piece_digests(packed_sequences(pack_texts(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2)))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrase_collocations(read_table(spark, root, "documents"))
