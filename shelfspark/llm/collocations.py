@@ -28,7 +28,7 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 #: Longest phrase in words.
 DEPTH = 4
 #: Suffixes that a task holds at a time, when it counts equal ones and when it builds a subtree.
-BUDGET = 2_000_000
+BUDGET = 1_000_000
 #: At most this many first words are extended.
 MOST_EXTENDED = 100_000
 #: A table of this many bits says which words are frequent; a word that shares a bit is only counted in vain.
