@@ -60,8 +60,13 @@ CUTS = "array<struct<level:int,x:bigint,y:bigint>>"
 
 
 def _levels(levels: int, below: bool) -> Column:
-    """The levels of the recursion at which a position lies below the cut of its block, or above it."""
-    return F.array_compact(F.array(*[F.when((F.col("pos").bitwiseAND(1 << k) != 0) == below, k) for k in range(levels)]).cast(LEVELS))
+    """The levels of the recursion at which a position lies below the cut of its
+    block, or above a cut that its conversation reaches."""
+    def side(k: int) -> Column:
+        lower = F.col("pos").bitwiseAND(1 << k) != 0
+        return lower if below else ~lower & (F.expr(f"shiftleft(shiftright(pos, {k}) + 1, {k})") < F.col("n_turns"))
+
+    return F.array_compact(F.array(*[F.when(side(k), k) for k in range(levels)]).cast(LEVELS))
 
 
 def _block() -> Column:
