@@ -1,214 +1,169 @@
-"""Field extraction from stored shop pages, as Spark column expressions.
-
-Pages are loose HTML: upper-case tags, single-quoted or unquoted
-attributes, unclosed ``<p>``, comments holding decoy product blocks and
-scripts holding markup. Extraction uses Java regular expressions inside
-the JVM, so no page is shipped to Python:
-
-1. comments and scripts are removed (an unclosed one runs to the end);
-2. the wanted element is located by tag name (any case) and class, and ends
-   where its own end tag stands, whatever elements lie within it;
-3. inner tags are removed and HTML entities decoded exactly once.
-
-A ``<p>`` ends at ``</p>`` or where HTML closes it implicitly: at the next
-block element or the end of its parent.
+"""What stored shop pages say, as Spark columns.
+
+Pages are loose HTML: upper-case tags, any quoting, unclosed ``<p>``, comments
+with decoy product blocks, scripts that hold markup. Which link or price
+belongs to an element depends on where the element ends, and nesting is beyond
+Spark's expressions. So a page's tags are read once, in an Arrow-batched
+function beside the scan, into a list of elements in document order with their
+depth and content; every field is then a lookup in that list. Character
+references are decoded once, as browsers do.
 """
 
 from __future__ import annotations
 
-import json
-from html.entities import html5
+import re
+import sys
+from collections import Counter
+from collections.abc import Callable, Iterator
+from html import unescape
+from typing import Any, NamedTuple
 
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NOT_MARKUP = r"(?is)<!--.*?(?:-->|$)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|$)"
-# The rest of a tag after its name; quoted attribute values may hold '>'.
-_ATTRS = r"(?:[^>\"'\s]++|\s|\"[^\"]*+\"|'[^']*+')"
-_TAG = r"(?s)<" + _ATTRS + r"*+>"
-_REFERENCE = r"^&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|[A-Za-z][A-Za-z0-9]*);"
-# Where an unclosed <p> ends: its own end tag, a following block element,
-# or the end of its parent.
-_P_END = (r"(?=</(?i:p)\s*>|<(?i:p|div|ul|ol|li|h[1-6]|table|section|article|aside|header"
-          r"|footer|form|blockquote|pre|hr)\b|</(?i:div|li|ul|ol|section|article|aside|header"
-          r"|footer|body|html)\s*>|$)")
-
-
-def _class_attr(value_regex: str) -> str:
-    """A class attribute whose whole value matches ``value_regex``, quoted
-    with either quote or unquoted."""
-    return (r"\s(?i:class)\s*=\s*(?:\"" + value_regex + r"\"|'" + value_regex + r"'|"
-            + value_regex + r"(?=[\s>/]))")
-
-
-def _has_token(token: str) -> str:
-    """Class attribute value regex holding ``token`` among its words."""
-    return r"(?:[^\"'>]*?\s)?" + token + r"(?:\s[^\"'>]*)?"
-
-
-def strip_markup(html: Column) -> Column:
-    """Remove comments, scripts and styles; none of them is page content."""
-    return F.regexp_replace(html, _NOT_MARKUP, "")
-
-
-def _named_characters() -> Column:
-    """A map from the names of HTML's character references to their characters."""
-    names = {name[:-1]: chars for name, chars in html5.items() if name.endswith(";")}
-    return F.from_json(F.lit(json.dumps(names)), "map<string,string>")
-
-
-def decode_entities(text: Column) -> Column:
-    """Decode HTML character references exactly once.
-
-    The text is split before each '&', and a piece that begins with a reference
-    has it replaced, so what one reference gives is never read as another.
-    Unknown references stay as they are; text without '&' (most values) is left
-    alone."""
-    def piece(p: Column) -> Column:
-        ref = F.regexp_extract(p, _REFERENCE, 1)
-        code = F.when(F.lower(F.substring(ref, 2, 1)) == "x", F.conv(F.substring(ref, 3, 8), 16, 10).cast("long")) \
-            .otherwise(F.substring(ref, 2, 8).try_cast("long"))
-        valid = (code > 0) & (code <= 0x10FFFF) & ~((code >= 0xD800) & (code <= 0xDFFF))
-        char = F.when(~ref.startswith("#"), F.try_element_at(_named_characters(), ref)).when(
-            valid, F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"))
-        return F.coalesce(F.concat(char, F.substr(p, F.length(ref) + 3)), p)
-
-    pieces = F.transform(F.split(text, "(?=&)"), piece)
-    return F.when(text.contains("&"), F.array_join(pieces, "")).otherwise(text)
-
-
-def element_text(fragment: Column) -> Column:
-    """Text of an HTML fragment: tags removed, entities decoded."""
-    text = F.when(fragment.contains("<"), F.regexp_replace(fragment, _TAG, "")).otherwise(fragment)
-    return decode_entities(text)
-
-
-def _open_tag(name: str, class_value_regex: str | None = None) -> str:
-    """A start tag by name (any case) and, if given, its class value."""
-    wanted = "" if class_value_regex is None else _ATTRS + "*?" + _class_attr(class_value_regex)
-    return rf"<(?i:{name})\b" + wanted + _ATTRS + r"*+>"
-
-
-def _until_closed(rest: Column, name: str) -> Column:
-    """``rest`` follows the start tag of an element called ``name``: the part
-    before its end tag, skipping those of inner elements of the same name.
-
-    The text is split before each start and end tag of that name; the depth
-    falls below zero at the one that closes the element."""
-    pieces = F.split(rest, rf"(?i)(?=</?{name}\b)")
-    zero = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("inside"))
-
-    def step(at: Column, piece: Column) -> Column:
-        lower = F.lower(F.substring(piece, 1, len(name) + 2))
-        depth = at["depth"] + F.when(lower == f"</{name}", -1).when(lower.startswith(f"<{name}"), 1).otherwise(0)
-        return F.when(at["depth"] < 0, at).otherwise(
-            F.struct(depth.alias("depth"), (at["inside"] + F.when(depth < 0, 0).otherwise(1)).alias("inside")))
-
-    return F.array_join(F.slice(pieces, F.lit(1), F.aggregate(pieces, zero, step)["inside"]), "")
-
-
-def _first_element(html: Column, name: str, class_value_regex: str | None = None) -> Column:
-    """Inner HTML of the first such element, or NULL."""
-    found = F.regexp_substr(html, F.lit("(?s)" + _open_tag(name, class_value_regex) + ".*"))
-    return _until_closed(F.regexp_replace(found, "(?s)^" + _open_tag(name), ""), name)
-
-
-def main_block(clean_html: Column) -> Column:
-    """Inner HTML of the first div whose class is exactly
-    'col-sm-6 product_main', or NULL."""
-    return _first_element(clean_html, "div", r"col-sm-6 product_main")
-
-
-def breadcrumb(clean_html: Column) -> Column:
-    """Inner HTML of the first breadcrumb list, or NULL."""
-    return _first_element(clean_html, "ul", _has_token("breadcrumb"))
-
-
-def _p_with(block: Column, class_value_regex: str) -> Column:
-    open_tag = _open_tag("p", class_value_regex)
-    whole = F.regexp_substr(block, F.lit("(?s)" + open_tag + ".*?" + _P_END))
-    return F.regexp_replace(whole, "(?s)^" + open_tag, "")
-
-
-def extract_name(block: Column) -> Column:
-    """Text of the block's first h1, inner tags removed, not trimmed."""
-    return element_text(_first_element(block, "h1"))
-
-
-def extract_category(breadcrumb_list: Column, level: int = 3) -> Column:
-    """Trimmed text of item ``level`` of a breadcrumb list."""
-    items = F.regexp_extract_all(
-        breadcrumb_list, F.lit(r"(?s)" + _open_tag("li") + r"(.*?)(?=</(?i:li)\s*>|<(?i:li)\b|$)"), 1)
-    item = F.try_element_at(items, F.lit(level))
-    return trim_text(element_text(item))
-
-
-def extract_stars(block: Column) -> Column:
-    """Second class word of the block's first p with class word
-    'star-rating'."""
-    tag = F.regexp_substr(block, F.lit("(?s)" + _open_tag("p", _has_token("star-rating"))))
-    attr = r"(?s)\s(?i:class)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))"
-    value = F.concat(*[F.regexp_extract(tag, attr, i) for i in (1, 2, 3)])
-    words = F.split(F.regexp_replace(value, r"(?U)^\s+|\s+$", ""), r"(?U)\s+")
-    return F.when(tag.isNotNull(), F.try_element_at(words, F.lit(2)))
-
-
-def extract_price(block: Column) -> Column:
-    """Text of the block's first p with class word 'price_color', less its
-    first character (the currency sign)."""
-    text = element_text(_p_with(block, _has_token("price_color")))
-    return F.substring(text, 2, 1 << 30)
-
-
-def extract_availability(block: Column) -> Column:
-    """First 8 characters of the trimmed text of the block's p whose class
-    is exactly 'instock availability'."""
-    text = trim_text(element_text(_p_with(block, r"instock availability")))
-    return F.substring(text, 1, 8)
-
-
-def trim_text(c: Column) -> Column:
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-
-
-def container_hrefs(clean_html: Column, class_token: str = "image_container") -> Column:
-    """For each element whose class holds ``class_token``, in document order,
-    the href of its first a element; elements without one are skipped.
-
-    The page is split before each such element. An element without a link of
-    its own ends before the next link, which its end tag shows."""
-    opened = _open_tag("[a-z][a-z0-9]*", _has_token(class_token))
-    pieces = F.filter(F.split(clean_html, f"(?=(?s:{opened}))"), lambda p: p.rlike("(?s)^" + opened))
-    # Only the short part up to the first link matters; each step is computed once.
-    heads = F.transform(pieces, lambda p: F.regexp_substr(p, F.lit("(?s)^.*?" + _open_tag("a"))))
-    names = ["div", "article", "section", "li", "figure", "span", "p", "td"]
-
-    def inside(head: Column) -> Column:
-        rest = F.regexp_replace(head, "(?s)^" + opened, "")
-        tag = F.lower(F.regexp_extract(head, r"^<([A-Za-z][A-Za-z0-9]*)", 1))
-        found = F.when(tag == names[0], _until_closed(rest, names[0]))
-        for name in names[1:]:
-            found = found.when(tag == name, _until_closed(rest, name))
-        return found.otherwise(rest)
-
-    links = F.transform(F.filter(heads, lambda h: h.isNotNull()), inside)
-    tags = F.transform(links, lambda x: F.regexp_substr(x, F.lit("(?s)" + _open_tag("a") + "$")))
-    return F.filter(F.transform(tags, _href), lambda h: h.isNotNull())
-
-
-def first_href(fragment: Column) -> Column:
-    """The decoded href of the first a element in a fragment, or NULL."""
-    return _href(F.regexp_substr(fragment, F.lit("(?s)" + _open_tag("a"))))
-
-
-def _href(tag: Column) -> Column:
-    """The decoded href of an a element's start tag, or NULL."""
-    before = r"(?is)^<a\b" + _ATTRS + r"*?\shref\s*=\s*"
-    value = F.when(tag.rlike(before), F.regexp_substr(F.regexp_replace(tag, before, ""), F.lit(r"(?s)^(?:\"[^\"]*\"|'[^']*'|[^\s>]+)")))
-    value = F.regexp_replace(value, r"(?s)^\"(.*)\"$|^'(.*)'$", "$1$2")
-    return decode_entities(value)
-
-
-def next_href(clean_html: Column) -> Column:
-    """The href of the a inside the first li of class 'next', or NULL."""
-    return first_href(_first_element(clean_html, "li", _has_token("next")))
+# The Python code of this module runs inside tasks; executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+NOT_CONTENT = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: A start or end tag; quoted attribute values may hold '>'.
+TAG = re.compile(r"<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>", re.S | re.I)
+ATTRIBUTE = re.compile(r"([^\s=/\"']+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']+)))?")
+#: Elements that never have content.
+VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that end a paragraph left open.
+ENDS_P = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
+
+
+class Element(NamedTuple):
+    """``begin`` and ``end`` bound the content between its tags in the page's
+    text; ``after`` is the place in the page's list at which the elements inside
+    it end."""
+
+    name: str
+    depth: int
+    tag: str
+    begin: int
+    end: int
+    after: int
+
+    def attribute(self, name: str) -> str | None:
+        """The decoded value; the last one if it is given twice."""
+        found = [m for m in ATTRIBUTE.finditer(self.tag) if m[1].lower() == name]
+        return unescape(found[-1][2] or found[-1][3] or found[-1][4] or "") if found else None
+
+
+class Page(NamedTuple):
+    """A page without comments and scripts, and its elements in document order."""
+
+    text: str
+    elements: list[Element]
+
+    def where(self, name: str | None = None, token: str | None = None, value: str | None = None, inside: int | None = None) -> Iterator[int]:
+        """Places of the elements of a name, with a word in their class or with
+        exactly that class, in the whole page or inside one element."""
+        for i in range(0 if inside is None else inside + 1, len(self.elements) if inside is None else self.elements[inside].after):
+            element = self.elements[i]
+            if name in (None, element.name):
+                kind = None if token is value is None else element.attribute("class") or ""
+                if (token is None or token in kind.split()) and (value is None or value == kind):
+                    yield i
+
+    def content(self, i: int) -> str:
+        """The text of an element, without tags."""
+        return element_text(self.text[self.elements[i].begin:self.elements[i].end])
+
+
+def read_page(html: str) -> Page:
+    """List all elements of a page in one pass over its tags.
+
+    An end tag closes the nearest open element of its name with all inside it,
+    and is ignored if there is none. What is never closed runs to the end of its
+    parent; a paragraph also ends at a block, a list item at the next one."""
+    page = NOT_CONTENT.sub("", html)
+    found, spans, stack, count = [], [], [], Counter()
+
+    def close(name: str, at: int) -> None:
+        while True:
+            last = stack.pop()
+            count[found[last][0]] -= 1
+            spans[last][1:] = at, len(found)
+            if found[last][0] == name:
+                return
+
+    for tag in TAG.finditer(page):
+        name = tag[2].lower()
+        if tag[1]:
+            if count[name]:
+                close(name, tag.start())
+            continue
+        if name in ENDS_P and count["p"]:
+            close("p", tag.start())
+        if name == "li" and count["li"]:
+            around = next(found[i][0] for i in reversed(stack) if found[i][0] in ("li", "ul", "ol"))
+            if around == "li":
+                close("li", tag.start())
+        found.append((name, len(stack), tag[3]))
+        spans.append([tag.end(), tag.end(), len(found)])
+        if name not in VOID and not tag[3].endswith("/"):
+            stack.append(len(found) - 1)
+            count[name] += 1
+    for i in stack:
+        spans[i][1:] = len(page), len(found)
+    return Page(page, [Element(*tag, *span) for tag, span in zip(found, spans, strict=True)])
+
+
+def element_text(content: str) -> str:
+    """The text of an element's content: tags removed, references decoded once."""
+    return unescape(TAG.sub("", content) if "<" in content else content)
+
+
+def product_links(html: str, token: str = "image_container") -> list[str]:
+    """The href of the first link inside each element of that class."""
+    page = read_page(html)
+    links = [next(page.where("a", inside=i), None) for i in page.where(token=token)]
+    return [href for i in links if i is not None and (href := page.elements[i].attribute("href")) is not None]
+
+
+def next_link(html: str) -> str | None:
+    """The href of the link in the first list item of class 'next'."""
+    page = read_page(html)
+    item = next(page.where("li", token="next"), None)
+    link = None if item is None else next(page.where("a", inside=item), None)
+    return None if link is None else page.elements[link].attribute("href")
+
+
+def book_fields(html: str, level: int = 3) -> dict[str, str | None]:
+    """The fields of a detail page; those without an element are left out.
+
+    All but the category come from the main product block. The category is item
+    ``level`` of the breadcrumb list."""
+    page, out = read_page(html), {}
+    crumbs = next(page.where("ul", token="breadcrumb"), None)
+    items = [] if crumbs is None else [*page.where("li", inside=crumbs)]
+    if len(items) >= level:
+        out["category"] = page.content(items[level - 1]).strip()
+    main = next(page.where("div", value="col-sm-6 product_main"), None)
+    if main is None:
+        return out
+    first = lambda *a, **k: next(page.where(*a, inside=main, **k), None)
+    if (title := first("h1")) is not None:
+        out["name"] = page.content(title)
+    if (rating := first("p", token="star-rating")) is not None:
+        out["stars"] = next(iter(page.elements[rating].attribute("class").split()[1:]), None)
+    if (price := first("p", token="price_color")) is not None:
+        out["price"] = page.content(price)[1:]  # after the currency sign
+    if (stock := first("p", value="instock availability")) is not None:
+        out["availability"] = page.content(stock).strip()[:8]
+    return out
+
+
+def from_page(read: Callable[[str], Any], html: Column, kind: str) -> Column:
+    """What ``read`` finds in each page, as a column of type ``kind``; NULL for NULL."""
+    @F.arrow_udf(kind)
+    def column(pages: pa.Array) -> pa.Array:
+        return pa.array([None if p is None else read(p) for p in pages.to_pylist()], arrow)
+
+    arrow = {"string": pa.string(), "array<string>": pa.list_(pa.string())}.get(kind) or pa.struct([(f.split(":")[0], pa.string()) for f in kind[7:-1].split(",")])
+    return column(html)

@@ -1,6 +1,6 @@
 """Join helpers.
 
-``join_on`` joins on key columns where NULL matches NULL (a NULL category is
+``join_few`` sends a small side to every task after counting it. ``join_on`` joins on key columns where NULL matches NULL (a NULL category is
 its own group everywhere in the catalogue). Spark plans ``<=>`` keys as an
 ordinary equi-join, so adaptive execution still picks broadcast or
 sort-merge at run time from the measured sizes and splits skewed partitions.
@@ -31,3 +31,16 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
         for k in keys:
             joined = joined.withColumn(k, F.coalesce(left[k], F.col(f"__r_{k}")))
     return joined.drop(*[f"__r_{k}" for k in keys])
+
+
+#: Rows of short keys that may be sent to every task, about 100 MB.
+FEW_ROWS = 1_000_000
+
+
+def join_few(left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join wide rows with a stored table of short ones.
+
+    ``right`` is counted: up to ``FEW_ROWS`` rows are broadcast, so ``left`` stays
+    where it is read; more take a shuffled join."""
+    few = right.limit(FEW_ROWS + 1).count() <= FEW_ROWS
+    return left.join(F.broadcast(right) if few else right, on, how)

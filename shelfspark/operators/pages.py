@@ -2,11 +2,10 @@
 product links of listing pages, the fields of detail pages, and reports on
 crawl coverage and health.
 
-A fetch is usable when its status is 200 and its body is not empty. Each
-URL's latest usable fetch is picked with one grouped ``max`` over a struct
-ordered (fetched_at, body length, body); the aggregate keeps one candidate
-per URL per partition before the shuffle, so a URL fetched many times never
-gathers its fetches in one place.
+A fetch is usable when its status is 200 and its body is not empty. Which
+fetch of a URL counts is decided from short columns, with one grouped ``max``
+that keeps one candidate per URL per partition before the shuffle. Page bodies
+are read beside the scan, or only once their fetch is chosen.
 """
 
 from __future__ import annotations
@@ -18,7 +17,9 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions import html as H
 from shelfspark.functions.text import parse_plain_decimal, utc_date
+from shelfspark.operators.joins import join_few
 from shelfspark.operators.sequence import neighbour_values
+from shelfspark.session import checkpoint_dir
 
 LISTING_URL = r"/page-([0-9]+)\.html$"
 DETAIL_URL = r"/index\.html$"
@@ -51,22 +52,38 @@ def base_url(url: Column) -> Column:
     return F.regexp_extract(url, r"^(.*/)", 1)
 
 
-def latest_usable(pages: DataFrame) -> DataFrame:
-    """(url, fetched_at, html): the latest usable fetch of each URL."""
-    best = (pages.where(usable(pages))
-            .groupBy("url")
-            .agg(F.max(F.struct("fetched_at", F.length("html").alias("n"), "html")).alias("b")))
-    return best.select("url", F.col("b.fetched_at").alias("fetched_at"), F.col("b.html").alias("html"))
+def body_size(html: Column) -> Column:
+    return F.coalesce(F.length(html), F.lit(-1))
+
+
+def latest_fetches(pages: DataFrame, *reports: Column) -> DataFrame:
+    """(url, fetched_at, status, n, reports...): the latest fetch of each URL
+    (ties: the higher status, then the longer body), found without its body."""
+    short = pages.select("url", "fetched_at", "status", body_size(F.col("html")).alias("n"))
+    best = short.groupBy("url").agg(F.max(F.struct("fetched_at", "status", "n")).alias("b"), *reports)
+    return best.select("url", "b.*", *[c for c in best.columns if c not in ("url", "b")])
+
+
+def with_bodies(pages: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Add ``html`` to chosen fetches; of several bodies, the greatest.
+
+    The stored pages are read again and only bodies of chosen fetches leave the
+    scan, as long as the fetches are few enough to be sent to every task."""
+    checkpoint_dir(pages.sparkSession)
+    chosen = fetches.checkpoint()
+    keys = chosen.select(F.struct("url", "fetched_at", "status", "n").alias("fetch"))
+    bodies = pages.select(F.struct("url", "fetched_at", "status", body_size(F.col("html")).alias("n")).alias("fetch"), "html")
+    found = join_few(bodies, keys, "fetch", "left_semi").groupBy("fetch.url").agg(F.max("html").alias("html"))
+    return chosen.join(found, "url")
 
 
 def latest_cut(pages: DataFrame, cuts: dict[str, Column]) -> DataFrame:
     """(url, fetched_at, cuts...): what ``cuts`` take from the latest fetch of
     each URL (ties: the longer body, then the greater cuts).
 
-    The cuts are made beside the scan from ``clean``, the page without comments
-    and scripts, so only short fragments are shuffled, never a page body."""
-    clean = pages.select("url", "fetched_at", F.length("html").alias("n"), H.strip_markup(F.col("html")).alias("clean"))
-    cut = clean.select("url", "fetched_at", "n", *[c.alias(name) for name, c in cuts.items()])
+    The cuts are made beside the scan, so only short values are shuffled, never
+    a page body."""
+    cut = pages.select("url", "fetched_at", F.length("html").alias("n"), *[c.alias(name) for name, c in cuts.items()])
     best = cut.groupBy("url").agg(F.max(F.struct("fetched_at", "n", *cuts)).alias("b"))
     return best.select("url", "b.fetched_at", *[f"b.{name}" for name in cuts])
 
@@ -81,7 +98,7 @@ def listing_pages(pages: DataFrame, **cuts: Column) -> DataFrame:
 def listing_links(pages: DataFrame) -> DataFrame:
     """(page_no, pos, url, listing_fetched_at): product links in page and
     document order; a URL listed twice gives two rows."""
-    lp = listing_pages(pages, hrefs=H.container_hrefs(F.col("clean")))
+    lp = listing_pages(pages, hrefs=H.from_page(H.product_links, F.col("html"), "array<string>"))
     exploded = lp.select("page_no", base_url(F.col("url")).alias("base"),
                          F.col("fetched_at").alias("listing_fetched_at"),
                          F.posexplode("hrefs").alias("i", "href"))
@@ -89,27 +106,16 @@ def listing_links(pages: DataFrame) -> DataFrame:
                            F.concat("base", "href").alias("url"), "listing_fetched_at")
 
 
-#: The parts of a detail page that hold its fields.
-DETAIL_CUTS = {"main": H.main_block, "crumbs": H.breadcrumb}
+def field_values(html: Column) -> Column:
+    """The five product fields of a detail page as a struct."""
+    return H.from_page(H.book_fields, html, f"struct<{','.join(f'{c}:string' for c in FIELD_COLUMNS)}>")
 
 
 def extract_fields(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Add the five product fields extracted from ``html``."""
     keep = keep if keep is not None else pages.columns
-    clean = pages.select(*keep, H.strip_markup(F.col("html")).alias("_clean"))
-    return fields_of_cuts(clean.select(*keep, *[cut(F.col("_clean")).alias(name) for name, cut in DETAIL_CUTS.items()]), keep)
-
-
-def fields_of_cuts(cuts: DataFrame, keep: list[str]) -> DataFrame:
-    """The five product fields, from the main block and the breadcrumb."""
-    return cuts.select(
-        *keep,
-        H.extract_name(F.col("main")).alias("name"),
-        H.extract_category(F.col("crumbs")).alias("category"),
-        H.extract_stars(F.col("main")).alias("stars"),
-        H.extract_price(F.col("main")).alias("price"),
-        H.extract_availability(F.col("main")).alias("availability"),
-    )
+    found = pages.select(*keep, field_values(F.col("html")).alias("_fields"))
+    return found.select(*keep, *[F.col(f"_fields.{c}").alias(c) for c in FIELD_COLUMNS])
 
 
 def book_fields(pages: DataFrame) -> DataFrame:
@@ -121,9 +127,11 @@ def book_fields(pages: DataFrame) -> DataFrame:
 def link_page_lookup(pages: DataFrame) -> DataFrame:
     """Every link with the latest usable fetch of exactly its URL; NULL
     fetched_at and html mark a missing page. Repeated links stay."""
-    links = listing_links(pages)
-    fetched = latest_usable(pages)
-    joined = links.join(fetched, on="url", how="left")
+    checkpoint_dir(pages.sparkSession)
+    links = listing_links(pages).checkpoint()
+    stored = pages.where(usable(pages))
+    linked = latest_fetches(stored).join(links.select("url").distinct(), "url", "left_semi")
+    joined = links.join(with_bodies(stored, linked), on="url", how="left")
     return joined.select("page_no", "pos", "url", "fetched_at", "html", "listing_fetched_at")
 
 
@@ -153,15 +161,9 @@ def orphan_detail_pages(pages: DataFrame) -> DataFrame:
 def latest_page_fetch(pages: DataFrame) -> DataFrame:
     """The newest fetch of each URL (ties: higher status, longer body,
     greater body), the fetch count and the last usable fetch time."""
-    ok = usable(pages)
-    best = pages.groupBy("url").agg(
-        F.max(F.struct("fetched_at", "status", F.coalesce(F.length("html"), F.lit(-1)).alias("n"),
-                       "html")).alias("b"),
-        F.count(F.lit(1)).alias("fetches"),
-        F.max(F.when(ok, F.col("fetched_at"))).alias("last_ok_at"))
-    return best.select("url", F.col("b.fetched_at").alias("fetched_at"),
-                       F.col("b.status").alias("status"), F.col("b.html").alias("html"),
-                       "fetches", "last_ok_at")
+    ok_at = F.when((F.col("status") == 200) & (F.col("n") > 0), F.col("fetched_at"))
+    best = latest_fetches(pages, F.count(F.lit(1)).alias("fetches"), F.max(ok_at).alias("last_ok_at"))
+    return with_bodies(pages, best).select("url", "fetched_at", "status", "html", "fetches", "last_ok_at")
 
 
 def fetch_status_daily(pages: DataFrame) -> DataFrame:
@@ -175,12 +177,14 @@ def fetch_status_daily(pages: DataFrame) -> DataFrame:
 
 
 def page_price_history(pages: DataFrame) -> DataFrame:
-    """Each detail fetch's price with the same URL's previous fetched price."""
-    fields = book_fields(pages).select("url", "fetched_at", parse_plain_decimal("price").alias("price"))
-    fields = fields.withColumn("_t", F.unix_micros("fetched_at"))
-    with_prev = neighbour_values(fields, "url", "_t", ["price"], direction="previous")
+    """Each detail fetch's price with the same URL's price at the fetch time
+    before. A fetch that is stored more than once has the same one in each copy;
+    of different prices at one time the highest counts."""
+    fields = book_fields(pages).select("url", "fetched_at", parse_plain_decimal("price").alias("price")).withColumn("_t", F.unix_micros("fetched_at"))
+    times = fields.groupBy("url", "_t").agg(F.max("price").alias("price"))
+    before = neighbour_values(times, "url", "_t", ["price"], direction="previous", stored=pages.select(F.unix_micros("fetched_at").alias("_t")))
     changed = F.coalesce(F.col("price") != F.col("prev_price"), F.lit(False))
-    return with_prev.select("url", "fetched_at", "price", F.col("prev_price").alias("previous_price"),
+    return fields.join(before.select("url", "_t", "prev_price"), ["url", "_t"]).select("url", "fetched_at", "price", F.col("prev_price").alias("previous_price"),
                             changed.alias("changed"))
 
 
@@ -214,7 +218,7 @@ def missing_listing_pages(pages: DataFrame) -> DataFrame:
     total per site folder gives the expected pages 1..N, generated as URLs
     and matched against the usable listing fetches. One row per missing
     page with its fetch attempts and the status of the latest one."""
-    total = F.regexp_extract("clean", r"Page\s+[0-9]+\s+of\s+([0-9]+)", 1).try_cast("long")
+    total = F.regexp_extract(F.regexp_replace("html", "(?s)<!--.*?(?:-->|$)", ""), r"Page\s+[0-9]+\s+of\s+([0-9]+)", 1).try_cast("long")
     lp = listing_pages(pages, total=total)
     totals = (lp.select(base_url(F.col("url")).alias("base"), F.col("total").alias("n"))
               .groupBy("base").agg(F.max("n").alias("n"))
@@ -239,10 +243,9 @@ def listing_crawl_chains(pages: DataFrame) -> DataFrame:
     so a chain of n pages takes about log2(n) rounds of joins rather than n.
     Each round's result is checkpointed to keep the plan short.
     """
-    from shelfspark.session import checkpoint_dir
     spark = pages.sparkSession
     checkpoint_dir(spark)
-    lp = listing_pages(pages, next=H.next_href(F.col("clean")))
+    lp = listing_pages(pages, next=H.from_page(H.next_link, F.col("html"), "string"))
     nxt = F.col("next")
     with_next = lp.select("page_no", "url",
                           F.when(nxt.isNotNull(), F.concat(base_url(F.col("url")), nxt)).alias("next_url"))

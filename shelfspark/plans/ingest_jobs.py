@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 
 from shelfspark.functions.text import parse_plain_decimal
 from shelfspark.operators import change_log, ids, pages as P, quality
-from shelfspark.operators.layout import repartition_for_cpu
 from shelfspark.session import checkpoint_dir, scratch_path
 from shelfspark.sources import jdbc, lake
 from shelfspark.sources.tables import book_changes, book_snapshot, catalogue_pages, scraped_books
@@ -110,9 +109,8 @@ def page_records(pages: DataFrame) -> DataFrame:
     """One record per listing link, from the latest status-200 fetch of
     exactly its URL; a link without one gives a record of NULL fields."""
     links = P.listing_links(pages).select("page_no", "pos", "url")
-    latest = P.latest_cut(pages.where(F.col("status") == 200), {name: cut(F.col("clean")) for name, cut in P.DETAIL_CUTS.items()})
-    paired = repartition_for_cpu(links.join(latest, on="url", how="left"), "url")
-    return P.fields_of_cuts(paired, ["page_no", "pos", "url"])
+    latest = P.latest_cut(pages.where(F.col("status") == 200), {"fields": P.field_values(F.col("html"))})
+    return links.join(latest, on="url", how="left").select("page_no", "pos", "url", *[F.col(f"fields.{c}").alias(c) for c in P.FIELD_COLUMNS])
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, database: Database | None = None,

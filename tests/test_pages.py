@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfspark.functions import html as H
+from shelfspark.operators import joins
 from shelfspark.operators import pages as P
 from shelfspark.plans import page_jobs as pj
 from tests import html_tree as ref
@@ -54,13 +55,39 @@ def test_listing_links_match_tree_parser(spark, scale):
     assert got == sorted(want)
 
 
-def test_decoding_is_single_and_tags_removed(spark):
+def test_decoding_is_single_and_tags_removed():
     # Made-up markup fragments for the test.
-    rows = [("A &amp;lt; <em>B</em>",), ("&pound;9.50",), ("&#38;amp; &#x41;&#39;s",),
-            ("caf&eacute; &unknown; & plain &amp;eacute; &ouml",)]
-    df = spark.createDataFrame(rows, "s string")
-    got = [r[0] for r in df.select(H.element_text(F.col("s"))).collect()]
-    assert got == ["A &lt; B", "£9.50", "&amp; A's", "café &unknown; & plain &eacute; &ouml"]
+    texts = {"A &amp;lt; <em>B</em>": "A &lt; B", "&pound;9.50": "£9.50", "&pound12.50": "£12.50", "Caf&eacute au lait": "Café au lait", "a &#150; b": "a – b",
+             "&#38;amp; &#x41;&#39;s": "&amp; A's", "caf&eacute; &unknown; & plain &amp;eacute;": "café &unknown; & plain &eacute;", "&#0; &#xD800;": "\ufffd \ufffd"}
+    assert {t: H.element_text(t) for t in texts} == texts
+
+
+def test_elements_have_depth_and_content():
+    # Made-up markup: void elements, unclosed ones, end tags of nothing.
+    page = H.read_page("<main>a<br>b<P>one<p>two<DIV class=x>d<img src='a>b'></div></b><ul><li>1<li>2<ol><li>3</ol></ul>z")
+    assert [(e.name, e.depth, page.content(i)) for i, e in enumerate(page.elements)] == [
+        ("main", 0, "abonetwod123z"), ("br", 1, ""), ("p", 1, "one"), ("p", 1, "two"), ("div", 1, "d"), ("img", 2, ""), ("ul", 1, "123"),
+        ("li", 2, "1"), ("li", 2, "23"), ("ol", 3, "3"), ("li", 4, "3")]
+    assert [*page.where("li", inside=6)] == [7, 8, 10] and [*page.where("li", inside=8)] == [10]
+    assert H.read_page("").elements == [] and len(H.read_page("<b>" * 100_000).elements) == 100_000
+
+
+@pytest.mark.parametrize("name", ["div", "aside", "main", "h3", "td", "x-card", "img"])
+def test_links_belong_to_their_container(name):
+    # Made-up listing: nested containers, one without a link, one of any name.
+    page = (f'<{name} class="image_container">no link</{name}><a href="outside.html">x</a>'
+            f'<{name} class="a image_container"><span class="image_container"><a HREF=both.html>1</a></span></{name}>'
+            f'<{name} class="image_container"><a name=first>no href</a><a href="second.html">2</a></{name}>')
+    assert H.product_links(page) == (["both.html"] if name == "img" else ["both.html", "both.html"]) == ref.listing_hrefs(page)
+
+
+def test_previous_price_of_a_fetch_stored_twice(spark):
+    # Made-up fetches: the second one is stored three times.
+    page = '<div class="col-sm-6 product_main"><p class="price_color">£{}</p></div>'
+    rows = [("a/index.html", dt.datetime(2026, 1, day), 200, page.format(price)) for day, price in ((1, 5), (2, 7), (2, 7), (2, 7), (3, 7))]
+    pages = spark.createDataFrame(rows, "url string, fetched_at timestamp, status int, html string")
+    assert sorted((r.fetched_at.day, r.price, r.previous_price, r.changed) for r in P.page_price_history(pages).collect()) == [
+        (1, 5.0, None, False), *[(2, 7.0, 5.0, True)] * 3, (3, 7.0, 7.0, False)]
 
 
 def test_main_block_skips_comment_decoys_and_aside(spark):
@@ -88,8 +115,7 @@ def test_inner_elements_and_quoted_brackets_lose_nothing(spark):
     listing = ("<div class=\"image_container\"><div class=badge>new</div><a title='5 > 4' href='one.html'>1</a></div>"
                "<DIV class='x image_container'><div><div></div></div></DIV><a href=\"none.html\">no</a>"
                "<article class=image_container><article></article><a class=c href=two.html>2</a></article>")
-    got = spark.createDataFrame([(listing,)], "h string").select(H.container_hrefs(F.col("h"))).first()[0]
-    assert got == ["one.html", "two.html"] == ref.listing_hrefs(listing)
+    assert H.product_links(listing) == ["one.html", "two.html"] == ref.listing_hrefs(listing)
 
 
 def _exchanged(df):
@@ -105,6 +131,18 @@ def test_no_page_body_is_shuffled(spark, root):
         assert not re.search(r"(max|first)\(struct\([^)]*html", plan) and not re.search(r"Exchange hashpartitioning\(html", plan)
 
 
+@pytest.mark.parametrize("job", [pj.link_page_lookup, pj.latest_page_fetch])
+def test_only_bodies_of_chosen_fetches_leave_the_scan(spark, root, job, monkeypatch):
+    plan = _exchanged(job(spark, root))[1].split("== Initial Plan ==")[-1]
+    scan = plan[:plan.index("FileScan")].splitlines()
+    # From the scan upwards: the semi join comes before any exchange.
+    above = next(line for line in reversed(scan) if "Exchange" in line or "Join" in line)
+    assert "BroadcastHashJoin" in above or "BroadcastExchange" in above, plan
+    few = sorted(map(str, job(spark, root).collect()))
+    monkeypatch.setattr(joins, "FEW_ROWS", 3)
+    assert sorted(map(str, job(spark, root).collect())) == few
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_fetch_reports_match_duckdb(spark, scale):
     root = _root(scale)
