@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfspark.operators import change_log, rankings
-from shelfspark.session import scratch_path
+from shelfspark.session import checkpoint_dir, scratch_path
 from shelfspark.sources import jdbc, lake
 from shelfspark.sources.csv_text import typed_csv_rows
 from shelfspark.sources.tables import book_changes, book_snapshot, raw_zone_files
@@ -229,7 +229,8 @@ def merge_changes_into_zone(spark: SparkSession, zone: str, changes: DataFrame,
     since a partition folder can't tell the two apart.
     """
     current = read_zone(spark, zone, BOOKS_SCHEMA, "stars", fmt)
-    after = without_empty_stars(change_log.apply_changes(current, changes)).select(*BOOKS_SCHEMA.fieldNames())
+    checkpoint_dir(spark)
+    after = without_empty_stars(change_log.apply_changes(current, changes)).select(*BOOKS_SCHEMA.fieldNames()).checkpoint()
     whole = F.struct(*BOOKS_SCHEMA.fieldNames())
     both = current.select("id", whole.alias("old")).join(after.select("id", whole.alias("new")), "id", "full_outer")
     differing = both.where(~F.col("old").eqNullSafe(F.col("new")))

@@ -20,10 +20,11 @@ JOB_CONF = {
 
 def build_session(master: str = "local[*]", app_name: str = "shelfspark",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings of ``JOB_CONF``."""
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-               .config("spark.ui.enabled", "false"))
+    """Create a session with the settings of ``JOB_CONF``, or give them to the
+    running one, which keeps its own number of shuffle partitions."""
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.ui.enabled", "false")
+    if SparkSession.getActiveSession() is None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

@@ -1,11 +1,11 @@
 """Reading CSV files that are held as text, one file per row.
 
 Replication writes the ``books`` table to the raw zone as CSV objects; the
-lake listing stores each object's whole content as a string. This module
-splits those strings into records and fields. Each file is one input row,
-so Spark spreads the files over tasks; the tokenizer is a small
-per-file helper run through ``mapInPandas`` (Arrow batches), and the
-header mapping, typing and quarantine that follow are column expressions.
+lake listing stores each object's whole content as a string. Records and fields
+are cut inside the JVM by regular expressions that never go back over what they
+have matched, so a file takes one pass and its size doesn't matter. A file's
+records then stand in rows of their own, and everything after the cut runs in
+parallel.
 
 CSV rules: records end at LF or CRLF outside quotes; a field in double
 quotes may hold commas, line breaks and doubled quotes; an empty unquoted
@@ -16,139 +16,57 @@ Empty lines are skipped.
 
 from __future__ import annotations
 
-import re
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfspark.operators.layout import repartition_for_cpu
-
-# The Python code of this module runs inside tasks; ship it by value so
-# executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-RECORD_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("written_at", T.TimestampType()),
-    T.StructField("record_no", T.IntegerType()),
-    T.StructField("header", T.ArrayType(T.StringType())),
-    T.StructField("fields", T.ArrayType(T.StringType())),
-    T.StructField("error", T.StringType()),
-])
-
-
-_FIELD_END = re.compile(r",|\r?\n|\Z")
-
-
-def _field_end(text: str, start: int) -> int:
-    """Where an unquoted field ends: a CR ends it only before an LF."""
-    return _FIELD_END.search(text, start).start()
-
-
-def tokenize(text: str) -> list[tuple[list[str | None], str | None]]:
-    """Split CSV text into (fields, error) per record; ``error`` is None for
-    a well-formed record."""
-    records: list[tuple[list[str | None], str | None]] = []
-    n = len(text)
-    i = 0
-    while i < n:
-        # Fast path: a line without quotes.
-        end = text.find("\n", i)
-        line_end = n if end < 0 else end
-        line = text[i:line_end]
-        if '"' not in line:
-            if end >= 0 and line.endswith("\r"):
-                line = line[:-1]
-            if line:
-                records.append(([f if f != "" else None for f in line.split(",")], None))
-            i = line_end + 1
-            continue
-        fields: list[str | None] = []
-        error = None
-        while True:
-            if i < n and text[i] == '"':
-                j = i + 1
-                buf = []
-                closed = False
-                while j < n:
-                    q = text.find('"', j)
-                    if q < 0:
-                        buf.append(text[j:])
-                        j = n
-                        break
-                    buf.append(text[j:q])
-                    if q + 1 < n and text[q + 1] == '"':
-                        buf.append('"')
-                        j = q + 2
-                        continue
-                    j = q + 1
-                    closed = True
-                    break
-                if not closed:
-                    fields.append("".join(buf))
-                    error = "unterminated_quote"
-                    i = n
-                    break
-                fields.append("".join(buf))
-                i = j
-                if i < n and text[i] not in ",\n" and text[i:i + 2] != "\r\n":
-                    error = error or "text_after_quote"
-                    i = _field_end(text, i)
-            else:
-                j = _field_end(text, i)
-                value = text[i:j]
-                fields.append(value if value != "" else None)
-                i = j
-            if i >= n:
-                break
-            if text[i] == ",":
-                i += 1
-                if i >= n:
-                    fields.append(None)
-                    break
-                continue
-            if text[i] == "\r" and i + 1 < n and text[i + 1] == "\n":
-                i += 2
-                break
-            if text[i] == "\n":
-                i += 1
-                break
-        records.append((fields, error))
-    return records
-
-
-def _tokenize_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = {"path": [], "written_at": [], "record_no": [], "header": [], "fields": [], "error": []}
-        for path, written_at, content in zip(pdf["path"], pdf["written_at"], pdf["content"]):
-            if not isinstance(content, str):
-                continue
-            records = tokenize(content)
-            header = records[0][0] if records and records[0][1] is None else None
-            for no, (fields, error) in enumerate(records):
-                if no == 0:
-                    continue
-                out["path"].append(path)
-                out["written_at"].append(written_at)
-                out["record_no"].append(no)
-                out["header"].append(header)
-                out["fields"].append(fields)
-                out["error"].append(error)
-        if out["path"]:
-            yield pd.DataFrame(out)
+from shelfspark.operators.layout import target_partitions
+
+# What an unquoted field holds, and what may follow a closing quote: a CR ends a record only before an LF.
+_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_QUOTED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_QUOTED}(?:"{_PLAIN}|\z)|(?!"){_PLAIN})'
+_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+#: Numbers as Spark writes them; a cast would also take '9.5f' or ' 12'.
+_NUMBERS = {
+    "bigint": r"^-?[0-9]+$", "int": r"^-?[0-9]+$",
+    "double": r"^(?:-?[0-9]+(?:\.[0-9]+)?(?:E-?[0-9]+)?|NaN|-?Infinity)$",
+}
+
+
+def split_records(content: Column) -> Column:
+    """The records of a CSV text without their line ends; empty lines are left out."""
+    return F.filter(F.regexp_extract_all(content, F.lit(_RECORD), F.lit(1)), lambda r: r != "")
+
+
+def split_fields(record: Column) -> Column:
+    """The fields of a record as they are written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), F.lit(1))
+
+
+def field_value(field: Column) -> Column:
+    """What a field stands for."""
+    inner = F.regexp_replace(F.regexp_substr(field, F.lit(rf"^{_QUOTED}")), r'^"', "")
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(F.nullif(field, F.lit("")))
+
+
+def quote_error(fields: Column) -> Column:
+    """Why a record's quotes are malformed, or NULL."""
+    after = F.transform(F.filter(fields, lambda f: f.startswith('"')), lambda f: F.regexp_replace(f, rf"^{_QUOTED}", ""))
+    return F.when(F.exists(after, lambda a: a == ""), "unterminated_quote").when(F.exists(after, lambda a: a != '"'), "text_after_quote")
 
 
 def csv_records(files: DataFrame) -> DataFrame:
     """(path, written_at, record_no, header, fields, error) for every data
     record of every file, numbered from 1; the header travels with its
     file's records, so no join is needed to name the fields."""
-    files = repartition_for_cpu(files.select("path", "written_at", "content"), "path")
-    return files.mapInPandas(_tokenize_batches, RECORD_SCHEMA)
+    cut = files.where(F.col("content").isNotNull()).select("path", "written_at", split_records(F.col("content")).alias("records"))
+    head = split_fields(F.get("records", F.lit(0)))
+    # The header is read first, so that a record's row never carries the whole file.
+    headed = cut.select("path", "written_at", F.when(quote_error(head).isNull(), F.transform(head, field_value)).alias("header"), "records")
+    rows = headed.select("path", "written_at", "header", F.posexplode("records").alias("record_no", "record")).where("record_no > 0")
+    rows = rows.repartition(target_partitions(files), "path", "record_no").withColumn("written", split_fields(F.col("record")))
+    return rows.select("path", "written_at", "record_no", "header", F.transform("written", field_value).alias("fields"), quote_error(F.col("written")).alias("error"))
 
 
 def typed_csv_rows(files: DataFrame, schema: T.StructType) -> DataFrame:
@@ -156,27 +74,24 @@ def typed_csv_rows(files: DataFrame, schema: T.StructType) -> DataFrame:
 
     Returns every data record with ``ok`` and ``reason``: malformed records
     (a quote problem, a field count other than the header's, or a value that
-    does not parse as its declared type) have ``ok`` false and keep their raw
-    fields for the quarantine.
+    isn't written as its declared type) have ``ok`` false and keep their raw
+    fields for the quarantine, and so do all records under a header that leaves
+    a name empty or gives one twice. Other files aren't affected.
     """
-    data = csv_records(files)
-    named = F.map_from_arrays(
-        F.col("header"),
-        F.when(F.size("fields") == F.size("header"), F.col("fields")))
+    header, fields = F.col("header"), F.col("fields")
     cols, checks = [], []
     for f in schema.fields:
-        raw = F.try_element_at(named, F.lit(f.name))
+        raw = F.get(fields, F.array_position(header, f.name).cast("int") - 1)
         if isinstance(f.dataType, T.StringType):
             value = raw
         else:
-            value = raw.try_cast(f.dataType)
+            value = F.when(raw.rlike(_NUMBERS[f.dataType.simpleString()]), raw.try_cast(f.dataType))
             checks.append(F.when(raw.isNotNull() & value.isNull(), F.lit(f"{f.name}_invalid")))
         cols.append(value.alias(f.name))
-    count_ok = F.size("fields") == F.size("header")
     reason = F.coalesce(
         F.col("error"),
-        F.when(F.col("header").isNull(), F.lit("no_header")),
-        F.when(~count_ok, F.lit("field_count")),
+        F.when(header.isNull(), F.lit("no_header")),
+        F.when((F.size(F.array_distinct(header)) < F.size(header)) | F.exists(header, lambda name: name.isNull()), F.lit("bad_header")),
+        F.when(F.size(fields) != F.size(header), F.lit("field_count")),
         *checks)
-    return data.select("path", "written_at", "record_no", *cols, "fields",
-                       reason.alias("reason"), reason.isNull().alias("ok"))
+    return csv_records(files).select("path", "written_at", "record_no", *cols, "fields", reason.alias("reason")).withColumn("ok", F.col("reason").isNull())

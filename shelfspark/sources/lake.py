@@ -14,14 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Options that let CSV round-trip the books table exactly: padding is kept,
-# NULL is written as a control character that no text column holds, so it stays
-# apart from the empty string (written "") and from a title such as \N, quotes are doubled and timestamps keep their microseconds in UTC.
+# NULL is written as a control character, so it stays apart from the empty string
+# (written "") and from a title such as \N, quotes are doubled and timestamps keep
+# their microseconds in UTC. A text of only that character is written one longer.
+NULL_MARK = "\x01"
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
     "quote": '"',
     "multiLine": "true",
-    "nullValue": "\x01",
+    "nullValue": NULL_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -60,7 +62,8 @@ def read_table(spark: SparkSession, path: str, fmt: str = "parquet",
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write CSV with a header using ``CSV_OPTIONS``."""
-    df.write.options(**CSV_OPTIONS).mode(mode).csv(path)
+    texts = {c: F.when(F.col(c).rlike(f"^{NULL_MARK}+$"), F.concat(F.col(c), F.lit(NULL_MARK))).otherwise(F.col(c)) for c, kind in df.dtypes if kind == "string"}
+    df.withColumns(texts).write.options(**CSV_OPTIONS).mode(mode).csv(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -71,4 +74,5 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         reader = reader.schema(schema)
     else:
         reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.withColumns({c: F.regexp_replace(c, f"^{NULL_MARK}({NULL_MARK}+)$", "$1") for c, kind in df.dtypes if kind == "string"})

@@ -50,17 +50,21 @@ def normalise(rows, digits: int = 6) -> Counter:
     return Counter(tuple(_norm(x, digits) for x in r) for r in rows)
 
 
+def _alike(a, b, digits: int) -> bool:
+    """Equal but for the last digit of a number, which may be rounded either way."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_alike(x, y, digits) for x, y in zip(a, b, strict=True))
+    return a == b or isinstance(a, float) and isinstance(b, float) and abs(a - b) < 1.5 * 10 ** -digits
+
+
 def assert_same_rows(spark_df, root: str, sql: str, digits: int = 6, ordered: bool = False):
     cols, expected = duckdb_rows(root, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (spark_df.columns, cols)
-    got = spark_df.collect()
-    if ordered:
-        g = [tuple(_norm(x, digits) for x in r) for r in got]
-        e = [tuple(_norm(x, digits) for x in r) for r in expected]
-        assert g == e, _diff(Counter(g), Counter(e))
-    else:
-        g, e = normalise(got, digits), normalise(expected, digits)
-        assert g == e, _diff(g, e)
+    got, expected = ([tuple(_norm(x, digits) for x in r) for r in rows] for rows in (spark_df.collect(), expected))
+    if not ordered:
+        g, e = Counter(got), Counter(expected)
+        got, expected = (sorted((x - y).elements(), key=repr) for x, y in ((g, e), (e, g)))
+    assert _alike(tuple(got), tuple(expected), digits), _diff(Counter(got), Counter(expected))
 
 
 def _diff(g: Counter, e: Counter) -> str:

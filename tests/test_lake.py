@@ -2,6 +2,7 @@ import csv
 import datetime as dt
 import io
 import os
+import random
 import tempfile
 
 import pytest
@@ -10,8 +11,9 @@ from pyspark.sql import functions as F
 from shelfspark.operators import change_log, rankings
 from shelfspark.plans import lake_jobs as lj
 from shelfspark.sources import lake
-from shelfspark.sources.csv_text import tokenize
+from shelfspark.sources.csv_text import csv_records
 from shelfspark.sources.zone import read_zone, replace_partitions
+from tests.csv_reader import tokenize
 
 BOOKS_DDL = ("id bigint, name string, category string, stars string, price double, "
              "availability string, updated_at timestamp")
@@ -55,13 +57,44 @@ def test_tokenizer_flags_unterminated_quote():
     assert recs[2][1] == "unterminated_quote"
 
 
+FILES = "path string, written_at timestamp, content string"
+
+
+def test_records_of_odd_texts_match_the_reader(spark):
+    # Made-up CSV texts: random pieces, then long ones.
+    r = random.Random(5)
+    parts = [",", ",", '"', '"', '""', "\n", "\n", "\r\n", "\r", "a", "é 中", " ", "1"]
+    texts = ["h\n" + "".join(r.choice(parts) for _ in range(r.randint(0, 14))) for _ in range(3000)]
+    texts += ['h1,h2\n1,"never closed\n', "h\n" + '"' + '""' * 200_000 + '"\nx', "h\n" + "a," * 50_000, "h\n" + "a\n" * 50_000]
+    files = spark.createDataFrame([(str(i), None, t) for i, t in enumerate(texts)], FILES)
+    plan = files.transform(csv_records)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+    got = {i: [] for i in range(len(texts))}
+    for row in csv_records(files).orderBy("record_no").collect():
+        got[int(row.path)].append((row.fields, row.error))
+    assert got == {i: tokenize(t)[1:] for i, t in enumerate(texts)}
+
+
+def test_bad_files_and_numbers_are_quarantined(spark):
+    # Made-up files: two with unusable headers beside a good one.
+    head, row = "id,name,category,stars,price,availability", "1,a,b,One,9.5,In stock"
+    texts = {"comma": f"{head},\n{row},\n", "twice": f"{head},name\n{row},x\n", "quote": f'"id,name\n{row}\n',
+             "good": f"{head}\n{row}\n2,a,b,One,9.5f,x\n3,a,b,One, 9.5,x\n4,a,b,One,1.0E-5,x\n5f,a,b,One,,x\n6,a,b\n,a,b,One,1,x\n"}
+    got = lj.raw_copy_rows(spark.createDataFrame([(p, None, t) for p, t in texts.items()], FILES)).collect()
+    assert sorted((r.path, r.record_no, r.reason or "") for r in got) == [
+        ("comma", 1, "bad_header"), ("good", 1, ""), ("good", 2, "price_invalid"), ("good", 3, "price_invalid"), ("good", 4, ""), ("good", 5, "id_invalid"),
+        ("good", 6, "field_count"), ("good", 7, "id_missing"), ("twice", 1, "bad_header")]
+    assert [r.price for r in sorted(got) if r.ok] == [9.5, 1e-5]
+
+
 def test_csv_round_trip_is_exact(spark):
     # Made-up rows with the values a CSV copy tends to damage.
     t = dt.datetime(2026, 1, 2, 3, 4, 5, 123456)
     rows = [(1, "  padded  ", "", "One", 0.1, None, t),
             (2, 'quote " and, comma', None, "Two", 1e-7, "In stock", t),
             (3, "line\nbreak\r\nand crlf", "x", None, None, "", None),
-            (4, "It's 100%", "Poetry", "Five", 12.5, "Out of s", t)]
+            (4, "It's 100%", "Poetry", "Five", 12.5, "Out of s", t),
+            (5, "\x01", "\x01\x01", "a\x01", 1.0, None, t)]
     df = spark.createDataFrame(rows, BOOKS_DDL)
     target = lj.replicate_full(df, _tmp())
     back = lake.scan_csv(spark, target, lj.BOOKS_SCHEMA)
