@@ -114,6 +114,11 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def table_name(database: str, table: str) -> str:
+    """A registered table's name as SQL needs it."""
+    return f"{_quote(database)}.{_quote(table)}"
+
+
 def register_tables(spark: SparkSession, definitions: list, locations: dict,
                     lake_root: str) -> None:
     """Create one database per zone and an external table per definition at

@@ -3,12 +3,15 @@ refresh them after a new crawl, and answer ad-hoc SQL against them."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.operators import catalog, rankings
-from shelfspark.session import scratch_path
+from shelfspark.session import checkpoint_dir, scratch_path
 from shelfspark.sources import lake
+from shelfspark.sources.lake_files import crawl_lake
 from shelfspark.sources.tables import book_snapshot, lake_listing
 
 
@@ -30,6 +33,19 @@ def catalog_register_zones(spark: SparkSession, root: str) -> DataFrame:
     return register_zones(spark, lake_listing(spark, root), scratch_path(spark, "lake"))
 
 
+def catalog_folder(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Crawl the files of a lake, register every table found and return its
+    columns, with the number of rows that a query on it gives.
+
+    Tables and partition columns follow from the paths, columns and types from
+    the files, so nothing has to be known about the lake but its folder."""
+    checkpoint_dir(spark)
+    defs = register_zones(spark, crawl_lake(spark, lake_root).checkpoint(), lake_root)
+    counts = [spark.table(catalog.table_name(r.database, r.table_name)).agg(F.count("*").alias("rows")).select(
+        F.lit(r.database).alias("database"), F.lit(r.table_name).alias("table_name"), "rows") for r in defs.select("database", "table_name").distinct().collect()]
+    return defs.join(reduce(DataFrame.union, counts), ["database", "table_name"]) if counts else defs.withColumn("rows", F.lit(0).cast("long"))
+
+
 def refresh_zones(spark: SparkSession, listing: DataFrame, lake_root: str,
                   earlier: int | None = None, later: int | None = None) -> DataFrame:
     """Compare two crawls (by default the two latest), re-register created
@@ -68,26 +84,18 @@ GROUP BY stars
 """
 
 
-def build_zones(spark: SparkSession, books: DataFrame, lake_root: str) -> None:
-    """Write the processed zone and both curated tables, and register them
-    as ``processed.books``, ``curated.top10_liked_books`` and
-    ``curated.top10_prices``."""
+def build_zones(spark: SparkSession, books: DataFrame, listing: DataFrame, lake_root: str) -> None:
+    """Write the processed zone and both curated tables, and register every
+    table that the lake's listing names."""
     lake_root = lake_root.rstrip("/")
     lake.write_partitioned(books, f"{lake_root}/processed/books", "stars")
     lake.write_table(rankings.top_liked(books), f"{lake_root}/curated/top10_liked_books")
     lake.write_table(rankings.top_cheapest(books), f"{lake_root}/curated/top10_prices")
-    for db in ("processed", "curated"):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
-    for name, path in [("processed.books", "processed/books"),
-                       ("curated.top10_liked_books", "curated/top10_liked_books"),
-                       ("curated.top10_prices", "curated/top10_prices")]:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{lake_root}/{path}'")
-    spark.sql("ALTER TABLE processed.books RECOVER PARTITIONS")
+    register_zones(spark, listing, lake_root)
 
 
 def zone_sql_query(spark: SparkSession, root: str, sql: str = DEFAULT_ZONE_SQL) -> DataFrame:
     """Build the zones from the books table and run ``sql`` against them by
     table name."""
-    build_zones(spark, book_snapshot(spark, root), scratch_path(spark, "lake"))
+    build_zones(spark, book_snapshot(spark, root), lake_listing(spark, root), scratch_path(spark, "lake"))
     return spark.sql(sql)

@@ -5,6 +5,8 @@ import pytest
 
 from shelfspark.operators import catalog
 from shelfspark.plans import catalog_jobs as cj
+from shelfspark.sources.lake import CSV_OPTIONS
+from shelfspark.sources.lake_files import crawl_lake
 from tests.oracle import assert_same_rows
 
 
@@ -89,3 +91,36 @@ def test_types_with_commas_stay_whole(spark):
     listing = spark.createDataFrame([row], "crawl_id int, path string, bytes bigint, modified_at timestamp, file_format string, columns string")
     got = {r.column_name: r.data_type for r in catalog.table_definitions(listing).collect()}
     assert got == {"id": "BIGINT", "price": "DECIMAL(10,2)", "tags": "STRUCT<A:INT,B:ARRAY<INT>>"}
+
+
+def test_crawl_of_stored_files(spark, tmp_path):
+    # Made-up lake: older files lack a column or hold it as another type, a title has a line break.
+    lake = str(tmp_path)
+    spark.sql("SELECT 1L AS id, 'a' AS name, 1.5D AS price, 'x y' AS kind").write.partitionBy("kind").parquet(f"{lake}/tidy/shop/books")
+    spark.sql("SELECT 2L AS id, 7 AS price, 'z' AS kind, map('k', 1) AS more, timestamp'2026-01-01' AS at").write.mode("append").partitionBy("kind").parquet(f"{lake}/tidy/shop/books")
+    (tmp_path / "raw/notes").mkdir(parents=True)
+    (tmp_path / "raw/notes/1.csv").write_text('id,"long\nname"\n1,"two\nlines"\n')
+    (tmp_path / "raw/notes/2.csv").write_text("")
+    for name in ("_SUCCESS", ".1.csv.crc", "notes.txt", "_old/3.csv"):
+        (tmp_path / "raw/notes" / name).parent.mkdir(exist_ok=True)
+        (tmp_path / "raw/notes" / name).write_text("no,data\n")
+    (tmp_path / "raw/notes/broken.parquet").write_text("not parquet")
+    listing = {r.path: (r.file_format, r.columns) for r in crawl_lake(spark, lake).collect() if "parquet" not in r.path}
+    assert listing == {"raw/notes/1.csv": ("csv", "id,long\nname"), "raw/notes/notes.txt": ("txt", None)}
+    got = {tuple(r) for r in catalog.table_definitions(crawl_lake(spark, lake)).collect()}
+    books = {("id", "BIGINT", False), ("name", "STRING", False), ("price", "STRING", False), ("more", "MAP<STRING,INT>", False), ("at", "TIMESTAMP", False), ("kind", "STRING", True)}
+    assert got == {(1, "tidy", "shop_books", *b) for b in books} | {(1, "raw", "notes", "id", "STRING", False), (1, "raw", "notes", "long\nname", "STRING", False)}
+
+
+def test_folder_is_registered_with_its_rows(spark, tmp_path):
+    # Made-up lake: files without the second column give NULL there.
+    lake = str(tmp_path)
+    spark.sql("SELECT id, 'n' AS name, id % 2 AS part FROM range(5)").write.partitionBy("part").parquet(f"{lake}/zone_a/books")
+    spark.sql("SELECT id, 7 AS part FROM range(3)").write.mode("append").partitionBy("part").parquet(f"{lake}/zone_a/books")
+    spark.createDataFrame([(1, "two\nlines"), (2, "x")], "id long, name string").write.options(**CSV_OPTIONS).csv(f"{lake}/zone_b/books")
+    got = {tuple(r) for r in cj.catalog_folder(spark, lake).collect()}
+    assert got == {("zone_a", "books", "id", "BIGINT", False, 8), ("zone_a", "books", "name", "STRING", False, 8), ("zone_a", "books", "part", "STRING", True, 8),
+                   ("zone_b", "books", "id", "STRING", False, 2), ("zone_b", "books", "name", "STRING", False, 2)}
+    assert spark.sql("SELECT count(*) FROM zone_a.books WHERE name IS NULL AND part = '7'").first()[0] == 3
+    (tmp_path / "empty").mkdir()
+    assert cj.catalog_folder(spark, f"{lake}/empty").count() == 0
