@@ -116,12 +116,30 @@ def rejection_summary(split: DataFrame) -> DataFrame:
                          (F.col("rejected") / F.col("_total")).alias("share"))
 
 
+def stored_rule_checks() -> list[tuple[Column, str]]:
+    """The rules of a stored book, whose price is a number and whose rating is a known word."""
+    return [*record_rule_checks(price_is_text=False), (F.coalesce(~F.col("stars").isin(*RATING_WORDS), F.lit(True)), "stars_unknown")]
+
+
+def restore_values(books: DataFrame, copy: DataFrame) -> DataFrame:
+    """Replace values that break a rule by those of the same book in ``copy``.
+
+    A value is replaced only if the copy's breaks no rule; all others stay as
+    they are. ``restored`` and ``still_broken`` name the columns concerned."""
+    columns = ["name", "category", "stars", "price", "availability"]
+    breaks = lambda reasons, c: F.exists(reasons, lambda r: r.startswith(f"{c}_"))
+    spare = copy.select("id", _reasons(stored_rule_checks()).alias("spare_reasons"), F.struct(*columns).alias("spare"))
+    both = books.withColumn("reasons", _reasons(stored_rule_checks())).join(spare, "id", "left")
+    usable = {c: F.col("spare_reasons").isNotNull() & ~breaks("spare_reasons", c) for c in columns}
+    named = lambda chosen: F.array_compact(F.array(*[F.when(breaks("reasons", c) & chosen(c), F.lit(c)) for c in columns]))
+    values = [F.when(breaks("reasons", c) & usable[c], F.col(f"spare.{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c) for c in books.columns]
+    return both.select(*values, named(lambda c: usable[c]).alias("restored"), named(lambda c: ~usable[c]).alias("still_broken"))
+
+
 def snapshot_rule_violations(books: DataFrame) -> DataFrame:
     """Rows of the typed books table that break a declared rule, including a
     rating word outside 'One'..'Five'."""
-    checks = record_rule_checks(price_is_text=False)
-    checks.append((F.coalesce(~F.col("stars").isin(*RATING_WORDS), F.lit(True)), "stars_unknown"))
-    return (books.select("id", _reasons(checks).alias("reasons"))
+    return (books.select("id", _reasons(stored_rule_checks()).alias("reasons"))
             .where(F.size("reasons") > 0))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfspark.operators import change_log, rankings
+from shelfspark.operators import change_log, quality, rankings
 from shelfspark.session import checkpoint_dir, scratch_path
 from shelfspark.sources import jdbc, lake
 from shelfspark.sources.csv_text import typed_csv_rows
@@ -254,6 +254,21 @@ def processed_zone_merge(spark: SparkSession, root: str) -> DataFrame:
     return merge_changes_into_zone(spark, zone, book_changes(spark, root))
 
 
+def restore_books(spark: SparkSession, books: DataFrame, files: DataFrame, lake_root: str) -> DataFrame:
+    """Restore broken values of the books table from its raw-zone copy, write the
+    result to the processed zone and publish both rankings from it."""
+    checkpoint_dir(spark)
+    restored = quality.restore_values(books, raw_latest(files)).checkpoint()
+    lake.write_partitioned(restored.select(*books.columns), f"{lake_root}/processed/books", "stars")
+    all_published(*publish_both(restored.select(*books.columns), lake_root))
+    return restored
+
+
+def restore_book_values(spark: SparkSession, root: str) -> DataFrame:
+    """The restored books table, in a fresh lake folder."""
+    return restore_books(spark, book_snapshot(spark, root), raw_zone_files(spark, root), scratch_path(spark, "lake"))
+
+
 # ----------------------------------------------------------- comparisons
 
 def _same(a: str, b: str):

@@ -9,11 +9,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators import change_log, shop_checks, swaps
+from shelfspark.operators import change_log, shop_checks, swap_rights, swaps
 from shelfspark.plans import ingest_jobs, lake_jobs
 from shelfspark.session import checkpoint_dir, scratch_path
 from shelfspark.sources import lake
-from shelfspark.sources.tables import book_changes, book_snapshot, catalogue_pages, member_swaps, scraped_books
+from shelfspark.sources.tables import book_changes, book_snapshot, catalogue_pages, member_activity, member_swaps, scraped_books
 
 log = logging.getLogger(__name__)
 
@@ -66,3 +66,8 @@ def stale_book_prices(spark: SparkSession, root: str) -> DataFrame:
 def stock_outages(spark: SparkSession, root: str) -> DataFrame:
     """Every period in which a book was out of stock."""
     return shop_checks.stock_outages(book_snapshot(spark, root), book_changes(spark, root))
+
+
+def swap_rights_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every swap, with whether a registered book had paid for it."""
+    return swap_rights.swap_rights(member_activity(spark, root))

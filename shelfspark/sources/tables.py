@@ -53,3 +53,7 @@ def lake_listing(spark: SparkSession, root: str) -> DataFrame:
 
 def member_swaps(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "member_swaps")
+
+
+def member_activity(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "member_activity")

@@ -4,7 +4,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.operators import shop_checks, swaps
+from shelfspark.operators import quality, shop_checks, swaps
 from shelfspark.plans import ingest_jobs, lake_jobs, record_checks, shop_jobs
 from tests.oracle import assert_same_rows
 
@@ -75,3 +75,38 @@ def test_refresh_from_pages_publishes_the_ingested_books(spark, root):
     cheap = lake_jobs.top_tables(books)["top10_prices"].collect()
     assert [r.stars_numbers for r in got if r.list == "top10_liked_books"] == [r.stars_numbers for r in liked]
     assert [(r.name, r.price) for r in got if r.list == "top10_prices"] == [(r.name, r.price) for r in cheap]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_swap_rights_match_a_replay(spark, scale):
+    root, rights, want = _root(scale), defaultdict(int), set()
+    rows = {r.activity_id: r for r in spark.read.parquet(f"{root}/member_activity.parquet").collect()}
+    for r in sorted(rows.values(), key=lambda r: (r.done_at, r.activity_id)):
+        if r.kind == "register":
+            rights[r.member_id] += 1
+        elif r.kind == "swap":
+            backed = rights[r.member_id] > 0
+            rights[r.member_id] -= backed
+            want.add((r.activity_id, r.member_id, r.book_id, r.done_at, backed, rights[r.member_id]))
+    got = [tuple(r) for r in shop_jobs.swap_rights_ledger(spark, root).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_restored_values(spark, scale):
+    root = _root(scale)
+    columns = ["name", "category", "stars", "price", "availability"]
+    broken = lambda df: {r.id: {x.split("_")[0] for x in r.reasons} for r in quality.snapshot_rule_violations(df).collect()}
+    books = spark.read.parquet(f"{root}/book_snapshot.parquet")
+    copy = lake_jobs.raw_latest(spark.read.parquet(f"{root}/raw_zone_files.parquet"))
+    spare, bad, bad_spare = {r.id: r for r in copy.collect()}, broken(books), broken(copy)
+    got = lake_jobs.restore_book_values(spark, root)
+    rows = {r.id: r for r in got.collect()}
+    assert len(rows) == books.count() and any(r.restored for r in rows.values())
+    for old in books.collect():
+        new = rows[old.id]
+        for c in columns:
+            replace = c in bad.get(old.id, ()) and old.id in spare and c not in bad_spare.get(old.id, ())
+            assert new[c] == (spare[old.id] if replace else old)[c] and (c in new.restored) == replace and (c in new.still_broken) == (c in bad.get(old.id, ()) and not replace)
+        assert new.updated_at == old.updated_at
+    assert not any(r.restored for r in quality.restore_values(got.select(*books.columns), copy).collect())
