@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
+from shelfspark.llm.known_pieces import KnownPieces
 from shelfspark.llm.sharing import share
 from shelfspark.llm.text_arrays import every_other, text_slices
 
-#: Known pieces that a Python worker keeps before it starts a new table.
-MAX_PIECES = 1_000_000
 NO_RANK = np.iinfo(np.int64).max
 DIGEST_TYPE = "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
 
@@ -110,7 +109,7 @@ class Encoder:
     """
 
     def __init__(self, bpe: ByteBpe):
-        self.bpe, self.known, self.split = bpe, {}, ByteLevel(add_prefix_space=False).pre_tokenize_str
+        self.bpe, self.known, self.split = bpe, KnownPieces(), ByteLevel(add_prefix_space=False).pre_tokenize_str
 
     def _segments(self, text: str) -> Iterator[str | int]:
         """The text between special tokens, and each special token as its id."""
@@ -154,8 +153,6 @@ class Encoder:
         self.known.update((k, data[a:b]) for k, a, b in zip(keys, [0, *ends[:-1]], ends, strict=True))
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > MAX_PIECES:
-            self.known.clear()
         known, pieces = self.known, []
         for text in texts:
             # No piece holds a space: one in front marks a text's first piece, which follows none.
@@ -172,6 +169,7 @@ class Encoder:
             if None in ids and None in (ids := [*map(known.get, pieces[i])]):
                 ids = [self._encode([texts[i]])[0].tobytes()]
             out[i] = np.frombuffer(b"".join(ids), np.int32)
+        known.settle(alone)
         return out
 
     def _stands_alone(self, piece: str) -> bool:

@@ -10,18 +10,24 @@ document into the next, so any document can be read and decoded alone.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, chain
 from typing import BinaryIO
+from unicodedata import normalize
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shelfspark.llm.bpe_codec import printable_bytes
+from shelfspark.llm.known_pieces import KnownPieces
 from shelfspark.llm.shared_files import read_file, write_file
 from shelfspark.llm.sharing import share
 from shelfspark.llm.text_arrays import every_other, text_slices
@@ -29,42 +35,76 @@ from shelfspark.llm.text_arrays import every_other, text_slices
 MAGIC = b"TOKENS1\n"
 END_ID = 1
 #: Ids that one grammar covers, unless a single document has more.
-BLOCK_IDS = 400_000
+BLOCK_IDS = 2_000_000
 #: Symbols are 16-bit numbers: token ids first, then the grammar's.
 SYMBOLS = 1 << 16
-ROUNDS, RULES_A_ROUND, LEAST_COUNT = 5, 3_000, 8
+ROUNDS, RULES_A_ROUND, LEAST_COUNT = 8, 3_000, 8
 MULTIPLIER = np.uint32(2_654_435_769)
-#: Known pieces of text that a Python worker keeps before it starts a new table.
-MAX_PIECES = 1_000_000
+#: What the vocabulary puts after a word's last letter, and the character that stands for it here.
+WORD_END, END_MARK = "</w>", "\x01"
+#: The tokenizer's words.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
+#: Special tokens, the end mark itself, and a letter whose lower case depends on its place.
+UNLIKE = re.compile(f"<\\||{END_MARK}|Σ")
 RESULT = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
 class PieceEncoder:
-    """Encodes texts with a tokenizer that parts words at white space, each new
-    piece between spaces or line breaks only once."""
+    """Encodes texts with a BPE tokenizer that lower-cases, parts words at white
+    space and marks their ends, each new piece between spaces or line breaks
+    only once.
+
+    The end mark becomes a character of its own after each word. Its merges come
+    first, so many words are merged in one call and give the tokenizer's ids.
+    Pieces that this doesn't hold for are left to the tokenizers library."""
 
     def __init__(self, tokenizer: str):
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer), {}
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.spec, self.known, self.library = tokenizer, KnownPieces(), None
+
+    def _open(self) -> None:
+        """Build what a worker needs; none of it can be sent to one."""
+        self.library = Tokenizer.from_str(self.spec)
+        self.library.no_truncation()
+        self.library.no_padding()
+        letters, ranks, special = printable_bytes(), {}, {t["content"] for t in json.loads(self.spec)["added_tokens"]}
+        for token, i in json.loads(self.spec)["model"]["vocab"].items():
+            if token not in special:
+                ranks[bytes(letters[c] for c in token.removesuffix(WORD_END)) + END_MARK.encode() * token.endswith(WORD_END)] = i
+        self.ends_word = np.zeros(self.library.get_vocab_size(), bool)
+        self.ends_word[[i for token, i in ranks.items() if token.endswith(END_MARK.encode()) and len(token) > 1]] = True
+        self.merges = tiktoken.Encoding("word-ends", pat_str=f"[^{END_MARK}]+{END_MARK}", mergeable_ranks=ranks, special_tokens={})
+        self.words = regex.compile(WORDS).findall
 
     def _learn(self, pieces: list[str]) -> None:
-        found = self.tokenizer.encode(" ".join(pieces), add_special_tokens=False)
-        at = np.array([a for a, _ in found.offsets], np.int64)
-        starts = np.cumsum([0, *(len(p) + 1 for p in pieces)])
-        ends = (np.searchsorted(at, starts[1:]) * 2).tolist()
-        data = np.array(found.ids, "<u2").tobytes()
-        self.known.update((p, data[a:b]) for p, a, b in zip(pieces, [0, *ends[:-1]], ends, strict=True))
+        plain, words = [], []
+        for piece in pieces:
+            if UNLIKE.search(piece):
+                self.known[piece] = np.array(self.library.encode(piece, add_special_tokens=False).ids, "<u2").tobytes()
+            else:
+                plain.append(piece)
+                words.append(self.words((piece if piece.isascii() else normalize("NFC", piece)).lower()))
+        if any(words):
+            ids = self.merges.encode_to_numpy(END_MARK.join(chain.from_iterable(words)) + END_MARK)
+            ends = np.append(0, np.flatnonzero(self.ends_word[ids]) + 1)[np.cumsum([0, *map(len, words)])] * 2
+            data, bounds = ids.astype("<u2").tobytes(), ends.tolist()
+            self.known.update((p, data[a:b]) for p, a, b in zip(plain, bounds, bounds[1:], strict=False))
+        else:
+            self.known.update(dict.fromkeys(plain, b""))
 
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > MAX_PIECES:
-            self.known.clear()
-        known = self.known
+        if self.library is None:
+            self._open()
+        known, new = self.known, set()
         pieces = [t.replace("\n", " ").split(" ") for t in texts]
         out = [[*map(known.get, ps)] for ps in pieces]
-        if new := {p for ps, ids in zip(pieces, out, strict=True) if None in ids for p, x in zip(ps, ids, strict=True) if x is None}:
+        for ps, ids in zip(pieces, out, strict=True):
+            if None in ids:
+                new.update(p for p, x in zip(ps, ids, strict=True) if x is None)
+        if new:
             self._learn([*new])
-        return [np.frombuffer(b"".join(ids if None not in ids else map(known.__getitem__, ps)), "<u2") for ps, ids in zip(pieces, out, strict=True)]
+        found = [np.frombuffer(b"".join(ids if None not in ids else map(known.__getitem__, ps)), "<u2") for ps, ids in zip(pieces, out, strict=True)]
+        known.settle(new)
+        return found
 
 
 def compress(ids: np.ndarray, sizes: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from shelfspark.llm import bpe_codec, decontamination, license_scan, quality_classifier, queries, sharding, simhash_dedup, token_counts, token_store, warc, winnowing
+from shelfspark.llm import bpe_codec, decontamination, known_pieces, license_scan, quality_classifier, queries, sharding, simhash_dedup, token_counts, token_store, warc, winnowing
 from shelfspark.session import scratch_path
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -347,3 +347,16 @@ def test_archives_hold_every_page_once(spark):
     assert sorted(r for r in got if r[0] is not None) == want
     assert {r[3:] for r in got if r[0] is None} == {("revisit", 0), ("response", None)}
     assert warc.archive_pages(pages.limit(0), scratch_path(spark, "archives")).count() == 0
+
+
+def test_known_pieces_stay_within_their_bytes(monkeypatch):
+    monkeypatch.setattr(known_pieces, "MOST_BYTES", 100_000)
+    r = random.Random(2)
+    with open(f"{TOKENIZERS}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoders = [token_store.PieceEncoder(file.read()), bpe_codec.Encoder(bpe_codec.ByteBpe(f"{TOKENIZERS}/byte_bpe_50k.json"))]
+    # Made-up paragraphs without spaces beside made-up words.
+    for texts in ([["".join(chr(r.randint(0x4E00, 0x9000)) for _ in range(2000)) for _ in range(5)] for _ in range(20)], [[f"word{i} other{i}" for i in range(k, k + 50)] for k in range(0, 2000, 50)]):
+        for batch in texts:
+            for encoder in encoders:
+                encoder.encode_batch(batch)
+                assert sum(len(k) * 2 + len(v) for k, v in encoder.known.items()) < 100_000
