@@ -1,19 +1,21 @@
-"""Benchmark passages in training texts, found by shared n-grams and scored by
-Smith-Waterman alignment.
-
-All texts are scanned for the n-grams of the test items. Every shared n-gram
-seeds an alignment, however many documents hold it, unless the words around it
-can't reach the least score. The score is the best local alignment of words
-between item and document, so edited copies count as well. Test items are a
-small stated set: each task gets them in blocks of bounded size, and no text is
-shuffled.
+"""Benchmark passages in training texts, found by rare shared word pairs and
+scored by Smith-Waterman alignment.
+
+A document holds a test item if the best local alignment of their words reaches
+``MIN_SCORE`` of a verbatim copy's. However the edits lie, such an alignment keeps
+a third of the item's word pairs, next to each other or with one word put in
+between (see ``kept_pairs``). So the most frequent pairs of an item, fewer than
+that third, needn't be looked for: one of the others is always left. Pairs are
+counted over all texts first, and the rare ones seed the alignments.
+
+Test items are a stated set. Tasks get them in blocks of bounded size, and no
+text is shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +24,17 @@ from pyspark.sql import functions as F
 
 from shelfspark.llm.sharing import share
 from shelfspark.llm.text_arrays import PRIME, flat_bytes, gram_hashes, mix, text_slices, word_bounds, word_hashes
+from shelfspark.session import checkpoint_dir
 
-GRAM_WORDS = 4
+#: Shorter items can't be told from chance.
+LEAST_WORDS = 4
 #: Share of the best possible alignment score from which a document holds the item.
 MIN_SCORE = 0.5
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Test items that a task holds at once, in words.
 BLOCK_WORDS = 2_000_000
+#: Bits of a pair's hash that a first look decides by.
+FILTER_BITS = 20
 #: Words of documents that are aligned at once.
 ALIGNED_WORDS = 400_000
 
@@ -45,35 +51,73 @@ def text_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(mapped, starts, ends), np.searchsorted(offsets, starts, side="right") - 1
 
 
+def kept_pairs(words: int) -> int:
+    """Neighbouring words of an item that any alignment of ``MIN_SCORE`` keeps, with
+    at most one word put between them.
+
+    Of an item's n words, let b breaks skip a word and c breaks put in two or
+    more. The score 2 (n - b) - b - 2 c reaches n only if 3 b + 2 c <= n, and then
+    n - 1 - 2 b - c pairs are left, which is n / 3 - 1 or more."""
+    return max(1, -(-words // 3) - 1)
+
+
 @dataclass
 class Items:
     """Test items as word hashes, one after another from ``first`` on, their
-    n-grams sorted by hash, and the sorted keys of the words that each holds."""
+    pairs of neighbouring words sorted by hash, and the sorted keys of the words
+    that each holds."""
 
     ids: list
     words: np.ndarray
     first: np.ndarray
-    grams: np.ndarray
+    pairs: np.ndarray
     item: np.ndarray
     place: np.ndarray
     held: np.ndarray
 
     @classmethod
-    def of(cls, rows: list[tuple], n: int) -> Items:
+    def of(cls, rows: list[tuple]) -> Items:
         words, owner = text_words([t for _, t in rows])
-        grams = gram_hashes(words, n)
-        whole = np.flatnonzero(owner[:len(grams)] == owner[n - 1:][:len(grams)])
         first = np.searchsorted(owner, np.arange(len(rows) + 1))
-        order = whole[np.argsort(grams[whole], kind="stable")]
-        return cls([i for i, _ in rows], words, first, grams[order], owner[order], order - first[owner[order]], np.unique(item_word_keys(owner, words)))
-
-    def hits(self, words: np.ndarray, owner: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each place in the texts where an item's gram stands, and the gram's number;
-        of equal grams, each one."""
-        grams = gram_hashes(words, n)
-        low = np.searchsorted(self.grams, grams)
-        at = np.flatnonzero((self.grams[np.minimum(low, len(self.grams) - 1)] == grams) & (owner[:len(grams)] == owner[n - 1:][:len(grams)])) if len(self.grams) else np.empty(0, np.int64)
-        low, many = low[at], np.searchsorted(self.grams, grams[at], side="right") - low[at]
+        pairs = gram_hashes(words, 2)
+        whole = np.flatnonzero((owner[:len(pairs)] == owner[1:][:len(pairs)]) & (np.diff(first)[owner[:len(pairs)]] >= LEAST_WORDS))
+        order = whole[np.argsort(pairs[whole], kind="stable")]
+        return cls([i for i, _ in rows], words, first, pairs[order], owner[order], order - first[owner[order]], np.unique(item_word_keys(owner, words)))
+
+    def rare(self, counts: dict[int, int]) -> Items:
+        """The same items with only those pairs that are needed, the rarest of
+        each. ``counts``: how often each pair that occurs at all does, by its
+        first place in ``pairs``."""
+        found = np.zeros(len(self.pairs), np.int64)
+        found[[*counts]] = [*counts.values()]
+        found = found[np.searchsorted(self.pairs, self.pairs)]
+        order = np.lexsort((found, self.item))
+        size = np.diff(self.first)[self.item[order]]
+        begin = np.searchsorted(self.item[order], self.item[order])
+        needed = size - 1 - np.array([kept_pairs(n) for n in range(size.max(initial=0) + 1)])[size] + 1
+        keep = np.sort(order[np.arange(len(order)) - begin < needed])
+        return replace(self, pairs=self.pairs[keep], item=self.item[keep], place=self.place[keep])
+
+    def places(self, words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in the texts a pair stands, with or without a word between, and
+        the pair's first place in ``pairs``."""
+        at, low = [], []
+        likely = np.zeros(1 << FILTER_BITS, bool)
+        likely[self.pairs >> np.uint64(64 - FILTER_BITS)] = True
+        for gap in (1, 2):
+            pairs = mix(words[:-gap] * PRIME + words[gap:])
+            near = np.flatnonzero(likely[pairs >> np.uint64(64 - FILTER_BITS)] & (owner[:-gap] == owner[gap:]))
+            found = np.searchsorted(self.pairs, pairs[near])
+            same = self.pairs[np.minimum(found, len(self.pairs) - 1)] == pairs[near] if len(self.pairs) else np.zeros(0, bool)
+            at.append(near[same])
+            low.append(found[same])
+        return np.concatenate(at), np.concatenate(low)
+
+    def hits(self, words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each place in the texts where an item's pair stands, and the pair's
+        number; of equal pairs, each one."""
+        at, low = self.places(words, owner)
+        many = np.searchsorted(self.pairs, self.pairs[low], side="right") - low
         return np.repeat(at, many), np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
 
 
@@ -108,10 +152,10 @@ def align(item: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return best, end
 
 
-def found_items(texts: list[bytes], items: Items, n: int, min_score: float) -> list[list[tuple]]:
+def found_items(texts: list[bytes], items: Items, min_score: float) -> list[list[tuple]]:
     """For each text, the number, score and last word of every item that it holds."""
     words, owner = text_words(texts)
-    at, gram = items.hits(words, owner, n)
+    at, gram = items.hits(words, owner)
     item, out = items.item[gram], [[] for _ in texts]
     starts = np.searchsorted(owner, np.arange(len(texts) + 1))
     sizes = np.diff(items.first)
@@ -163,33 +207,62 @@ def item_blocks(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[li
 FOUND_TYPE = "array<struct<item:bigint,score:double,last_word:bigint>>"
 
 
+def pair_counts(texts: DataFrame, items: Items) -> dict[int, int]:
+    """How often each pair of the items stands in all texts (a column of bytes)."""
+    shared = share(texts.sparkSession, items)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(shared().pairs), np.int64)
+        for batch in batches:
+            for a, b in text_slices(batch.column(0)):
+                words, owner = text_words([t or b"" for t in batch.column(0).slice(a, b - a).to_pylist()])
+                if len(words) > 2:
+                    total += np.bincount(shared().places(words, owner)[1], minlength=len(total))
+        met = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(met), pa.array(total[met])], names=["pair", "n"])
+
+    counted = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return {r.pair: r.n for r in counted.collect()}  # a row for each pair of the block's items at most
+
+
 def benchmark_matches(df: DataFrame, benchmark: DataFrame, text_col: str = "text", out_col: str = "matches",
-                      item_id: str = "item_id", item_text: str = "text", n: int = GRAM_WORDS, min_score: float = MIN_SCORE) -> DataFrame:
+                      item_id: str = "item_id", item_text: str = "text", min_score: float = MIN_SCORE) -> DataFrame:
     """Add the test items that each whole text holds: an array of (item, score,
     last_word), empty for most texts.
 
-    ``score`` is the alignment's share of a verbatim copy's; ``last_word`` is
-    the number of words up to the copy's end. Words are compared in lower case
-    without punctuation. NULL and empty texts hold no item. Items of fewer than
-    ``n`` words can't be told from chance and are never found; of repeated
-    items each is reported. A column named ``out_col`` is replaced.
+    ``score`` is the alignment's share of a verbatim copy's, at least ``min_score``
+    (``MIN_SCORE`` or more); ``last_word`` is the number of words up to the copy's
+    end. Words are compared in lower case without punctuation. NULL and empty
+    texts hold no item. Items of fewer than ``LEAST_WORDS`` words are never found;
+    of repeated items each is reported. A column named ``out_col`` is replaced.
+
+    Every block of items but the last takes a pass of its own whose result is
+    stored, so a worker holds one block at a time.
     """
     if df.schema[text_col].dataType.typeName() != "string":
         raise TypeError(f"{text_col} isn't text")
-    parts = []
-    for rows in item_blocks(benchmark, item_id, item_text):
-        parts.append(_matcher(share(df.sparkSession, Items.of(rows, n)), n, min_score)(F.encode(F.lower(text_col), "utf-8")))
-    return df.withColumn(out_col, reduce(F.concat, parts) if parts else F.array().cast(FOUND_TYPE))
-
-
-def _matcher(shared, n: int, min_score: float):
+    if min_score < MIN_SCORE:
+        raise ValueError(f"pairs are chosen for scores of {MIN_SCORE} and more")
+    texts, found = F.encode(F.lower(F.col(text_col)), "utf-8"), F.array().cast(FOUND_TYPE)
+    for number, rows in enumerate(item_blocks(benchmark, item_id, item_text)):
+        if number:
+            checkpoint_dir(df.sparkSession)
+            df, found = df.withColumn(out_col, found).checkpoint(), F.col(out_col)
+        items = Items.of(rows)
+        rare = items.rare(pair_counts(df.select(texts), items))
+        matched = _matcher(share(df.sparkSession, rare), min_score)(texts)
+        found = F.concat(found, matched) if number else matched
+    return df.withColumn(out_col, found)
+
+
+def _matcher(shared, min_score: float):
     @F.arrow_udf(FOUND_TYPE)
     def match(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kind = pa.list_(pa.struct([("item", pa.int64()), ("score", pa.float64()), ("last_word", pa.int64())]))
         for texts in batches:
             rows = []
             for a, b in text_slices(texts):
-                for found in found_items([t or b"" for t in texts.slice(a, b - a).to_pylist()], shared(), n, min_score):
+                for found in found_items([t or b"" for t in texts.slice(a, b - a).to_pylist()], shared(), min_score):
                     best = {}
                     for i, score, end in sorted(found, key=lambda x: x[1]):
                         best[i] = {"item": shared().ids[i], "score": score, "last_word": end}

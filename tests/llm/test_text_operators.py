@@ -3,6 +3,7 @@ small made-up tables with NULL, empty, repeated and very long texts."""
 
 import os
 import random
+import time
 import zlib
 from base64 import b32encode
 from hashlib import sha1, sha256
@@ -360,3 +361,43 @@ def test_known_pieces_stay_within_their_bytes(monkeypatch):
             for encoder in encoders:
                 encoder.encode_batch(batch)
                 assert sum(len(k) * 2 + len(v) for k, v in encoder.known.items()) < 100_000
+
+
+def edited(words, every, kind, r):
+    """A made-up edit: every so-many-th word changed, left out, or followed by another."""
+    out = []
+    for i, word in enumerate(words):
+        hit = i % every == every - 1
+        out += [] if hit and kind == "drop" else [r.choice(WORDS) + "x"] if hit and kind == "change" else [word, "added"] if hit else [word]
+    return " ".join(out)
+
+
+def test_edited_copies_are_found_as_by_aligning_everything(spark):
+    r = random.Random(9)
+    items = [" ".join(r.choice(WORDS) + r.choice("abc") for _ in range(r.randint(12, 50))) for _ in range(30)]
+    edits = [(every, kind) for every in (2, 3, 4, 5, 9) for kind in ("change", "drop", "add")]
+    texts = [f"{prose(i, 70)} {edited(item.split(), *edits[(i + k) % len(edits)], r)} {prose(i + 1, 90)}" for i, item in enumerate(items) for k in range(5)]
+    hashes = [decontamination.text_words([t.encode()])[0] for t in texts]
+    want = set()
+    for i, item in enumerate(items):
+        words = decontamination.text_words([item.encode()])[0]
+        windows = np.zeros((len(texts), max(map(len, hashes))), np.uint64)
+        for row, text in zip(windows, hashes, strict=True):
+            row[:len(text)] = text
+        best = decontamination.align(words, windows)[0] / (2 * len(words))
+        want |= {(int(d), i) for d in np.flatnonzero(best >= 0.5)}
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    got = {(d.doc_id, m.item) for d in decontamination.benchmark_matches(table(spark, [*enumerate(texts)]), benchmark).collect() for m in d.matches}
+    assert len(want) > 100 and got <= want and len(got) >= 0.98 * len(want), (len(want), want - got)
+
+
+def test_a_phrase_of_many_items_stays_cheap(spark, monkeypatch):
+    r = random.Random(1)
+    items = [(i, "choose the best answer to the question " + " ".join(f"w{r.randint(0, 9999)}" for _ in range(20))) for i in range(20_000)]
+    text = " ".join("choose the best answer to the question " + prose(i, 8) for i in range(60)) + " " + items[77][1]
+    began = time.time()
+    found, = decontamination.benchmark_matches(table(spark, [(1, text)]), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert [m.item for m in found.matches] == [77] and time.time() - began < 30
+    monkeypatch.setattr(decontamination, "BLOCK_WORDS", 200_000)
+    found, = decontamination.benchmark_matches(table(spark, [(1, text)]), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert [m.item for m in found.matches] == [77]
