@@ -401,3 +401,25 @@ def test_a_phrase_of_many_items_stays_cheap(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "BLOCK_WORDS", 200_000)
     found, = decontamination.benchmark_matches(table(spark, [(1, text)]), spark.createDataFrame(items, "item_id long, text string")).collect()
     assert [m.item for m in found.matches] == [77]
+
+
+def test_wrapped_notices_and_talk_of_licences(spark, license_model):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:"""
+    apache = """   Licensed under the Apache License, Version 2.0 (the "License");
+   you may not use this file except in compliance with the License."""
+    lines = {mit: "MIT", gpl: "GPL-3.0", bsd: "BSD", apache: "Apache-2.0", "SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0",
+             "The album was released under an exclusive distribution licence in 1990": None, "Some halls have the rights reserved for members": None}
+    docs = table(spark, [(i, prose(i) + "\n\n" + line + "\n\n" + prose(i + 9)) for i, line in enumerate(lines)] + [(99, prose(1) + "\n" * 3000 + prose(2))])
+    found = {}
+    for r in license_scan.license_notices(docs, license_model).collect():
+        found.setdefault(r.doc_id, set()).add(r.family)
+    assert [found.get(i) for i in range(len(lines))] == [f and {f} for f in lines.values()] and 99 not in found
