@@ -212,8 +212,8 @@ def drop_near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str =
     smallest id stays. Rows that repeat that id are reduced to one; rows
     without an id have no group of their own and stay."""
     groups = near_duplicate_groups(df, id_col, text_col, shingle_words, max_bits).checkpoint()
-    gone = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_gone")).distinct()
-    kept = df.join(gone, F.col(id_col) == F.col("_gone"), "left_anti")
+    gone = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    kept = df.join(gone, id_col, "left_anti").select(*df.columns)
     repeated = groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
     if repeated.isEmpty():
         return kept
