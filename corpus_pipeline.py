@@ -16,10 +16,18 @@ from shelfspark.session import scratch_path
 from shelfspark.sources.tables import read_table
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """A column name that the documents don't have."""
+    while name in {c.lower() for c in docs.columns}:
+        name += "_"
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts."""
     model = fit_on_labels(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, model, score_col="_score").where(F.col("_score") >= THRESHOLD).select(*docs.columns)
+    score = free_name(docs, "score")
+    return score_quality(docs, model, score_col=score).where(F.col(score) >= THRESHOLD).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,8 +37,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that hold no test item."""
-    found = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"), out_col="_matches")
-    return found.where(F.size("_matches") == 0).select(*docs.columns)
+    matches = free_name(docs, "matches")
+    found = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"), out_col=matches)
+    return found.where(F.size(matches) == 0).select(*docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
