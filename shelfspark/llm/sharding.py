@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from shelfspark.session import checkpoint_dir
 
-#: Rows that a task puts in order at once, on average.
-CELL_ROWS = 50_000
+#: Rows and bytes that a task puts in order at once, on average.
+CELL_ROWS, CELL_BYTES = 50_000, 16 << 20
 #: Numpy draws hypergeometric counts from populations below this.
 LARGE = 1_000_000_000
 
@@ -53,7 +53,8 @@ def shard_rows(df: DataFrame, shards: int, seed: int = 11) -> DataFrame:
     """Add ``shard`` (0 to ``shards`` - 1) and ``slot`` (the row's place in its
     shard, gapless from 0) to every row.
 
-    Shard sizes differ by one row at most. Repeated rows, NULLs and rows
+    Shard sizes differ by one row at most. A shard is put in order in cells of
+    like size in bytes, so few very long rows make more cells as well. Repeated rows, NULLs and rows
     without any value count like others; an empty table stays empty. Columns
     of those two names are replaced.
     """
@@ -61,9 +62,11 @@ def shard_rows(df: DataFrame, shards: int, seed: int = 11) -> DataFrame:
     names = [c for c in df.columns if c not in ("shard", "slot")]
     # Written once, so that every later read finds the same rows in the same partitions.
     rows = df.select(F.struct(*names).alias("row") if names else F.struct(F.lit(0).alias("_")).alias("row")).checkpoint()
-    counts = dict(rows.groupBy(F.spark_partition_id()).count().collect())  # a row for each partition
-    if not counts:
+    size = sum((F.coalesce(F.octet_length(F.col("row").getField(c).cast("string")), F.lit(0)) for c in names), F.lit(8))
+    held = rows.groupBy(F.spark_partition_id().alias("part")).agg(F.count(F.lit(1)).alias("rows"), F.sum(size.cast("long")).alias("bytes")).collect()  # a row for each partition
+    if not held:
         return df.select(*names, F.lit(None).cast("int").alias("shard"), F.lit(None).cast("long").alias("slot"))
+    counts = {p.part: p.rows for p in held}
     matrix = communication_matrix([counts.get(i, 0) for i in range(max(counts) + 1)], shards, seed)
     shared = df.sparkSession.sparkContext.broadcast(matrix)
 
@@ -77,11 +80,12 @@ def shard_rows(df: DataFrame, shards: int, seed: int = 11) -> DataFrame:
             shard = rng.permutation(np.repeat(np.arange(shards, dtype=np.int32), sent))
             yield pa.StructArray.from_arrays([pa.array(shard), pa.array(rng.integers(0, 1 << 62, len(batch)))], ["shard", "key"])
 
-    cells = max(1, sum(counts.values()) // (shards * CELL_ROWS))
+    cells = 1 + max(sum(counts.values()) // (shards * CELL_ROWS), sum(p.bytes for p in held) // (shards * CELL_BYTES))
     dealt = (rows.withColumn("n", F.monotonically_increasing_id()).withColumn("to", deal.asNondeterministic()("n"))
              .select("row", "n", "to.*").withColumn("cell", F.floor(F.col("key") / F.lit((1 << 62) / cells))))
+    spread = dealt.repartition(shards * cells, "shard", "cell")  # more tasks for more data
     place = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("key", "n"))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1))
     offsets = dealt.groupBy("shard", "cell").count().select("shard", "cell", F.coalesce(before, F.lit(0)).alias("before"))
-    placed = dealt.withColumn("place", place).join(offsets, ["shard", "cell"])
+    placed = spread.withColumn("place", place).join(offsets, ["shard", "cell"])
     return placed.select(*[F.col("row").getField(c).alias(c) for c in names], "shard", (F.col("before") + F.col("place") - 1).alias("slot"))

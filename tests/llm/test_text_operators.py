@@ -95,6 +95,15 @@ def test_shards_are_exact_and_gapless(spark, total):
     assert len(rows) == total and all(s == [*range(len(s))] for s in sizes) and max(map(len, sizes)) - min(map(len, sizes)) <= 1
 
 
+def test_few_long_rows_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "CELL_BYTES", 100_000)
+    dealt = sharding.shard_rows(table(spark, [(i, prose(i) + "x" * 50_000) for i in range(200)]), 2).select("text", "slot", "shard", F.spark_partition_id().alias("task"))
+    tasks = {}
+    for r in dealt.collect():
+        tasks[r.task] = tasks.get(r.task, 0) + 1
+    assert sum(tasks.values()) == 200 and len(tasks) > 40 and max(tasks.values()) < 30
+
+
 def test_shard_digests_show_a_text_altered_on_the_way(spark, tmp_path, monkeypatch):
     texts = {1: "one", 2: "", 3: None, 4: "é two"}
     spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
