@@ -4,39 +4,57 @@ Every run of ``k`` words has a hash. Of each window of ``w`` neighbouring
 hashes the smallest is chosen, of equal ones the rightmost, and kept with its
 place. Two texts that share ``w + k - 1`` words in a row therefore share a
 fingerprint hash, wherever the words stand.
+
+A run's hash is a rolling one, a cyclic polynomial: the words' own hashes, each
+turned a bit further than the next word's, and joined by exclusive or. Each word
+is hashed once, however many runs it is in.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAM_WORDS = 3
 WINDOW_GRAMS = 6
+#: Longer words are read character by character, as text without spaces is.
+WORD_CHARS = 32
 #: A hash and its place share a number: the place has the lower bits, counted down.
 PLACE_BITS = 27
 LAST_PLACE = (1 << PLACE_BITS) - 1
 #: Documents that lie in one stretch of ids, and stretches at most.
 STRETCH_ROWS = 4_000
 MOST_STRETCHES = 50_000
+#: Ids drawn for each stretch to find where it begins, on average.
+DRAWN_IDS = 20
 
 
 def with_fingerprint(df: DataFrame, text: Column, out_col: str, k: int = GRAM_WORDS, w: int = WINDOW_GRAMS) -> DataFrame:
     """Add the fingerprint of a text: an array of (hash, place) numbers in the
     order of their places; see ``hashes`` and ``places``.
 
-    Case doesn't count and words are parted by white space. A text of fewer
-    than ``k`` words has the hash of all its words; one without words has an
-    empty fingerprint, as has NULL.
+    Case doesn't count and words are parted by white space; of a word of more
+    than ``WORD_CHARS`` characters, each character counts as a word. A text of
+    fewer than ``k`` words has the hash of all its words; one without words has
+    an empty fingerprint, as has NULL.
     """
     words, hashes, grams = f"_{out_col}_words", f"_{out_col}_hashes", f"_{out_col}_grams"
     split = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
+    long = lambda x: F.char_length(x) > WORD_CHARS
+    cut = F.when(F.exists(words, long), F.flatten(F.transform(words, lambda x: F.when(long(x), F.split(x, "")).otherwise(F.array(x))))).otherwise(F.col(words))
     last = F.greatest(F.size(hashes) - k, F.lit(0))
-    gram = lambda i: F.shiftleft(F.shiftrightunsigned(F.xxhash64(*[F.get(F.col(hashes), i + j) for j in range(k)]), PLACE_BITS + 1), PLACE_BITS)
+    turned = lambda x, bits: F.shiftleft(x, bits).bitwiseOR(F.shiftrightunsigned(x, 64 - bits)) if bits else x
+    word = lambda i, j: F.get(F.col(hashes), i + j) if j == 0 else F.coalesce(F.get(F.col(hashes), i + j), F.lit(0).cast("long"))
+    rolling = lambda i: reduce(Column.bitwiseXOR, [turned(word(i, j), k - 1 - j) for j in range(k)])
+    gram = lambda i: F.shiftleft(F.shiftrightunsigned(rolling(i), PLACE_BITS + 1), PLACE_BITS)
     window = lambda i: F.array_min(F.slice(F.col(grams), i + 1, w))
     chosen = F.transform(F.sequence(F.lit(0), F.greatest(F.size(grams) - w, F.lit(0))), window)
     # Each step uses the one before it more than once, so it stays a step of its own in the plan.
     return (df.withColumn(words, split)
+            .withColumn(words, cut)
             .withColumn(hashes, F.transform(words, lambda x: F.xxhash64(x)))
             .withColumn(grams, F.when(F.size(hashes) > 0, F.transform(F.sequence(F.lit(0), last), lambda i: gram(i) + (F.lit(LAST_PLACE) - i)))
                         .otherwise(F.array().cast("array<bigint>")))
@@ -60,6 +78,29 @@ def likeness(a: str, b: str) -> Column:
     return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(common / (F.size(a) + F.size(b) - common))
 
 
+def stretch_starts(ids: DataFrame) -> list[int]:
+    """Ids at which stretches of about equally many rows begin, ascending.
+
+    They are taken from a random draw of the ids, ``DRAWN_IDS`` for each stretch
+    however many there are, so ids may lie as unevenly as they like.
+    """
+    rows = ids.count()
+    stretches = min(MOST_STRETCHES, max(1, rows // STRETCH_ROWS))
+    drawn = ids.where(F.rand(3) * rows < stretches * DRAWN_IDS).agg(F.array_sort(F.collect_set("id")).alias("ids"))
+    return drawn.select(F.filter("ids", lambda x, i: i % DRAWN_IDS == DRAWN_IDS - 1)).first()[0]
+
+
+def stretch_of(starts: list[int]) -> Column:
+    """Number of the stretch that an id lies in: first among groups of starts, then within one."""
+    if not starts:
+        return F.lit(0)
+    group = math.isqrt(len(starts)) + 1
+    listed = lambda numbers: F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>")  # a constant
+    upto = lambda some: F.size(F.filter(some, lambda x: x <= F.col("id")))
+    whole = F.greatest(upto(listed(starts[::group])) - 1, F.lit(0)) * group
+    return whole + upto(F.slice(listed(starts), whole + 1, group))
+
+
 def with_next_text(docs: DataFrame) -> tuple[DataFrame, Window]:
     """Deal (id, text) rows to stretches of neighbouring ids, so that one window
     finds each row's successor: the next higher id, after the last the first.
@@ -68,10 +109,7 @@ def with_next_text(docs: DataFrame) -> tuple[DataFrame, Window]:
     by ``copied``. There are ``MOST_STRETCHES`` stretches at most, so the table
     of their first ids is small whatever the input.
     """
-    low, high, rows = docs.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()
-    stretches = min(MOST_STRETCHES, max(1, (rows or 0) // STRETCH_ROWS))
-    width = ((high or 0) - (low or 0)) // stretches + 1
-    stretch = F.coalesce(F.floor((F.col("id") - F.lit(low or 0)) / F.lit(width)), F.lit(-1)).cast("long")
+    stretch = F.when(F.col("id").isNull(), -1).otherwise(stretch_of(stretch_starts(docs.select("id")))).cast("long")
     firsts = docs.groupBy(stretch.alias("at")).agg(F.min("id").alias("first"))
     # One row for each stretch; the first one follows the last.
     order = Window.orderBy("at")

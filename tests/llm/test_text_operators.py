@@ -124,16 +124,15 @@ def test_winnowing_takes_the_rightmost_least_hash(spark, odd):
     made = winnowing.with_fingerprint(odd, odd.text, "print")
     k, w = winnowing.GRAM_WORDS, winnowing.WINDOW_GRAMS
     for r in made.select("text", "print", winnowing.places("print").alias("places"), winnowing.hashes("print").alias("own")).collect():
-        words = (r.text or "").lower().split()
+        words = [w for x in (r.text or "").lower().split() for w in (x if len(x) > winnowing.WORD_CHARS else [x])]
         if r.text and "\x1c" not in r.text and len(words) < 500:
-            signed = lambda x: x - (1 << 64) if x >> 63 else x
             hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in words]
 
-            def gram(i):  # hashes of several numbers are chained, each seeding the next
-                seed = 42
-                for x in hashes[i:i + k]:
-                    seed = xxhash.xxh64_intdigest((x & (1 << 64) - 1).to_bytes(8, "little"), seed)
-                return signed(seed) % (1 << 64) >> winnowing.PLACE_BITS + 1
+            def gram(i):  # the hash before it, turned by a bit, with the next word in
+                value = 0
+                for x in (hashes[i:i + k] + [0] * k)[:k]:
+                    value = (value << 1 | value >> 63) & (1 << 64) - 1 ^ x
+                return value >> winnowing.PLACE_BITS + 1
             grams = [gram(i) for i in range(max(1, len(words) - k + 1))] if words else []
             want = []
             for i in range(max(1, len(grams) - w + 1) if grams else 0):
@@ -143,6 +142,26 @@ def test_winnowing_takes_the_rightmost_least_hash(spark, odd):
             assert r.places == want and r.own == [*dict.fromkeys(grams[i] for i in want)]
 
 
+def test_a_half_copied_text_without_spaces_is_alike(spark):
+    r = random.Random(4)
+    some = lambda n: "".join(chr(r.randrange(0x4E00, 0x9FA5)) for _ in range(n))  # made-up characters in a row
+    docs = table(spark, [(1, some(600)), (2, some(600)), (3, some(20) + " " + some(40))])
+    got = {x.doc_id: x for x in winnowing.edited_fingerprints(docs).collect()}
+    assert 0.25 < got[1].near_edited < 0.45 and got[1].near_next < 0.05 and got[3].near_edited > 0
+
+
+@pytest.mark.parametrize("outlier", [[], [-(1 << 63), (1 << 63) - 1]])
+def test_outlying_ids_leave_even_stretches(spark, monkeypatch, outlier):
+    monkeypatch.setattr(winnowing, "STRETCH_ROWS", 100)
+    ids = sorted([*range(3000), *range(10**9, 10**9 + 1000), *outlier])
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "id long, text string").repartition(5)
+    dealt, _ = winnowing.with_next_text(docs)
+    rows = dealt.where(~F.col("copied")).collect()
+    assert {r.id: r.next_text for r in rows} == {i: str(n) for i, n in zip(ids, ids[1:] + ids[:1], strict=True)} and len(rows) == len(ids)
+    sizes = [sum(r.stretch == s for r in rows) for s in {r.stretch for r in rows}]
+    assert len(sizes) > 25 and max(sizes) < 400
+
+
 def test_edited_texts_take_the_next_document(spark, odd):
     rows = sorted({(i, t) for i, t in pairs(odd) if i is not None})
     got = {r.doc_id: r for r in winnowing.edited_fingerprints(odd.where("doc_id is not null").dropDuplicates(["doc_id"])).collect()}
