@@ -5,9 +5,9 @@ hashes the smallest is chosen, of equal ones the rightmost, and kept with its
 place. Two texts that share ``w + k - 1`` words in a row therefore share a
 fingerprint hash, wherever the words stand.
 
-A run's hash is a rolling one, a cyclic polynomial: the words' own hashes, each
-turned a bit further than the next word's, and joined by exclusive or. Each word
-is hashed once, however many runs it is in.
+A run's hash is a rolling one: the words' own hashes, each shifted a bit further
+than the next word's, and joined by exclusive or. Each word is hashed once,
+however many runs it is in.
 """
 
 from __future__ import annotations
@@ -45,17 +45,16 @@ def with_fingerprint(df: DataFrame, text: Column, out_col: str, k: int = GRAM_WO
     split = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
     long = lambda x: F.char_length(x) > WORD_CHARS
     cut = F.when(F.exists(words, long), F.flatten(F.transform(words, lambda x: F.when(long(x), F.split(x, "")).otherwise(F.array(x))))).otherwise(F.col(words))
-    last = F.greatest(F.size(hashes) - k, F.lit(0))
-    turned = lambda x, bits: F.shiftleft(x, bits).bitwiseOR(F.shiftrightunsigned(x, 64 - bits)) if bits else x
-    word = lambda i, j: F.get(F.col(hashes), i + j) if j == 0 else F.coalesce(F.get(F.col(hashes), i + j), F.lit(0).cast("long"))
-    rolling = lambda i: reduce(Column.bitwiseXOR, [turned(word(i, j), k - 1 - j) for j in range(k)])
+    hashed = F.transform(words, lambda x: F.xxhash64(x))
+    last = F.size(hashes) - k
+    rolling = lambda i: reduce(Column.bitwiseXOR, [F.shiftleft(F.get(F.col(hashes), i + j), k - 1 - j) for j in range(k - 1)] + [F.get(F.col(hashes), i + k - 1)])
     gram = lambda i: F.shiftleft(F.shiftrightunsigned(rolling(i), PLACE_BITS + 1), PLACE_BITS)
     window = lambda i: F.array_min(F.slice(F.col(grams), i + 1, w))
     chosen = F.transform(F.sequence(F.lit(0), F.greatest(F.size(grams) - w, F.lit(0))), window)
     # Each step uses the one before it more than once, so it stays a step of its own in the plan.
     return (df.withColumn(words, split)
             .withColumn(words, cut)
-            .withColumn(hashes, F.transform(words, lambda x: F.xxhash64(x)))
+            .withColumn(hashes, F.when(F.size(words).between(1, k - 1), F.concat(hashed, F.array_repeat(F.lit(0).cast("long"), k - F.size(words)))).otherwise(hashed))
             .withColumn(grams, F.when(F.size(hashes) > 0, F.transform(F.sequence(F.lit(0), last), lambda i: gram(i) + (F.lit(LAST_PLACE) - i)))
                         .otherwise(F.array().cast("array<bigint>")))
             .withColumn(out_col, F.when(F.size(grams) > 0, F.array_distinct(chosen)).otherwise(F.array().cast("array<bigint>")))

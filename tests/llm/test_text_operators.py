@@ -128,10 +128,10 @@ def test_winnowing_takes_the_rightmost_least_hash(spark, odd):
         if r.text and "\x1c" not in r.text and len(words) < 500:
             hashes = [xxhash.xxh64_intdigest(x.encode(), 42) for x in words]
 
-            def gram(i):  # the hash before it, turned by a bit, with the next word in
+            def gram(i):
                 value = 0
                 for x in (hashes[i:i + k] + [0] * k)[:k]:
-                    value = (value << 1 | value >> 63) & (1 << 64) - 1 ^ x
+                    value = value << 1 & (1 << 64) - 1 ^ x
                 return value >> winnowing.PLACE_BITS + 1
             grams = [gram(i) for i in range(max(1, len(words) - k + 1))] if words else []
             want = []
