@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.operators import change_log, shop_checks, swap_rights, swaps
+from shelfspark.operators import change_log, reading_clubs, shop_checks, swap_rights, swaps
 from shelfspark.plans import ingest_jobs, lake_jobs
 from shelfspark.session import checkpoint_dir, scratch_path
 from shelfspark.sources import lake
@@ -71,3 +71,8 @@ def stock_outages(spark: SparkSession, root: str) -> DataFrame:
 def swap_rights_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Every swap, with whether a registered book had paid for it."""
     return swap_rights.swap_rights(member_activity(spark, root))
+
+
+def member_reading_clubs(spark: SparkSession, root: str) -> DataFrame:
+    """Every member who took a book, with the club that reads along."""
+    return reading_clubs.reading_clubs(member_activity(spark, root))

@@ -1,10 +1,11 @@
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.operators import quality, shop_checks, swaps
+from shelfspark.operators import quality, reading_clubs, shop_checks, swaps
 from shelfspark.plans import ingest_jobs, lake_jobs, record_checks, shop_jobs
 from tests.oracle import assert_same_rows
 
@@ -92,6 +93,30 @@ def test_swap_rights_match_a_replay(spark, scale):
     assert len(got) == len(want) and set(got) == want
 
 
+@pytest.mark.parametrize("scale, days, books, share", [("sf0.01", 7, 4, 0.5), ("odd", 7, 4, 0.5), ("sf0.01", 20, 2, 0.3)])
+def test_reading_clubs_match_comparing_all_members(spark, scale, days, books, share):
+    activity = spark.read.parquet(f"{_root(scale)}/member_activity.parquet")
+    takes = defaultdict(lambda: defaultdict(set))
+    for r in activity.where("kind in ('swap', 'buy')").select("member_id", "book_id", F.unix_micros("done_at").alias("at")).collect():
+        takes[r.member_id][r.book_id].add(r.at)
+    club = {m: m for m in takes}
+
+    def find(m):
+        while club[m] != m:
+            m = club[m]
+        return m
+    for a, b in combinations(sorted(takes), 2):
+        both = takes[a].keys() & takes[b].keys()
+        need = max(books, share * len(takes[a]), share * len(takes[b]))
+        if len(both) >= need and sum(any(abs(x - y) <= days * reading_clubs.DAY for x in takes[a][k] for y in takes[b][k]) for k in both) >= need:
+            low, high = sorted((find(a), find(b)))
+            club[high] = low
+    sizes = Counter(map(find, takes))
+    want = {(m, find(m) if sizes[find(m)] > 1 else None, sizes[find(m)]) for m in takes}
+    got = [tuple(r) for r in reading_clubs.reading_clubs(activity, days, books, share).collect()]
+    assert len(got) == len(want) and set(got) == want and any(c for _, c, _ in want)
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_restored_values(spark, scale):
     root = _root(scale)
