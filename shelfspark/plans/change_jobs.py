@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfspark.operators import change_log
+from shelfspark.operators import ranking_stays as stays
 from shelfspark.operators.catalog import path_exists
 from shelfspark.sources.tables import book_changes, book_snapshot
 
@@ -86,3 +87,8 @@ def category_price_index_daily(spark: SparkSession, root: str) -> DataFrame:
     the snapshot and the change log say the catalogue stood each day."""
     versions = change_log.history_versions(book_snapshot(spark, root), book_changes(spark, root))
     return change_log.category_price_index(versions)
+
+
+def ranking_stays(spark: SparkSession, root: str) -> DataFrame:
+    """When each book entered and left the published rankings, over the whole log."""
+    return stays.ranking_stays(book_snapshot(spark, root), book_changes(spark, root))
