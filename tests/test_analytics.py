@@ -1,7 +1,9 @@
 import math
 import os
+import random
 import unicodedata
 from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,3 +185,20 @@ def test_filled_categories_keep_labelled_rows(spark, root, tmp_path):
             assert r.category == books[r.id].category
         elif r.id in preds:
             assert r.category == preds[r.id]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8, 0.9])
+def test_alike_word_sets_share_a_group_and_others_rarely_meet(threshold):
+    r, sizes, alike = random.Random(3), list(range(1, 25)), 0
+    keys = lambda words: {(a, b, *(words[i] for i in places)) for a, b, places in titles.shared_groups(len(words), sizes, threshold)}
+    meet = lambda a, b: {k for k in keys(a) & keys(b) if k[0] == 0 or sorted((len(a), len(b))) == [*k[:2]]}
+    for _ in range(2000):
+        a = set(r.sample(range(40), r.randrange(1, 19)))
+        b = (a - set(r.sample(range(40), r.randrange(12)))) | set(r.sample(range(40), r.randrange(3)))
+        if b and a != b and len(a & b) / len(a | b) >= threshold:
+            alike += 1
+            assert meet(sorted(a), sorted(b))
+    assert alike > 50
+    # Made-up series: the volumes share all words but one, the rarest of them too.
+    volumes = [[0, 1, 2, 3, 4, volume] for volume in range(5, 50)]
+    assert threshold < 0.7 or not any(meet(a, b) for a, b in combinations(volumes, 2))
