@@ -3,7 +3,7 @@ import os
 import random
 import unicodedata
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -202,3 +202,12 @@ def test_alike_word_sets_share_a_group_and_others_rarely_meet(threshold):
     # Made-up series: the volumes share all words but one, the rarest of them too.
     volumes = [[0, 1, 2, 3, 4, volume] for volume in range(5, 50)]
     assert threshold < 0.7 or not any(meet(a, b) for a, b in combinations(volumes, 2))
+
+
+def test_clusters_compare_each_set_of_words_once(spark, monkeypatch):
+    compared, search = [], titles.similar_set_pairs
+    monkeypatch.setattr(titles, "similar_set_pairs", lambda sets, t: compared.append(sets.count()) or search(sets, t))
+    words = ["mill", "old", "river", "stone", "quiet"]  # made-up titles
+    books = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(permutations(words))] + [(500, " ".join(words[:4])), (501, "mill")], "id long, name string")
+    got = {tuple(r) for r in titles.title_clusters(books).collect()}
+    assert compared == [3] and got == {(i, 0, 121) for i in [*range(120), 500]}
