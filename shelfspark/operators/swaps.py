@@ -5,14 +5,19 @@ history. Each swap is paired with the few before it, so a reading club with
 thousands of swaps makes pairs in proportion to them. A member's candidates
 are the closest books of those they took, scored by how often and how
 exclusively they go together; books taken by most members fill short lists.
+
+Both steps make many rows from each swap. What they are made from travels as
+arrays of small numbers, and is spread out only where the rows are added up.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfspark.operators.ids import assign_dense_ids
+from shelfspark.operators.layout import target_partitions
+from shelfspark.session import checkpoint_dir
 
 #: Earlier swaps of a member that each swap is paired with.
 HISTORY = 15
@@ -20,6 +25,8 @@ HISTORY = 15
 NEIGHBOURS = 50
 #: Added to a book's number of members, so that rarely taken books don't lead.
 DAMPING = 5
+#: Rows that a task adds up, about; a member or book with more has them in one task.
+TASK_ROWS = 4_000_000
 
 
 def member_books(swaps: DataFrame) -> DataFrame:
@@ -37,30 +44,56 @@ def hold_out(taken: DataFrame) -> DataFrame:
     return last.where("n >= 5").select("member_id", "last.book_id")
 
 
-def _in_order(taken: DataFrame) -> DataFrame:
-    """Number each member's books in the order they were taken."""
-    return taken.withColumn("n", F.row_number().over(Window.partitionBy("member_id").orderBy("first_at", "book_id")))
+def _halves(book: str) -> tuple[Column, Column]:
+    """A book id as two 32-bit numbers; the upper ones are mostly zero and take no room."""
+    return F.shiftright(book, 32).cast("int").alias("high"), (F.col(book).bitwiseAND(0xFFFFFFFF) - (1 << 31)).cast("int").alias("low")
+
+
+def _whole() -> Column:
+    return F.shiftleft(F.col("high").cast("long"), 32) + F.col("low") + (1 << 31)
+
+
+def _closeness() -> Column:
+    return F.col("together") / F.sqrt((F.col("members_a").cast("long") + DAMPING) * (F.col("members_b").cast("long") + DAMPING))
+
+
+def closest_books(taken: DataFrame, stocked: DataFrame, members: DataFrame, swaps: int) -> DataFrame:
+    """(a, members_a) of every book with stocked ones near it in some history, and
+    the arrays high, low, members_b and together of its ``NEIGHBOURS`` closest."""
+    known = taken.join(members, "book_id").join(stocked.select("book_id", F.lit(True).alias("stocked")).distinct(), "book_id", "left")
+    known = known.select("member_id", "first_at", "book_id", "stocked", F.col("members").cast("int").alias("members"), *_halves("book_id"))
+    around = Window.partitionBy("member_id").orderBy("first_at", "book_id").rowsBetween(-HISTORY, HISTORY)
+    listed = lambda column: F.collect_list(F.when(F.col("stocked"), F.col(column))).over(around)
+    rows = known.select(F.col("book_id").alias("a"), F.col("members").alias("members_a"),
+                        listed("high").alias("high"), listed("low").alias("low"), listed("members").alias("members_b"))
+    rows = rows.repartition(max(target_partitions(taken), 2 * HISTORY * swaps // TASK_ROWS), "a")
+    pairs = rows.select("a", "members_a", F.inline(F.arrays_zip("high", "low", "members_b"))).select("a", "members_a", "members_b", _whole().alias("b"))
+    both = pairs.where(F.col("a") != F.col("b")).groupBy("a", "b").agg(
+        F.count(F.lit(1)).cast("int").alias("together"), F.max("members_a").alias("members_a"), F.max("members_b").alias("members_b"))
+    near = both.withColumn("r", F.row_number().over(Window.partitionBy("a").orderBy(_closeness().desc(), "b"))).where(F.col("r") <= NEIGHBOURS)
+    return near.select("a", "members_a", "members_b", "together", *_halves("b")).groupBy("a").agg(
+        F.max("members_a").alias("members_a"), *[F.collect_list(c).alias(c) for c in ("high", "low", "members_b", "together")])
 
 
 def recommend(taken: DataFrame, stocked: DataFrame, k: int) -> DataFrame:
     """(member_id, rank, book_id): up to ``k`` stocked books that a member
     hasn't taken, best first."""
-    ordered = _in_order(taken).select("member_id", "book_id", "n").withColumn("before", F.array_compact(F.transform(
-        F.sequence(F.lit(1), F.lit(HISTORY)), lambda d: F.when(F.col("n") > d, F.col("n") - d))))
-    pairs = (ordered.select("member_id", F.col("book_id").alias("a"), F.explode("before").alias("n"))
-             .join(ordered.select("member_id", "n", F.col("book_id").alias("b")), ["member_id", "n"]).select("a", "b"))
+    checkpoint_dir(taken.sparkSession)
+    swaps = taken.count()
     members = taken.groupBy("book_id").agg(F.count(F.lit(1)).alias("members"))
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).groupBy("a", "b").agg(F.count(F.lit(1)).alias("together"))
-    weight = lambda side: members.select(F.col("book_id").alias(side), (F.col("members") + DAMPING).alias(f"members_{side}"))
-    near = (both.join(stocked.select(F.col("book_id").alias("b")), "b", "left_semi").join(weight("a"), "a").join(weight("b"), "b")
-            .select("a", "b", (F.col("together") / F.sqrt(F.col("members_a") * F.col("members_b"))).alias("close")))
-    near = near.withColumn("r", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("close"), "b"))).where(F.col("r") <= NEIGHBOURS)
     liked = F.coalesce(F.col("rating"), F.lit(3)) / 3
-    found = (taken.select("member_id", F.col("book_id").alias("a"), liked.alias("liked")).join(near, "a")
-             .groupBy("member_id", F.col("b").alias("book_id")).agg(F.sum(F.col("close") * F.col("liked")).alias("score")))
-    found = found.join(taken, ["member_id", "book_id"], "left_anti")
+    lists = taken.select("member_id", F.col("book_id").alias("a"), liked.alias("liked"), *[c.alias(f"own_{i}") for i, c in enumerate(_halves("book_id"))]).join(
+        closest_books(taken, stocked, members, swaps), "a", "left")
+    # The member's own book goes last in each list, together with nothing: that marks it as taken.
+    own = {"high": F.col("own_0"), "low": F.col("own_1"), "members_b": F.lit(0), "together": F.lit(0)}
+    lists = lists.select("member_id", "liked", F.coalesce("members_a", F.lit(0)).alias("members_a"),
+                         *[F.concat(F.coalesce(c, F.array().cast("array<int>")), F.array(last)).alias(c) for c, last in own.items()])
+    lists = lists.repartition(max(target_partitions(taken), NEIGHBOURS * swaps // TASK_ROWS), "member_id")
+    found = (lists.select("member_id", "liked", "members_a", F.inline(F.arrays_zip(*own)))
+             .select("member_id", _whole().alias("book_id"), "together", (_closeness() * F.col("liked")).alias("score"))
+             .groupBy("member_id", "book_id").agg(F.sum("score").alias("score"), F.min("together").alias("together")).where("together > 0"))
     best = found.withColumn("r", F.row_number().over(Window.partitionBy("member_id").orderBy(F.desc("score"), "book_id"))).where(F.col("r") <= k)
-    return _filled(best.select("member_id", "book_id", F.col("r").alias("place")), taken, stocked, members, k)
+    return _filled(best.select("member_id", "book_id", F.col("r").alias("place")).checkpoint(), taken, stocked, members, k)
 
 
 def _filled(best: DataFrame, taken: DataFrame, stocked: DataFrame, members: DataFrame, k: int) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -69,6 +70,22 @@ def test_recommendations_are_new_stocked_and_better_than_popular_ones(spark, sca
     assert swaps.hit_share(frame, hold) >= 2 * swaps.hit_share(popular, hold)
 
 
+def test_closest_books_match_plain_counting_and_pairs_stay_in_their_task(spark):
+    r, ids = random.Random(4), [-7, 0, 3, (1 << 31) + 5, (1 << 40) + 1, -(1 << 50), *range(10, 40)]  # made-up histories
+    rows = [(m, b, n) for m in range(30) for n, b in enumerate(r.sample(ids, r.randrange(1, 30)))]
+    taken = spark.createDataFrame(rows, "member_id long, book_id long, first_at long")
+    stocked, members = spark.createDataFrame([(b,) for b in ids[::2]], "book_id long"), taken.groupBy("book_id").agg(F.count("*").alias("members"))
+    together, histories = Counter(), defaultdict(list)
+    for m, b, _ in rows:
+        together.update((x, y) for a in histories[m][-swaps.HISTORY:] for x, y in ((a, b), (b, a)) if y in ids[::2])
+        histories[m].append(b)
+    near = swaps.closest_books(taken, stocked, members, len(rows))
+    got = {(x.a, (h << 32) + low + (1 << 31)): n for x in near.collect() for h, low, n in zip(x.high, x.low, x.together, strict=True)}
+    assert got == together
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Exchange")  # pairs of books aren't sent anywhere
+
+
 def test_refresh_from_pages_publishes_the_ingested_books(spark, root):
     got = shop_jobs.shop_to_rankings_refresh(spark, root).collect()
     books = ingest_jobs.catalogue_ingest(spark, root)
