@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from shelfspark.llm.license_templates import CUES, NAMES, NOT_NOTICES, OTHER_LICENSES, TEMPLATES, WRITTEN_CUES
 
 UNKNOWN, NO_NOTICE = "unknown", ""
-#: Documents whose paragraphs stand for other text in training, and how many of those, about.
-OTHER_DOCUMENTS, OTHER_PARAGRAPHS = 1_000, 2_000
+#: What the paragraphs of other text weigh in training, all together; a made-up example weighs 1.
+OTHER_WEIGHT = 2_000
 #: Lines over which a notice may be wrapped.
 RUN_LINES = 8
-#: Share of the paragraphs of other text that may be taken for a notice before the comparison.
+#: Share of the paragraphs of other text with a cue that may be taken for a notice before the comparison.
 FALSE_ALARMS = 0.001
 #: Share of a notice's word pairs that a paragraph must hold.
 MIN_LIKENESS = 0.6
@@ -41,12 +41,6 @@ def word_ngrams(text: Column) -> Column:
     return F.array_distinct(F.concat(words, F.filter(pairs, lambda p: F.contains(p, F.lit(" ")))))
 
 
-def paragraphs(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(id, paragraph, text): every line of a text that isn't blank, numbered from 0."""
-    lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("paragraph", "text"))
-    return lines.where(F.trim("text") != "")
-
-
 def candidates(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, paragraph, lines, text): the lines that can be notices, and each with
     those that follow it up to a blank one, ``RUN_LINES`` at most."""
@@ -90,41 +84,45 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(TEMPLATES, "known_family string, notice string").withColumn("ngrams", word_ngrams(F.col("notice")))
 
 
-def train_license_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", seed: int = 5) -> LicenseModel:
+def train_license_model(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LicenseModel:
     """Fit the classifier to the known notices, each whole and with a word left
     out, to notices of made-up licences, to sentences that only speak of rights,
-    and to paragraphs of the documents, alone and around notices.
+    and to the documents' own paragraphs, alone and around notices.
 
-    Only a random share of the documents is read for that: ``OTHER_DOCUMENTS`` and
-    ``OTHER_PARAGRAPHS`` are what it comes to, however many there are. A sampled
-    paragraph that holds a quarter of a notice's n-grams is left out.
+    All paragraphs of all documents that the classifier will be asked about are
+    read for that, and how sure it must be follows from all of them. Equal ones
+    are one example with their number as weight. However many there are, they weigh
+    ``OTHER_WEIGHT`` together, so notices don't fade in a large corpus. Those that
+    hold a quarter of a known notice's n-grams may be notices and are left out.
     """
     spark = docs.sparkSession
     known = notices(spark).persist()
-    some = docs.select(id_col, text_col).where(F.rand(seed) * docs.count() < OTHER_DOCUMENTS)
-    lines = paragraphs(some, id_col, text_col).select("text").persist()
-    others = lines.where(F.rand(seed) * lines.count() < OTHER_PARAGRAPHS).select("text", word_ngrams(F.col("text")).alias("ngrams"))
     listed = F.broadcast(known.agg(F.collect_list("ngrams").alias("known")))  # a fixed list
+    others = candidates(docs, id_col, text_col).select(F.array_sort(word_ngrams(F.col("text"))).alias("ngrams")).groupBy("ngrams").agg(F.count(F.lit(1)).alias("times"))
     others = others.crossJoin(listed).where(~F.exists("known", lambda h: F.size(F.array_intersect("ngrams", h)) >= 0.25 * F.size(h))).drop("known").persist()
+    share = OTHER_WEIGHT / (others.agg(F.sum("times")).first()[0] or 1)
+    others_weighed = others.select(F.lit(NO_NOTICE).alias("family"), "ngrams", (F.col("times") * F.lit(share)).alias("weight"))
 
     words = F.split("notice", " ")
     cut = known.withColumn("w", words).select(F.col("known_family").alias("family"), F.explode(F.sequence(F.lit(0), F.size("w"))).alias("out"), "w").select(
         "family", word_ngrams(F.array_join(F.filter("w", lambda x, i: i != F.col("out")), " ")).alias("ngrams"))
-    numbered = known.withColumn("n", F.pmod(F.row_number().over(Window.orderBy("notice")), F.lit(len(TEMPLATES))))
-    around = numbered.join(others.select(F.pmod(F.xxhash64("text"), F.lit(len(TEMPLATES))).alias("n"), F.col("ngrams").alias("around")), "n").select(
-        F.col("known_family").alias("family"), F.array_union("ngrams", "around").alias("ngrams"))
     names = ["Old Mill", "Riverside", "Quiet Stone", "Harbour 7", "Meadow", "members", "1990", "poets", "Lantern 5", "swim"]
     spoken = [(family, text.format(name, i)) for family, texts in ((UNKNOWN, OTHER_LICENSES), (NO_NOTICE, NOT_NOTICES)) for text in texts for i, name in enumerate(names)]
     spoken = spark.createDataFrame(spoken, "family string, text string").select("family", word_ngrams(F.col("text")).alias("ngrams"))
+    numbered = known.withColumn("n", F.pmod(F.row_number().over(Window.orderBy("notice")), F.lit(len(TEMPLATES))))
+    beside = others_weighed.unionByName(spoken.where(F.col("family") == NO_NOTICE).withColumn("weight", F.lit(1.0)))
+    around = beside.select(F.pmod(F.xxhash64("ngrams"), F.lit(len(TEMPLATES))).alias("n"), F.col("ngrams").alias("around"), "weight").join(F.broadcast(numbered), "n").select(
+        F.col("known_family").alias("family"), F.array_union("ngrams", "around").alias("ngrams"), "weight")
     families = [NO_NOTICE, UNKNOWN, *sorted({f for f, _ in TEMPLATES})]
-    examples = cut.unionByName(around).unionByName(spoken).unionByName(others.select(F.lit(NO_NOTICE).alias("family"), "ngrams")).select(
-        "ngrams", (F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1).cast("double").alias("class")).coalesce(4).persist()
+    examples = cut.unionByName(spoken).coalesce(4).withColumn("weight", F.lit(1.0)).unionByName(around).unionByName(others_weighed).select(
+        "ngrams", "weight", (F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1).cast("double").alias("class")).persist()
     vocabulary = CountVectorizer(inputCol="ngrams", outputCol="counts", binary=True).fit(known.select("ngrams").unionByName(spoken.select("ngrams")))
-    regression = LogisticRegression(featuresCol="counts", labelCol="class", probabilityCol="chance", rawPredictionCol="raw",
+    regression = LogisticRegression(featuresCol="counts", labelCol="class", weightCol="weight", probabilityCol="chance", rawPredictionCol="raw",
                                     predictionCol="best_class", family="multinomial", regParam=1e-4, maxIter=60).fit(vocabulary.transform(examples))
     model = LicenseModel(vocabulary, regression, families)
-    model.least_sure = max(0.5, model.predict(others).agg(F.percentile("probability", F.lit(1 - FALSE_ALARMS))).first()[0] or 0.0)
-    for table in (known, lines, others, examples):
+    sure = model.predict(others).groupBy(F.round("probability", 4).alias("probability")).agg(F.sum("times").alias("times"))
+    model.least_sure = max(0.5, sure.agg(F.percentile("probability", F.lit(1 - FALSE_ALARMS), F.col("times"))).first()[0] or 0.0)
+    for table in (known, others, examples):
         table.unpersist()
     return model
 

@@ -358,6 +358,13 @@ def test_licence_versions_and_unknown_licences(spark, license_model):
     assert [found.get(i) for i in range(len(lines))] == [*lines.values()]
 
 
+def test_licence_training_reads_every_document(spark, monkeypatch):
+    read, predict = [], license_scan.LicenseModel.predict
+    monkeypatch.setattr(license_scan.LicenseModel, "predict", lambda model, rows: read.append(rows.agg(F.sum("times")).first()[0]) or predict(model, rows))
+    license_scan.train_license_model(table(spark, [(i, f"Mill {i // 2} lost its licence") for i in range(3000)]))  # made-up texts
+    assert read == [3000]
+
+
 def test_every_known_notice_is_found_as_its_family(spark, license_model):
     known = license_scan.TEMPLATES
     docs = table(spark, [(i, notice) for i, (_, notice) in enumerate(known)])
