@@ -87,5 +87,5 @@ def shard_rows(df: DataFrame, shards: int, seed: int = 11) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("shard", "cell").orderBy("key", "n"))
     before = F.sum("count").over(Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1))
     offsets = dealt.groupBy("shard", "cell").count().select("shard", "cell", F.coalesce(before, F.lit(0)).alias("before"))
-    placed = spread.withColumn("place", place).join(offsets, ["shard", "cell"])
+    placed = spread.withColumn("place", place).join(F.broadcast(offsets), ["shard", "cell"])  # a row for each cell
     return placed.select(*[F.col("row").getField(c).alias(c) for c in names], "shard", (F.col("before") + F.col("place") - 1).alias("slot"))
