@@ -36,6 +36,8 @@ MAGIC = b"TOKENS1\n"
 END_ID = 1
 #: Ids that one grammar covers, unless a single document has more.
 BLOCK_IDS = 2_000_000
+#: Bytes of texts that are encoded together, each of their pieces looked up once.
+SLICE_BYTES = 1 << 23
 #: Symbols are 16-bit numbers: token ids first, then the grammar's.
 SYMBOLS = 1 << 16
 ROUNDS, RULES_A_ROUND, LEAST_COUNT = 8, 3_000, 8
@@ -94,17 +96,20 @@ class PieceEncoder:
     def encode_batch(self, texts: list[str]) -> list[np.ndarray]:
         if self.library is None:
             self._open()
-        known, new = self.known, set()
-        pieces = [t.replace("\n", " ").split(" ") for t in texts]
-        out = [[*map(known.get, ps)] for ps in pieces]
-        for ps, ids in zip(pieces, out, strict=True):
-            if None in ids:
-                new.update(p for p, x in zip(ps, ids, strict=True) if x is None)
+        parted = pa.compute.split_pattern(pa.array([t.replace("\n", " ") for t in texts], pa.string()), " ")
+        numbered = parted.flatten().dictionary_encode()
+        pieces, known = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), self.known  # each of the batch's pieces once
+        new = [p for p in pieces if p not in known]
         if new:
-            self._learn([*new])
-        found = [np.frombuffer(b"".join(ids if None not in ids else map(known.__getitem__, ps)), "<u2") for ps, ids in zip(pieces, out, strict=True)]
+            self._learn(new)
+        found = [*map(known.__getitem__, pieces)]
         known.settle(new)
-        return found
+        ids, sizes = np.frombuffer(b"".join(found), "<u2"), np.fromiter(map(len, found), np.int64, len(found)) // 2
+        at, place = np.cumsum(sizes) - sizes, numbered.indices.to_numpy()
+        upto = np.append(0, np.cumsum(sizes[place]))
+        flat = ids[np.repeat(at[place] - upto[:-1], sizes[place]) + np.arange(upto[-1])]
+        bounds = upto[parted.offsets.to_numpy()].tolist()
+        return [flat[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
 
 
 def compress(ids: np.ndarray, sizes: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -224,14 +229,15 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, id_col: str
         def fill(out: BinaryIO) -> int:
             doc_ids, ids, held, total = [], [], 0, 0
             for batch in batches:
-                for a, b in text_slices(batch.column(1)):
+                for a, b in text_slices(batch.column(1), SLICE_BYTES):
                     new = encoder.encode_batch([t or "" for t in batch.column(1).slice(a, b - a).to_pylist()])
-                    doc_ids += batch.column(0).slice(a, b - a).to_pylist()
-                    ids += [np.concatenate([x, end]) for x in new]
-                    held += sum(map(len, new)) + len(new)
-                    if held >= BLOCK_IDS:
-                        write_block(out, doc_ids, ids, first_symbol)
-                        doc_ids, ids, held, total = [], [], 0, total + held
+                    for doc_id, found in zip(batch.column(0).slice(a, b - a).to_pylist(), new, strict=True):
+                        doc_ids.append(doc_id)
+                        ids.append(np.concatenate([found, end]))
+                        held += len(ids[-1])
+                        if held >= BLOCK_IDS:
+                            write_block(out, doc_ids, ids, first_symbol)
+                            doc_ids, ids, held, total = [], [], 0, total + held
             if ids:
                 write_block(out, doc_ids, ids, first_symbol)
             return total + held

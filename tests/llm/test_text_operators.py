@@ -318,6 +318,26 @@ def test_pieces_have_the_librarys_ids():
             assert library.encode(text, add_special_tokens=False).ids == ids.tolist(), text
 
 
+def test_repeated_pieces_are_looked_up_once_in_a_batch():
+    class Counted(known_pieces.KnownPieces):
+        lookups = 0
+
+        def get(self, piece, default=None):
+            self.lookups += 1
+            return super().get(piece, default)
+
+        def __getitem__(self, piece):
+            self.lookups += 1
+            return super().__getitem__(piece)
+
+    path, texts = f"{TOKENIZERS}/word_bpe_49k.json", ["the old mill\nby the river " * 500, "", "the mill " * 700]
+    with open(path, encoding="utf-8") as file:
+        encoder = token_store.PieceEncoder(file.read())
+    encoder.known, library = Counted(), Tokenizer.from_file(path)
+    assert [x.tolist() for x in encoder.encode_batch(texts)] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoder.known.lookups < 20
+
+
 def test_grammar_expands_to_its_ids(tmp_path):
     r = np.random.default_rng(1)
     docs = [np.concatenate([np.tile(r.integers(0, 9, 5), 40), r.integers(0, 30, n), [1]]).astype("<u2") for n in range(0, 60, 3)] + [np.array([1] * 99, "<u2")]
